@@ -1,0 +1,89 @@
+"""A keyed Parquet table that is replaced whole, version by version.
+
+Each write goes to a new version folder; only after Spark has finished
+writing it does the ``_CURRENT`` pointer move, by writing a small file and
+renaming it into place.  Readers follow the pointer, so they never see a
+half-written table, and a failed write leaves the previous version in
+force.  A lock file created with ``createNewFile`` admits one writer at a
+time.  Rejected rows are kept per run date beside the versions.
+"""
+
+from __future__ import annotations
+
+import contextlib
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from closepass import runtime
+
+POINTER = "_CURRENT"
+LOCK = "_LOCK"
+VERSION = re.compile(r"^v(\d{8})$")
+
+
+class VersionedTable:
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    # -- reading ---------------------------------------------------------
+    def current_version(self) -> str | None:
+        """The version folder in force, or a full path for a table adopted in place."""
+        text = runtime.read_text(self.spark, f"{self.root}/{POINTER}")
+        return text.strip() if text else None
+
+    def exists(self) -> bool:
+        return self.current_version() is not None
+
+    def read(self) -> DataFrame:
+        version = self.current_version()
+        if version is None:
+            return self.spark.createDataFrame([], self.schema)
+        path = version if "/" in version else f"{self.root}/{version}"
+        return self.spark.read.schema(self.schema).parquet(path).select(
+            *self.schema.fieldNames()
+        )
+
+    # -- writing ---------------------------------------------------------
+    def _next_version(self) -> str:
+        nums = [int(m.group(1)) for n in runtime.list_names(self.spark, self.root) if (m := VERSION.match(n))]
+        return f"v{(max(nums) + 1 if nums else 1):08d}"
+
+    @contextlib.contextmanager
+    def writer_lock(self):
+        fs, hpath, _ = runtime._fs(self.spark, f"{self.root}/{LOCK}")
+        fs.mkdirs(hpath.getParent())
+        if not fs.createNewFile(hpath):
+            raise RuntimeError(f"another writer holds {self.root}/{LOCK}")
+        try:
+            yield
+        finally:
+            fs.delete(hpath, False)
+
+    def create_if_absent(self) -> bool:
+        """Create an empty first version; an existing table is left unchanged."""
+        if self.exists():
+            return False
+        self.commit(self.spark.createDataFrame([], self.schema))
+        return True
+
+    def commit(self, rows: DataFrame, partition_by: list[str] | None = None) -> str:
+        """Write ``rows`` as the next version and point the table at it."""
+        with self.writer_lock():
+            version = self._next_version()
+            target = f"{self.root}/{version}"
+            writer = rows.select(*self.schema.fieldNames()).write.mode("errorifexists")
+            if partition_by:
+                writer = writer.partitionBy(*partition_by)
+            writer.parquet(target)
+            runtime.write_text_atomically(self.spark, f"{self.root}/{POINTER}", version)
+            return version
+
+    def write_rejects(self, rejects: DataFrame, run_label: str) -> str:
+        """Keep the rows a run rejected, with the rule each broke; a rerun replaces them."""
+        path = f"{self.root}/_rejects/run={run_label}"
+        rejects.write.mode("overwrite").parquet(path)
+        return path
