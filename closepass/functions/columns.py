@@ -50,7 +50,7 @@ def cast_double(c: Column | str) -> Column:
     """
     c = _col(c)
     text = c.cast("string")
-    return F.when(text.rlike(NUMBER_TEXT), F.trim(text, " \t\n\r\f\u000b").try_cast("double"))
+    return F.when(text.rlike(NUMBER_TEXT), F.trim(text, F.lit(" \t\n\r\f\u000b")).try_cast("double"))
 
 
 def number_or_null(c: Column | str) -> Column:
