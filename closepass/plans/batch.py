@@ -248,3 +248,101 @@ def full_history_backfill(
     table.write_rejects(rejected, "all")
     table.commit(best.select(*BATCH_TABLE_COLUMNS))
     return table.read()
+
+
+# -- reference SQL (DuckDB dialect) --------------------------------------------
+# Numbers in approach text: whole text, optional sign and exponent, else null.
+
+
+def _num(x: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match({x}, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
+        f"THEN CAST(trim({x}, ' \t\n\r') AS DOUBLE) END"
+    )
+
+
+def _dec(x: str, p: int, s: int) -> str:
+    return f"TRY_CAST(CAST({x} AS VARCHAR) AS DECIMAL({p},{s}))"
+
+
+_A = "close_approach_data[1]"
+
+PROCESSED_ROWS_SQL = f"""
+SELECT id, neo_reference_id, name, absolute_magnitude_h, is_potentially_hazardous_asteroid,
+       estimated_diameter.kilometers.estimated_diameter_max AS estimated_diameter_km_max,
+       estimated_diameter.kilometers.estimated_diameter_min AS estimated_diameter_km_min,
+       {_A}.close_approach_date_full AS close_approach_date_full,
+       {_num(_A + '.relative_velocity.kilometers_per_second')} AS velocity_kps,
+       {_num(_A + '.miss_distance.kilometers')} AS miss_distance_km,
+       {_A}.orbiting_body AS orbiting_body, date, is_sentry_object, batch_date
+FROM neo_records
+"""
+
+PROCESS_BATCH_SQL = f"""
+SELECT * EXCLUDE (batch_date) FROM ({PROCESSED_ROWS_SQL}) WHERE batch_date = '{runtime.DEFAULT_RUN_DATE}'
+"""
+
+_ZERO = "CASE WHEN {c} IS NULL OR isnan({c}) THEN 0.0 ELSE {c} END"
+
+CLEAN_BATCH_ROWS_SQL = f"""
+SELECT id, neo_reference_id, name, absolute_magnitude_h,
+       coalesce(is_potentially_hazardous_asteroid, true) AS is_potentially_hazardous_asteroid,
+       {_ZERO.format(c='estimated_diameter_km_max')} AS estimated_diameter_km_max,
+       {_ZERO.format(c='estimated_diameter_km_min')} AS estimated_diameter_km_min,
+       close_approach_date_full,
+       {_ZERO.format(c='velocity_kps')} AS velocity_kps,
+       {_ZERO.format(c='miss_distance_km')} AS miss_distance_km,
+       orbiting_body, date, coalesce(is_sentry_object, true) AS is_sentry_object
+FROM ({PROCESSED_ROWS_SQL})
+WHERE id IS NOT NULL AND id <> '' AND neo_reference_id IS NOT NULL AND neo_reference_id <> ''
+"""
+
+# Cleaned rows with NaN magnitude as null, measures rounded to the table's
+# decimals, and rows breaking a column rule removed.
+_VALID_TYPED_SQL = f"""
+SELECT id, neo_reference_id, name,
+       {_dec('absolute_magnitude_h', 10, 6)} AS absolute_magnitude_h,
+       is_potentially_hazardous_asteroid,
+       {_dec('estimated_diameter_km_max', 15, 6)} AS estimated_diameter_km_max,
+       {_dec('estimated_diameter_km_min', 15, 6)} AS estimated_diameter_km_min,
+       close_approach_date_full,
+       {_dec('velocity_kps', 15, 6)} AS velocity_kps,
+       {_dec('miss_distance_km', 15, 6)} AS miss_distance_km,
+       orbiting_body, date, is_sentry_object, batch_date
+FROM (
+  SELECT * REPLACE (CASE WHEN isnan(absolute_magnitude_h) THEN NULL ELSE absolute_magnitude_h END AS absolute_magnitude_h)
+  FROM ({CLEAN_BATCH_ROWS_SQL.replace('orbiting_body, date, coalesce(is_sentry_object, true) AS is_sentry_object',
+                                      'orbiting_body, date, coalesce(is_sentry_object, true) AS is_sentry_object, batch_date')}))
+WHERE length(id) <= 20 AND length(neo_reference_id) <= 20 AND coalesce(length(name), 0) <= 255
+  AND coalesce(length(close_approach_date_full), 0) <= 50 AND coalesce(length(orbiting_body), 0) <= 50
+  AND (absolute_magnitude_h IS NULL OR {_dec('absolute_magnitude_h', 10, 6)} IS NOT NULL)
+  AND {_dec('estimated_diameter_km_max', 15, 6)} IS NOT NULL AND {_dec('estimated_diameter_km_min', 15, 6)} IS NOT NULL
+  AND {_dec('velocity_kps', 15, 6)} IS NOT NULL AND {_dec('miss_distance_km', 15, 6)} IS NOT NULL
+"""
+
+_T = runtime.as_timestamp_literal(runtime.DEFAULT_LOAD_TIME)
+# Rows still tied after the stated preference are ordered by every remaining
+# column, largest first with nulls lowest, as the Spark job breaks them.
+_REST = ", ".join(
+    f"{c} DESC NULLS LAST" for c in BATCH_TABLE_COLUMNS if c not in ("id", "created_at", "batch_date")
+)
+_COLS = ", ".join(c for c in BATCH_TABLE_COLUMNS if c not in ("created_at", "batch_date"))
+
+WEEKLY_LOAD_SQL = f"""
+WITH v AS (SELECT * FROM ({_VALID_TYPED_SQL}) WHERE batch_date = '{runtime.DEFAULT_RUN_DATE}'),
+b AS (SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY date DESC, miss_distance_km DESC,
+                                     velocity_kps DESC, name ASC NULLS LAST, {_REST}) AS rn FROM v) WHERE rn = 1)
+SELECT s.* FROM neo_loaded s WHERE s.id NOT IN (SELECT id FROM b)
+UNION ALL
+SELECT {', '.join('b.' + c for c in _COLS.split(', '))},
+       coalesce(s.created_at, TIMESTAMP '{_T}') AS created_at, '{runtime.DEFAULT_RUN_DATE}' AS batch_date
+FROM b LEFT JOIN neo_loaded s ON b.id = s.id
+"""
+
+FULL_HISTORY_BACKFILL_SQL = f"""
+SELECT {_COLS}, TIMESTAMP '{_T}' AS created_at, batch_date FROM (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY batch_date DESC, date DESC, miss_distance_km DESC,
+                               velocity_kps DESC, name ASC NULLS LAST, {_REST}) AS rn
+  FROM ({_VALID_TYPED_SQL})) WHERE rn = 1
+"""
