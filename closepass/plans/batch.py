@@ -297,9 +297,14 @@ FROM ({PROCESSED_ROWS_SQL})
 WHERE id IS NOT NULL AND id <> '' AND neo_reference_id IS NOT NULL AND neo_reference_id <> ''
 """
 
-# Cleaned rows with NaN magnitude as null, measures rounded to the table's
-# decimals, and rows breaking a column rule removed.
-_VALID_TYPED_SQL = f"""
+def _valid_typed_sql(source_sql: str, nan_magnitude_to_null: bool = True) -> str:
+    """Cleaned rows with measures rounded to the table's decimals and rule breakers removed."""
+    magnitude = (
+        "CASE WHEN isnan(absolute_magnitude_h) THEN NULL ELSE absolute_magnitude_h END"
+        if nan_magnitude_to_null
+        else "absolute_magnitude_h"
+    )
+    return f"""
 SELECT id, neo_reference_id, name,
        {_dec('absolute_magnitude_h', 10, 6)} AS absolute_magnitude_h,
        is_potentially_hazardous_asteroid,
@@ -309,10 +314,7 @@ SELECT id, neo_reference_id, name,
        {_dec('velocity_kps', 15, 6)} AS velocity_kps,
        {_dec('miss_distance_km', 15, 6)} AS miss_distance_km,
        orbiting_body, date, is_sentry_object, batch_date
-FROM (
-  SELECT * REPLACE (CASE WHEN isnan(absolute_magnitude_h) THEN NULL ELSE absolute_magnitude_h END AS absolute_magnitude_h)
-  FROM ({CLEAN_BATCH_ROWS_SQL.replace('orbiting_body, date, coalesce(is_sentry_object, true) AS is_sentry_object',
-                                      'orbiting_body, date, coalesce(is_sentry_object, true) AS is_sentry_object, batch_date')}))
+FROM (SELECT * REPLACE ({magnitude} AS absolute_magnitude_h) FROM ({source_sql}))
 WHERE length(id) <= 20 AND length(neo_reference_id) <= 20 AND coalesce(length(name), 0) <= 255
   AND coalesce(length(close_approach_date_full), 0) <= 50 AND coalesce(length(orbiting_body), 0) <= 50
   AND (absolute_magnitude_h IS NULL OR {_dec('absolute_magnitude_h', 10, 6)} IS NOT NULL)
@@ -320,6 +322,13 @@ WHERE length(id) <= 20 AND length(neo_reference_id) <= 20 AND coalesce(length(na
   AND {_dec('velocity_kps', 15, 6)} IS NOT NULL AND {_dec('miss_distance_km', 15, 6)} IS NOT NULL
 """
 
+
+CLEAN_ROWS_WITH_BATCH_SQL = CLEAN_BATCH_ROWS_SQL.replace(
+    "orbiting_body, date, coalesce(is_sentry_object, true) AS is_sentry_object",
+    "orbiting_body, date, coalesce(is_sentry_object, true) AS is_sentry_object, batch_date",
+)
+_VALID_TYPED_SQL = _valid_typed_sql(CLEAN_ROWS_WITH_BATCH_SQL)
+
 _T = runtime.as_timestamp_literal(runtime.DEFAULT_LOAD_TIME)
 # Rows still tied after the stated preference are ordered by every remaining
 # column, largest first with nulls lowest, as the Spark job breaks them.
@@ -346,3 +355,53 @@ SELECT {_COLS}, TIMESTAMP '{_T}' AS created_at, batch_date FROM (
                                velocity_kps DESC, name ASC NULLS LAST, {_REST}) AS rn
   FROM ({_VALID_TYPED_SQL})) WHERE rn = 1
 """
+
+# Staged rows of the default batch as load_staged_batch returns them.
+LOAD_STAGED_BATCH_SQL = f"""
+WITH t AS (
+  SELECT NULLIF(id, '') AS id, NULLIF(neo_reference_id, '') AS neo_reference_id, NULLIF(name, '') AS name,
+         {{num_magnitude}} AS absolute_magnitude_h,
+         CASE is_potentially_hazardous_asteroid WHEN 'True' THEN true WHEN 'False' THEN false END AS hz,
+         {{num_kmmax}} AS kmmax, {{num_kmmin}} AS kmmin,
+         NULLIF(close_approach_date_full, '') AS close_approach_date_full,
+         {{num_kps}} AS kps, {{num_km}} AS km,
+         NULLIF(orbiting_body, '') AS orbiting_body, NULLIF(date, '') AS date,
+         CASE is_sentry_object WHEN 'True' THEN true WHEN 'False' THEN false END AS se
+  FROM staged_rows WHERE batch_date = '{runtime.DEFAULT_RUN_DATE}')
+SELECT id, neo_reference_id, name, absolute_magnitude_h, coalesce(hz, true) AS is_potentially_hazardous_asteroid,
+       coalesce(kmmax, 0.0) AS estimated_diameter_km_max, coalesce(kmmin, 0.0) AS estimated_diameter_km_min,
+       close_approach_date_full, coalesce(kps, 0.0) AS velocity_kps, coalesce(km, 0.0) AS miss_distance_km,
+       orbiting_body, date, coalesce(se, true) AS is_sentry_object,
+       TIMESTAMP '{runtime.as_timestamp_literal(runtime.DEFAULT_LOAD_TIME)}' AS created_at,
+       '{runtime.DEFAULT_RUN_DATE}' AS batch_date
+FROM t WHERE id IS NOT NULL AND neo_reference_id IS NOT NULL
+"""
+
+
+def _staged_num(col: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match(NULLIF({col}, ''), '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
+        f"THEN CAST(trim({col}, ' \t\n\r') AS DOUBLE) END"
+    )
+
+
+LOAD_STAGED_BATCH_SQL = LOAD_STAGED_BATCH_SQL.format(
+    num_magnitude=_staged_num("absolute_magnitude_h"),
+    num_kmmax=_staged_num("estimated_diameter_km_max"),
+    num_kmmin=_staged_num("estimated_diameter_km_min"),
+    num_kps=_staged_num("velocity_kps"),
+    num_km=_staged_num("miss_distance_km"),
+)
+
+
+MERGE_BY_KEY_SQL = f"""
+WITH v AS ({_valid_typed_sql(LOAD_STAGED_BATCH_SQL, nan_magnitude_to_null=False)}),
+b AS (SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY date DESC, miss_distance_km DESC,
+                                     velocity_kps DESC, name ASC NULLS LAST, {_REST}) AS rn FROM v) WHERE rn = 1)
+SELECT s.* FROM neo_loaded s WHERE s.id NOT IN (SELECT id FROM b)
+UNION ALL
+SELECT {', '.join('b.' + c for c in _COLS.split(', '))},
+       coalesce(s.created_at, TIMESTAMP '{_T}') AS created_at, '{runtime.DEFAULT_RUN_DATE}' AS batch_date
+FROM b LEFT JOIN neo_loaded s ON b.id = s.id
+"""

@@ -14,7 +14,14 @@ from pyspark.sql import functions as F
 from closepass import runtime
 from closepass.functions import columns as fn
 from closepass.operators import clean, constraints, extract, keyed, reports
-from closepass.plans.batch import process_records, records_for_run
+from closepass.plans.batch import (
+    _REST,
+    CLEAN_ROWS_WITH_BATCH_SQL,
+    PROCESSED_ROWS_SQL,
+    _valid_typed_sql,
+    process_records,
+    records_for_run,
+)
 
 HAZARD = "is_potentially_hazardous_asteroid"
 
@@ -123,6 +130,21 @@ def cast_decimal(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+CAST_DECIMAL_SQL = f"""
+WITH p AS (
+  SELECT id, date, batch_date,
+         {num_sql(FIRST + '.relative_velocity.kilometers_per_second')} AS v,
+         {num_sql(FIRST + '.miss_distance.kilometers')} AS d
+  FROM neo_records)
+SELECT id, date, batch_date,
+       CASE WHEN NOT isnan(v) THEN TRY_CAST(CAST(v AS VARCHAR) AS DECIMAL(15,6)) END AS velocity_kps_dec,
+       CASE WHEN NOT isnan(d) THEN TRY_CAST(CAST(d AS VARCHAR) AS DECIMAL(15,6)) END AS miss_distance_km_dec,
+       (v IS NULL OR isnan(v) OR TRY_CAST(CAST(v AS VARCHAR) AS DECIMAL(15,6)) IS NOT NULL)
+       AND (d IS NULL OR isnan(d) OR TRY_CAST(CAST(d AS VARCHAR) AS DECIMAL(15,6)) IS NOT NULL) AS fits
+FROM p
+"""
+
+
 def _fits(c: Column) -> Column:
     return c.isNull() | F.isnan(c) | fn.cast_decimal(c, 15, 6).isNotNull()
 
@@ -144,14 +166,32 @@ def json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- cleaning profiles ---------------------------------------------------------
 
 
-def clean_batch_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return clean.clean_batch_rows(process_records(_records(spark, tables_dir)))
-
-
 def clean_wide_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return clean.fill_wide_defaults(extract.to_wide(_records(spark, tables_dir)))
 
 
+def _zero(x: str) -> str:
+    return f"CASE WHEN ({x}) IS NULL OR isnan({x}) THEN 0.0 ELSE ({x}) END"
+
+
+CLEAN_WIDE_ROWS_SQL = f"""
+SELECT id, neo_reference_id, name, {_zero('absolute_magnitude_h')} AS absolute_magnitude_h,
+       coalesce(is_potentially_hazardous_asteroid, false) AS is_potentially_hazardous_asteroid,
+       {_zero('estimated_diameter.kilometers.estimated_diameter_max')} AS estimated_diameter_km_max,
+       {_zero('estimated_diameter.kilometers.estimated_diameter_min')} AS estimated_diameter_km_min,
+       {FIRST}.close_approach_date_full AS close_approach_date_full,
+       {FIRST}.close_approach_date AS close_approach_date,
+       {_zero(num_sql(FIRST + '.relative_velocity.kilometers_per_second'))} AS velocity_kps,
+       {_zero(num_sql(FIRST + '.relative_velocity.kilometers_per_hour'))} AS velocity_kmh,
+       {_zero(num_sql(FIRST + '.miss_distance.kilometers'))} AS miss_distance_km,
+       {_zero(num_sql(FIRST + '.miss_distance.astronomical'))} AS miss_distance_au,
+       coalesce({FIRST}.orbiting_body, 'Unknown') AS orbiting_body,
+       CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(date AS DATE) END AS observation_date,
+       coalesce(is_sentry_object, false) AS is_sentry_object
+FROM neo_records
+"""
+
+
 # -- profiling -----------------------------------------------------------------
 
 NULL_PROFILE_COLUMNS = ["id", "neo_reference_id", "name", "estimated_diameter", "close_approach_data"]
@@ -526,6 +566,34 @@ def column_violations(spark: SparkSession, tables_dir: str, run_date: str = runt
     return constraints.column_violations(process_records(records_for_run(spark, tables_dir, run_date)))
 
 
+def _rules_sql(source: str) -> str:
+    def dec_bad(c, p, sc):
+        return f"({c} IS NOT NULL AND (isnan({c}) OR TRY_CAST(CAST({c} AS VARCHAR) AS DECIMAL({p},{sc})) IS NULL))"
+
+    rules = [
+        ("id", "not_null", "id IS NULL"),
+        ("neo_reference_id", "not_null", "neo_reference_id IS NULL"),
+        ("id", "max_length", "length(id) > 20"),
+        ("neo_reference_id", "max_length", "length(neo_reference_id) > 20"),
+        ("name", "max_length", "length(name) > 255"),
+        ("close_approach_date_full", "max_length", "length(close_approach_date_full) > 50"),
+        ("orbiting_body", "max_length", "length(orbiting_body) > 50"),
+        ("absolute_magnitude_h", "range", dec_bad("absolute_magnitude_h", 10, 6)),
+        ("estimated_diameter_km_max", "range", dec_bad("estimated_diameter_km_max", 15, 6)),
+        ("estimated_diameter_km_min", "range", dec_bad("estimated_diameter_km_min", 15, 6)),
+        ("velocity_kps", "range", dec_bad("velocity_kps", 15, 6)),
+        ("miss_distance_km", "range", dec_bad("miss_distance_km", 15, 6)),
+    ]
+    return "\nUNION ALL\n".join(
+        f"SELECT id, '{c}' AS column_name, '{r}' AS rule FROM ({source}) WHERE {cond}" for c, r, cond in rules
+    )
+
+
+COLUMN_VIOLATIONS_SQL = _rules_sql(
+    f"SELECT * FROM ({PROCESSED_ROWS_SQL}) WHERE batch_date = '{runtime.DEFAULT_RUN_DATE}'"
+)
+
+
 def changed_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Field-by-field differences between each stored object and its latest landed row.
 
@@ -634,3 +702,20 @@ SUM_CHECK_SQL = """
 SELECT CAST(coalesce(sum(size_bytes), 0) AS BIGINT) AS total, coalesce(sum(size_bytes), 0) = 0 AS matches FROM landing_files
 """
 
+
+
+_COMPARED = [
+    "name", "absolute_magnitude_h", "is_potentially_hazardous_asteroid", "estimated_diameter_km_max",
+    "estimated_diameter_km_min", "velocity_kps", "miss_distance_km", "orbiting_body", "date",
+]
+
+CHANGED_OBJECTS_SQL = f"""
+WITH v AS ({_valid_typed_sql(CLEAN_ROWS_WITH_BATCH_SQL, nan_magnitude_to_null=False)}),
+n AS (SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY batch_date DESC, date DESC, miss_distance_km DESC,
+                                     velocity_kps DESC, name ASC NULLS LAST, {_REST}) AS rn FROM v) WHERE rn = 1)
+""" + "\nUNION ALL\n".join(
+    f"""SELECT s.id, '{c}' AS column_name, CAST(s.{c} AS VARCHAR) AS stored_value, CAST(n.{c} AS VARCHAR) AS new_value
+FROM neo_loaded s JOIN n ON s.id = n.id WHERE s.{c} IS DISTINCT FROM n.{c}"""
+    for c in _COMPARED
+)

@@ -116,39 +116,3 @@ SELECT id, date, close_approach_date_full, orbiting_body,
        {_keyed_sql('miss_distance', 'kilometers')} AS miss_distance_km
 FROM approach_text WHERE approach_index = 0
 """
-
-LOAD_STAGED_BATCH_SQL = f"""
-WITH t AS (
-  SELECT NULLIF(id, '') AS id, NULLIF(neo_reference_id, '') AS neo_reference_id, NULLIF(name, '') AS name,
-         {{num_magnitude}} AS absolute_magnitude_h,
-         CASE is_potentially_hazardous_asteroid WHEN 'True' THEN true WHEN 'False' THEN false END AS hz,
-         {{num_kmmax}} AS kmmax, {{num_kmmin}} AS kmmin,
-         NULLIF(close_approach_date_full, '') AS close_approach_date_full,
-         {{num_kps}} AS kps, {{num_km}} AS km,
-         NULLIF(orbiting_body, '') AS orbiting_body, NULLIF(date, '') AS date,
-         CASE is_sentry_object WHEN 'True' THEN true WHEN 'False' THEN false END AS se
-  FROM staged_rows WHERE batch_date = '{runtime.DEFAULT_RUN_DATE}')
-SELECT id, neo_reference_id, name, absolute_magnitude_h, coalesce(hz, true) AS is_potentially_hazardous_asteroid,
-       coalesce(kmmax, 0.0) AS estimated_diameter_km_max, coalesce(kmmin, 0.0) AS estimated_diameter_km_min,
-       close_approach_date_full, coalesce(kps, 0.0) AS velocity_kps, coalesce(km, 0.0) AS miss_distance_km,
-       orbiting_body, date, coalesce(se, true) AS is_sentry_object,
-       TIMESTAMP '{runtime.as_timestamp_literal(runtime.DEFAULT_LOAD_TIME)}' AS created_at,
-       '{runtime.DEFAULT_RUN_DATE}' AS batch_date
-FROM t WHERE id IS NOT NULL AND neo_reference_id IS NOT NULL
-"""
-
-
-def _num(col: str) -> str:
-    return (
-        f"CASE WHEN regexp_full_match(NULLIF({col}, ''), '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
-        f"THEN CAST(trim({col}, ' \t\n\r') AS DOUBLE) END"
-    )
-
-
-LOAD_STAGED_BATCH_SQL = LOAD_STAGED_BATCH_SQL.format(
-    num_magnitude=_num("absolute_magnitude_h"),
-    num_kmmax=_num("estimated_diameter_km_max"),
-    num_kmmin=_num("estimated_diameter_km_min"),
-    num_kps=_num("velocity_kps"),
-    num_km=_num("miss_distance_km"),
-)

@@ -53,3 +53,11 @@ def test_error_policy_leaves_table_unchanged(spark, sf001):
 def test_load_staged_batch_fails_naming_unknown_batch(spark, sf001):
     with pytest.raises(FileNotFoundError, match="1999-01-04"):
         batch.load_staged_batch(spark, sf001, "1999-01-04")
+
+
+def test_merge_by_key(spark, tables):
+    assert_same_rows(batch.merge_by_key(spark, tables), batch.MERGE_BY_KEY_SQL, tables)
+
+
+def test_load_staged_batch(spark, tables):
+    assert_same_rows(batch.load_staged_batch(spark, tables), batch.LOAD_STAGED_BATCH_SQL, tables)

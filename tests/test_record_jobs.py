@@ -38,3 +38,19 @@ def test_matches_sql(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), sql, odd, ordered=job in ORDERED)
+
+MORE = [
+    (rj.clean_wide_rows, rj.CLEAN_WIDE_ROWS_SQL),
+    (rj.cast_decimal, rj.CAST_DECIMAL_SQL),
+    (rj.column_violations, rj.COLUMN_VIOLATIONS_SQL),
+    (rj.changed_objects, rj.CHANGED_OBJECTS_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", MORE, ids=[c[0].__name__ for c in MORE])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_more_match_sql(spark, job, sql, scale):
+    import os
+
+    tables = f"{os.environ['TEST_DATA_DIR']}/{scale}"
+    assert_same_rows(job(spark, tables), sql, tables)
