@@ -116,3 +116,28 @@ SELECT id, date, close_approach_date_full, orbiting_body,
        {_keyed_sql('miss_distance', 'kilometers')} AS miss_distance_km
 FROM approach_text WHERE approach_index = 0
 """
+
+
+def _num_text(c: str) -> str:
+    return (
+        f"CASE WHEN regexp_full_match(NULLIF({c}, ''), '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
+        f"THEN CAST(trim({c}, ' \t\n\r') AS DOUBLE) END"
+    )
+
+
+def _flag_text(c: str) -> str:
+    return f"CASE {c} WHEN 'True' THEN true WHEN 'False' THEN false END"
+
+
+STAGED_CSV_SCAN_SQL = f"""
+SELECT batch_date, source_file, line_no, NULLIF(id, '') AS id, NULLIF(neo_reference_id, '') AS neo_reference_id,
+       NULLIF(name, '') AS name, {_num_text('absolute_magnitude_h')} AS absolute_magnitude_h,
+       {_flag_text('is_potentially_hazardous_asteroid')} AS is_potentially_hazardous_asteroid,
+       {_num_text('estimated_diameter_km_max')} AS estimated_diameter_km_max,
+       {_num_text('estimated_diameter_km_min')} AS estimated_diameter_km_min,
+       NULLIF(close_approach_date_full, '') AS close_approach_date_full,
+       {_num_text('velocity_kps')} AS velocity_kps, {_num_text('miss_distance_km')} AS miss_distance_km,
+       NULLIF(orbiting_body, '') AS orbiting_body, NULLIF(date, '') AS date,
+       {_flag_text('is_sentry_object')} AS is_sentry_object
+FROM staged_rows
+"""

@@ -18,19 +18,20 @@ from closepass.schemas import LANDED_RECORD, PROCESSED_BATCH
 
 SUCCESS = "_SUCCESS"
 
-# CSV options used both ways so text round-trips exactly: spaces are kept,
-# null is an empty unquoted field and empty text is a quoted empty field.
-CSV_OPTIONS = {
+# CSV options so text round-trips exactly: spaces are kept, quotes are
+# doubled, null is an empty unquoted field and empty text a quoted empty
+# field.  On read, an unquoted empty field maps to a NUL marker that Spark
+# then turns into null, so empty text is not mistaken for null.
+_CSV_COMMON = {
     "header": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
     "encoding": "UTF-8",
-    "multiLine": "true",
 }
+CSV_WRITE_OPTIONS = dict(_CSV_COMMON, nullValue="", emptyValue='""')
+CSV_READ_OPTIONS = dict(_CSV_COMMON, nullValue="\u0000", emptyValue="", multiLine="true")
 
 
 def batch_folder(root: str, batch_date: str) -> str:
@@ -71,7 +72,7 @@ def read_raw_json(
 def publish_csv(rows: DataFrame, root: str, batch_date: str) -> str:
     """Publish a processed batch as CSV with a header under its own folder."""
     path = batch_folder(root, batch_date)
-    rows.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
+    rows.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
     return path
 
 
@@ -80,4 +81,4 @@ def read_published_csv(
 ) -> DataFrame:
     """Read a published batch with declared types; it must be complete."""
     require_complete(spark, path, "published batch")
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
