@@ -97,3 +97,61 @@ def infer_record_schema(spark: SparkSession, tables_dir: str, work_dir: str | No
     type_map = F.create_map(*[x for name, t in types for x in (F.lit(name), F.lit(t))]) if types else None
     data_type = F.coalesce(type_map[F.col("column_name")], F.lit("string")) if type_map is not None else F.lit("string")
     return presence.select("column_name", data_type.alias("data_type"), "records_with_field")
+
+
+def record_responses(spark: SparkSession, tables_dir: str, root: str) -> tuple[str, str]:
+    """Write the newest usable full-range response per end date as a replay folder.
+
+    Returns the first and last end dates recorded.
+    """
+    pages = _pages(spark, tables_dir)
+    full = pages.filter(
+        (F.col("http_status") == 200)
+        & (F.date_sub(F.col("request_end").cast("date"), 7) == F.col("request_start").cast("date"))
+    )
+    latest = feed.latest_responses(full).select("page_id")
+    chosen = full.join(latest, "page_id", "left_semi").select("request_end", F.col("body").alias("value"))
+    chosen.write.mode("overwrite").partitionBy("request_end").text(root)
+    span = chosen.agg(F.min("request_end"), F.max("request_end")).first()
+    return span[0], span[1]
+
+
+def feed_fetch(
+    spark: SparkSession,
+    tables_dir: str,
+    start_date: str | None = None,
+    end_date: str | None = None,
+    slice_days: int = 7,
+    work_dir: str | None = None,
+) -> DataFrame:
+    """Fetch a date range in parallel, non-overlapping slices and land the responses.
+
+    Here the transport replays recorded responses (derived from the fetched
+    pages) instead of calling the remote service; the slicing, retries and
+    landing are those used against the service.  By default the range runs
+    from six days before the first recorded end date to the last one, so each
+    seven-day slice ends on a recorded end date.
+    """
+    from closepass.sources.feed_source import register
+
+    work_dir = work_dir or runtime.new_run_dir(spark, "fetch")
+    first_end, last_end = record_responses(spark, tables_dir, f"{work_dir}/recorded")
+    if start_date is None:
+        import datetime as dt
+
+        start_date = (dt.date.fromisoformat(first_end) - dt.timedelta(days=slice_days - 1)).isoformat()
+    end_date = end_date or last_end
+    register(spark)
+    fetched = (
+        spark.read.format("closepass_feed")
+        .option("start_date", start_date)
+        .option("end_date", end_date)
+        .option("slice_days", str(slice_days))
+        .option("transport", "replay")
+        .option("root", f"{work_dir}/recorded")
+        .option("backoff_seconds", "0.1")
+        .load()
+    )
+    landed = f"{work_dir}/landed"
+    fetched.write.mode("overwrite").parquet(landed)
+    return spark.read.parquet(landed)
