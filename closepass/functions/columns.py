@@ -54,9 +54,8 @@ def cast_double(c: Column | str) -> Column:
 
 
 def number_or_null(c: Column | str) -> Column:
-    """A double column with NaN turned into null."""
-    c = _col(c)
-    return F.when(~F.isnan(c), c)
+    """A double column with NaN turned into null (the input is referenced once)."""
+    return F.nanvl(_col(c), F.lit(None).cast("double"))
 
 
 def extract_keyed_number(c: Column | str, key: str) -> Column:
@@ -79,14 +78,13 @@ def cast_decimal(c: Column | str, precision: int, scale: int) -> Column:
     Going through text rounds the printed value rather than the binary one,
     so 1.0000005 becomes 1.000001.  NaN gives null.
     """
-    c = _col(c)
-    return F.when(~F.isnan(c), c.cast("string").try_cast(T.DecimalType(precision, scale)))
+    return number_or_null(c).cast("string").try_cast(T.DecimalType(precision, scale))
 
 
 def decimal_fits(c: Column | str, precision: int, scale: int) -> Column:
     """True when a non-null, non-NaN double fits DECIMAL(p, s) after rounding."""
     c = _col(c)
-    return F.isnull(c) | (~F.isnan(c) & cast_decimal(c, precision, scale).isNotNull())
+    return F.isnull(c) | cast_decimal(c, precision, scale).isNotNull()
 
 
 def cast_boolean(c: Column | str, null_as: bool) -> Column:

@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from closepass.functions.columns import timestamp_literal
+from closepass.functions.columns import number_or_null, timestamp_literal
 
 BATCH_ZERO_FILLED = (
     "velocity_kps",
@@ -34,14 +34,12 @@ FLAGS = ("is_potentially_hazardous_asteroid", "is_sentry_object")
 
 
 def zero_fill(c: str) -> Column:
-    """Null or NaN becomes 0.0."""
-    col = F.col(c)
-    return F.when(col.isNull() | F.isnan(col), F.lit(0.0)).otherwise(col)
+    """Null or NaN becomes 0.0 (the input is referenced once, so it is computed once)."""
+    return F.coalesce(number_or_null(c), F.lit(0.0))
 
 
 def nan_to_null(c: str) -> Column:
-    col = F.col(c)
-    return F.when(~F.isnan(col), col)
+    return number_or_null(c)
 
 
 def has_key(c: str) -> Column:

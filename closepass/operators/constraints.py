@@ -15,21 +15,15 @@ from pyspark.sql import types as T
 from closepass.functions.columns import cast_decimal
 from closepass.schemas import BATCH_TABLE, BATCH_TEXT_LIMITS, REQUIRED_COLUMNS, table_measures
 
-BATCH_MEASURES = {
-    k: v for k, v in table_measures(BATCH_TABLE).items()
-}
+BATCH_MEASURES = table_measures(BATCH_TABLE)
 
 
-def _rule(cond: Column, column: str, rule: str) -> Column:
-    return F.when(cond, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
-
-
-def broken_rules(
+def rule_checks(
     required: tuple[str, ...] = REQUIRED_COLUMNS,
     text_limits: dict[str, int] | None = None,
     measures: dict[str, T.DecimalType] | None = None,
-) -> Column:
-    """Array of ``(column_name, rule)`` for every rule a row breaks (empty if none).
+) -> list[tuple[str, str, Column]]:
+    """``(column, rule, broken)`` for every declared rule; ``broken`` is never null.
 
     ``not_null``: a required column is null.  ``max_length``: text longer
     than its declared length, in characters.  ``range``: a measure that,
@@ -38,34 +32,45 @@ def broken_rules(
     """
     text_limits = BATCH_TEXT_LIMITS if text_limits is None else text_limits
     measures = BATCH_MEASURES if measures is None else measures
-    checks = [_rule(F.col(c).isNull(), c, "not_null") for c in required]
-    checks += [_rule(F.char_length(F.col(c)) > n, c, "max_length") for c, n in text_limits.items()]
+    checks = [(c, "not_null", F.col(c).isNull()) for c in required]
+    checks += [
+        (c, "max_length", F.coalesce(F.char_length(F.col(c)) > n, F.lit(False))) for c, n in text_limits.items()
+    ]
     for c, t in measures.items():
         v = F.col(c)
-        bad = v.isNotNull() & cast_decimal(v.cast("double"), t.precision, t.scale).isNull()
-        checks.append(_rule(bad, c, "range"))
-    return F.filter(F.array(*checks), lambda x: x.isNotNull())
-
-
-def with_broken_rules(rows: DataFrame, **kwargs) -> DataFrame:
-    return rows.withColumn("_broken", broken_rules(**kwargs))
+        bad = cast_decimal(v.cast("double"), t.precision, t.scale).isNull() & v.isNotNull()
+        checks.append((c, "range", bad))
+    return checks
+
+
+def is_valid(**kwargs) -> Column:
+    """True when a row breaks no rule: a plain boolean, so filters on it stay in generated code."""
+    cond = F.lit(True)
+    for _, _, broken in rule_checks(**kwargs):
+        cond = cond & ~broken
+    return cond
+
+
+def _explode_broken(rows: DataFrame, keep: list[str], **kwargs) -> DataFrame:
+    checks = rule_checks(**kwargs)
+    stacked = F.array(
+        *[
+            F.when(broken, F.struct(F.lit(c).alias("column_name"), F.lit(r).alias("rule")))
+            for c, r, broken in checks
+        ]
+    )
+    return rows.select(*keep, F.inline(stacked)).filter(F.col("column_name").isNotNull())
 
 
 def column_violations(rows: DataFrame, **kwargs) -> DataFrame:
     """One row per (row, broken rule): ``id, column_name, rule``."""
-    return with_broken_rules(rows, **kwargs).select(
-        "id", F.inline("_broken")
-    )
+    return _explode_broken(rows, ["id"], **kwargs)
 
 
 def split_valid(rows: DataFrame, **kwargs) -> tuple[DataFrame, DataFrame]:
     """(rows breaking no rule, one row per broken rule with the row's values)."""
-    flagged = with_broken_rules(rows, **kwargs)
-    valid = flagged.filter(F.size("_broken") == 0).drop("_broken")
-    rejected = flagged.filter(F.size("_broken") > 0).select(
-        *[c for c in rows.columns], F.inline("_broken")
-    )
-    return valid, rejected
+    ok = is_valid(**kwargs)
+    return rows.filter(ok), _explode_broken(rows.filter(~ok), list(rows.columns), **kwargs)
 
 
 def key_violations(batch: DataFrame, stored: DataFrame, key: str = "id") -> DataFrame:

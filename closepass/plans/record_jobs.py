@@ -504,10 +504,16 @@ FROM j GROUP BY batch_date
 # -- approximate profiling -------------------------------------------------------
 
 
-def approx_unique_objects(spark: SparkSession, tables_dir: str, rsd: float = 0.004) -> DataFrame:
-    """HyperLogLog++ estimate of distinct ids; one fixed-size sketch per task, merged once."""
+def approx_unique_objects(spark: SparkSession, tables_dir: str, lg_config_k: int = 16) -> DataFrame:
+    """Distinct ids estimated with an HLL sketch: one fixed-size sketch per task, merged once.
+
+    With ``2**16`` buckets the relative standard error is about 0.4%, so the
+    estimate stays well within 2% at any data size; the sketch never grows
+    with the data.  Ids are prefixed so that empty text counts as a value.
+    """
+    ids = F.when(F.col("id").isNotNull(), F.concat(F.lit("#"), F.col("id")))
     return _records(spark, tables_dir).agg(
-        F.approx_count_distinct("id", rsd).cast("double").alias("approx_unique_objects")
+        F.hll_sketch_estimate(F.hll_sketch_agg(ids, lg_config_k)).cast("double").alias("approx_unique_objects")
     )
 
 
@@ -628,7 +634,7 @@ def changed_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
             for c in compared
         ]
     )
-    return j.select("id", F.inline(F.filter(diffs, lambda x: x.isNotNull())))
+    return j.select("id", F.inline(diffs)).filter(F.col("column_name").isNotNull())
 
 
 # -- small date helpers as jobs ---------------------------------------------------
