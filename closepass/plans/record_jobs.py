@@ -159,10 +159,58 @@ def json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     return decoded.select(
         "id", "neo_reference_id", "name", "absolute_magnitude_h", HAZARD,
         "is_sentry_object", "sentry_data", "date", "batch_date",
-        "estimated_diameter", "close_approach_data",
     )
 
 
+def json_roundtrip_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nested diameter and approach groups after the same round trip, for checking."""
+    from closepass.schemas import LANDED_RECORD
+
+    recs = _records(spark, tables_dir)
+    fields = LANDED_RECORD.fieldNames()
+    decoded = recs.select(F.from_json(F.to_json(F.struct(*fields)), LANDED_RECORD).alias("r")).select("r.*")
+    return decoded.select("estimated_diameter", "close_approach_data")
+
+
+JSON_ROUNDTRIP_SQL = f"""
+SELECT id, neo_reference_id, name, absolute_magnitude_h,
+       {HAZARD}, is_sentry_object, sentry_data, date, batch_date
+FROM neo_records
+"""
+
+REBALANCE_ROWS_SQL = f"""
+SELECT id, neo_reference_id, name, absolute_magnitude_h, {HAZARD}, is_sentry_object, sentry_data, date, batch_date,
+       landed_at
+FROM neo_records
+"""
+
+DEDUPE_LANDED_RECORDS_SQL = """
+SELECT id, neo_reference_id, name, date, batch_date, landed_at, CAST(count(*) AS BIGINT) AS copies,
+       absolute_magnitude_h, is_potentially_hazardous_asteroid, estimated_diameter, close_approach_data,
+       is_sentry_object, sentry_data
+FROM neo_records GROUP BY ALL
+"""
+
+FEED_COVERAGE_SQL = """
+WITH runs AS (SELECT DISTINCT run_date FROM feed_runs WHERE trigger = 'scheduled'),
+w AS (SELECT run_date, strftime(CAST(run_date AS DATE) - INTERVAL (k) DAY, '%Y-%m-%d') AS d
+      FROM runs, range(0, 8) t(k)),
+p AS (SELECT DISTINCT batch_date, date FROM neo_records),
+present AS (SELECT w.run_date, w.d FROM w JOIN p ON p.batch_date = w.run_date AND p.date = w.d),
+outside AS (SELECT r.run_date, count(n.date) AS n FROM runs r
+            LEFT JOIN neo_records n ON n.batch_date = r.run_date
+             AND n.date NOT IN (SELECT d FROM w WHERE w.run_date = r.run_date)
+            GROUP BY r.run_date)
+SELECT r.run_date,
+       CAST((SELECT count(*) FROM present x WHERE x.run_date = r.run_date) AS INTEGER) AS dates_present,
+       coalesce((SELECT list(w.d ORDER BY w.d) FROM w WHERE w.run_date = r.run_date
+                 AND w.d NOT IN (SELECT x.d FROM present x WHERE x.run_date = r.run_date)), []) AS missing_dates,
+       CAST(o.n AS BIGINT) AS outside_window
+FROM runs r JOIN outside o ON o.run_date = r.run_date
+"""
+
+
+
 # -- cleaning profiles ---------------------------------------------------------
 
 
