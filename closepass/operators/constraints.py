@@ -84,7 +84,10 @@ def key_violations(batch: DataFrame, stored: DataFrame, key: str = "id") -> Data
     repeated = counts.filter(F.col("n_batch_rows") >= 2).select(
         key, F.lit("repeated_in_batch").alias("reason"), "n_batch_rows"
     )
-    existing = counts.join(stored.select(key), key, "left_semi").select(
+    # The batch's ids probe the stored ids (the batch is the build side), so
+    # the stored table is scanned, not shuffled, when the batch is small.
+    stored_hits = stored.select(key).join(counts.select(key), key, "left_semi")
+    existing = counts.join(stored_hits, key, "left_semi").select(
         key, F.lit("exists_in_table").alias("reason"), "n_batch_rows"
     )
     return repeated.unionByName(existing)

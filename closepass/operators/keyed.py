@@ -74,6 +74,44 @@ def pick_per_key(rows: DataFrame, key: str, prefer: tuple[tuple[str, str], ...])
     )
 
 
+def split_stored(stored: DataFrame, batch: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame]:
+    """(stored rows whose key is in the batch, stored rows whose key is not).
+
+    Semi and anti joins against the batch's keys: the batch side is the
+    build side, so adaptive execution broadcasts it once its measured size
+    is small and the stored table is scanned without being shuffled.
+    """
+    keys = batch.select(key)
+    return stored.join(keys, key, "left_semi"), stored.join(keys, key, "left_anti")
+
+
+def _merge_touched(
+    touched: DataFrame,
+    batch: DataFrame,
+    take_batch,
+    created_at: Column,
+    key: str,
+    columns: list[str],
+    prefer: tuple[tuple[str, str], ...] | None = None,
+) -> DataFrame:
+    s = touched.select(*columns).withColumn("_s", F.lit(True))
+    b = batch.drop("created_at").withColumn("_b", F.lit(True))
+    if prefer is not None:
+        s = s.withColumn("_rank", F.struct(*preference(*prefer)))
+        b = b.withColumn("_rank", F.struct(*preference(*prefer)))
+    joined = s.alias("s").join(b.alias("b"), on=key, how="full_outer")
+    chosen = take_batch()
+    out = []
+    for c in columns:
+        if c == key:
+            out.append(F.col(key))
+        elif c == "created_at":
+            out.append(F.coalesce(F.col("s.created_at"), created_at).alias(c))
+        else:
+            out.append(F.when(chosen, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
+    return joined.select(*out)
+
+
 def upsert(
     stored: DataFrame,
     batch: DataFrame,
@@ -88,26 +126,23 @@ def upsert(
     stored ``created_at``.  ``ignore``: stored rows stay; only new keys are
     inserted.  New keys get ``created_at`` = ``load_time``.  (``error`` is
     checked by the caller before merging and then behaves as an insert.)
-    One full outer join on the key: each side is shuffled once, or the batch
-    is broadcast by adaptive execution when its measured size is small.
+
+    Only the stored rows whose key is in the batch meet the batch in a join;
+    the rest pass through an anti join, so the stored table is not shuffled
+    when the batch is small.
     """
     if on_conflict not in ("update", "ignore", "error"):
         raise ValueError(f"unknown on_conflict policy {on_conflict!r}")
-    s = stored.select(*columns).withColumn("_s", F.lit(True)).alias("s")
-    b = batch.drop("created_at").withColumn("_b", F.lit(True)).alias("b")
-    joined = s.join(b, on=key, how="full_outer")
-    take_batch = F.col("b._b").isNotNull()
-    if on_conflict == "ignore":
-        take_batch = take_batch & F.col("s._s").isNull()
-    out = []
-    for c in columns:
-        if c == key:
-            out.append(F.col(key))
-        elif c == "created_at":
-            out.append(F.coalesce(F.col("s.created_at"), timestamp_literal(load_time)).alias(c))
-        else:
-            out.append(F.when(take_batch, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
-    return joined.select(*out)
+    touched, untouched = split_stored(stored.select(*columns), batch, key)
+
+    def take_batch():
+        cond = F.col("b._b").isNotNull()
+        if on_conflict == "ignore":
+            cond = cond & F.col("s._s").isNull()
+        return cond
+
+    merged = _merge_touched(touched, batch, take_batch, timestamp_literal(load_time), key, columns)
+    return untouched.unionByName(merged)
 
 
 # Which row of an id is kept when records stream in: the greatest by run date,
@@ -132,18 +167,13 @@ def keep_greatest(
     """Merge where the greater row by ``prefer`` wins and the stored row wins ties.
 
     Taking the greatest is associative and commutative, so the result does
-    not depend on arrival order and replaying a batch changes nothing.
+    not depend on arrival order and replaying a batch changes nothing.  As in
+    ``upsert``, only stored rows whose key is in the batch are joined.
     """
-    s = stored.select(*columns).withColumn("_rank", F.struct(*preference(*prefer))).withColumn("_s", F.lit(True)).alias("s")
-    b = batch.drop("created_at").withColumn("_rank", F.struct(*preference(*prefer))).withColumn("_b", F.lit(True)).alias("b")
-    joined = s.join(b, on=key, how="full_outer")
-    take_batch = F.col("b._b").isNotNull() & (F.col("s._s").isNull() | (F.col("b._rank") > F.col("s._rank")))
-    out = []
-    for c in columns:
-        if c == key:
-            out.append(F.col(key))
-        elif c == "created_at":
-            out.append(F.coalesce(F.col("s.created_at"), load_time).alias(c))
-        else:
-            out.append(F.when(take_batch, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
-    return joined.select(*out)
+    touched, untouched = split_stored(stored.select(*columns), batch, key)
+
+    def take_batch():
+        return F.col("b._b").isNotNull() & (F.col("s._s").isNull() | (F.col("b._rank") > F.col("s._rank")))
+
+    merged = _merge_touched(touched, batch, take_batch, load_time, key, columns, prefer)
+    return untouched.unionByName(merged)
