@@ -19,8 +19,11 @@ def _double(c: str) -> Column:
 
 
 def mean_of(c: str) -> Column:
-    """Mean as a double: sum / count of non-null values; null on no values."""
-    return F.try_divide(F.sum(_double(c)), F.count(F.col(c)))
+    """Mean as a double: sum / count of non-null values; null on no values.
+
+    Decimal columns are summed exactly before the division.
+    """
+    return F.try_divide(F.sum(F.col(c)).cast("double"), F.count(F.col(c)))
 
 
 def sum_indicator(cond: Column) -> Column:
