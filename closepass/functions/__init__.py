@@ -6,7 +6,7 @@ from closepass.functions.columns import (
     cast_boolean,
     cast_decimal,
     cast_double,
-    decimal_fits,
+    fits_decimal_or_missing,
     descending_text_key,
     extract_keyed_number,
     format_datetime,

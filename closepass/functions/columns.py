@@ -81,10 +81,10 @@ def cast_decimal(c: Column | str, precision: int, scale: int) -> Column:
     return number_or_null(c).cast("string").try_cast(T.DecimalType(precision, scale))
 
 
-def decimal_fits(c: Column | str, precision: int, scale: int) -> Column:
-    """True when a non-null, non-NaN double fits DECIMAL(p, s) after rounding."""
+def fits_decimal_or_missing(c: Column | str, precision: int, scale: int) -> Column:
+    """True when a double fits DECIMAL(p, s) after rounding, or is null or NaN (nothing to store)."""
     c = _col(c)
-    return F.isnull(c) | cast_decimal(c, precision, scale).isNotNull()
+    return F.isnull(c) | F.isnan(c) | cast_decimal(c, precision, scale).isNotNull()
 
 
 def cast_boolean(c: Column | str, null_as: bool) -> Column:

@@ -126,7 +126,7 @@ def cast_decimal(spark: SparkSession, tables_dir: str) -> DataFrame:
         "id", "date", "batch_date",
         fn.cast_decimal(v, 15, 6).alias("velocity_kps_dec"),
         fn.cast_decimal(d, 15, 6).alias("miss_distance_km_dec"),
-        (_fits(v) & _fits(d)).alias("fits"),
+        (fn.fits_decimal_or_missing(v, 15, 6) & fn.fits_decimal_or_missing(d, 15, 6)).alias("fits"),
     )
 
 
@@ -145,10 +145,6 @@ FROM p
 """
 
 
-def _fits(c: Column) -> Column:
-    return c.isNull() | F.isnan(c) | fn.cast_decimal(c, 15, 6).isNotNull()
-
-
 def json_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode each record as JSON text and decode it with the declared schema."""
     from closepass.schemas import LANDED_RECORD

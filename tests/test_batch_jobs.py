@@ -61,3 +61,25 @@ def test_merge_by_key(spark, tables):
 
 def test_load_staged_batch(spark, tables):
     assert_same_rows(batch.load_staged_batch(spark, tables), batch.LOAD_STAGED_BATCH_SQL, tables)
+
+
+def test_append_staged_only_without_key_conflicts(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from closepass.schemas import BATCH_TABLE
+    from closepass.sources.store import VersionedTable
+
+    work = runtime.new_run_dir(spark, "append")
+    table = VersionedTable(spark, f"{work}/table", BATCH_TABLE)
+    table.create_if_absent()
+    ready = batch.load_staged_batch(spark, sf001)
+    unique = ready.dropDuplicates(["id"]).filter(F.length("id") <= 20)
+    staged_copy = f"{work}/staged"
+    unique.write.parquet(staged_copy)
+    batch.append_staged(spark, unique, table, staged_dir=staged_copy)
+    assert table.read().count() == unique.count()
+    assert not runtime.path_exists(spark, staged_copy)
+    version = table.current_version()
+    with pytest.raises(ValueError, match="table unchanged"):
+        batch.append_staged(spark, unique, table)
+    assert table.current_version() == version
