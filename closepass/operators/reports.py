@@ -181,6 +181,12 @@ def sum_check(rows: DataFrame, column: str, expected: int) -> DataFrame:
     )
 
 
+def schema_report(spark, schema) -> DataFrame:
+    """The columns of a schema in order, with their Spark type names, as a DataFrame."""
+    rows = [(i + 1, f.name, f.dataType.simpleString()) for i, f in enumerate(schema.fields)]
+    return spark.createDataFrame(rows, "position int, column_name string, data_type string")
+
+
 def recent_records(table: DataFrame, k: int = 10) -> DataFrame:
     """Top-k by load time, newest first, ties by id: a bounded top-k, not a global sort."""
     w = Window.orderBy(F.col("created_at").desc(), F.col("id").asc())

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from closepass import runtime
 from closepass.functions.columns import timestamp_literal
 from closepass.operators import clean, constraints, extract, keyed, reports
+from closepass.operators import feed as feed_ops
 from closepass.schemas import BATCH_TABLE, BATCH_TABLE_COLUMNS, PROCESSED_COLUMNS
 from closepass.sources import files, staged
 from closepass.sources.store import VersionedTable
@@ -138,6 +139,54 @@ def weekly_load(
     return table.read()
 
 
+def records_from_responses(pages: DataFrame, run_date: str, landed_at: dt.datetime | str) -> DataFrame:
+    """Usable fetched responses as landed records of one run: each tagged with its date key.
+
+    Responses that are not usable feed envelopes contribute nothing; the
+    caller decides whether that is an error (see ``validate_envelope``).
+    """
+    decoded = feed_ops.decode_envelopes(pages, keep=[])
+    flat = feed_ops.flatten_feed(decoded, keep=[]).drop("record_index")
+    return flat.withColumns({"batch_date": F.lit(run_date), "landed_at": timestamp_literal(landed_at)})
+
+
+def fetch_and_load(
+    spark: SparkSession,
+    table: VersionedTable,
+    run_date: str,
+    load_time: dt.datetime | str,
+    work_dir: str,
+    fetch_options: dict[str, str],
+    on_conflict: str = "update",
+) -> DataFrame:
+    """The whole weekly run from the remote feed: fetch the run's eight dates, then ``weekly_run``.
+
+    The range is fetched in parallel slices through the feed data source and
+    landed once as Parquet, so later steps (and a rerun) read the landed copy
+    instead of fetching again.  A response that is not a usable envelope
+    fails the run, naming its status.
+    """
+    from closepass.functions.columns import lookback_range
+    from closepass.sources.feed_source import register
+
+    start, end = lookback_range(run_date)
+    register(spark)
+    fetched_path = f"{work_dir}/fetched/batch_date={run_date}"
+    (
+        spark.read.format("closepass_feed")
+        .options(**fetch_options)
+        .option("start_date", start)
+        .option("end_date", end)
+        .load()
+        .write.mode("overwrite")
+        .parquet(fetched_path)
+    )
+    pages = spark.read.parquet(fetched_path).withColumn("page_id", F.monotonically_increasing_id())
+    feed_ops.fail_on_invalid(feed_ops.validate_envelopes(pages)).write.format("noop").mode("overwrite").save()
+    records = records_from_responses(pages, run_date, load_time)
+    return weekly_run(spark, records, table, run_date, load_time, work_dir, on_conflict)
+
+
 # -- load_staged_batch / merge_by_key -----------------------------------------
 
 

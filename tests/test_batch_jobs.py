@@ -83,3 +83,20 @@ def test_append_staged_only_without_key_conflicts(spark, sf001):
     with pytest.raises(ValueError, match="table unchanged"):
         batch.append_staged(spark, unique, table)
     assert table.current_version() == version
+
+
+def test_fetch_and_load_from_recorded_responses(spark, sf001):
+    from closepass.plans import feed_jobs
+    from closepass.schemas import BATCH_TABLE
+    from closepass.sources.store import VersionedTable
+
+    work = runtime.new_run_dir(spark, "fetchload")
+    first_end, last_end = feed_jobs.record_responses(spark, sf001, f"{work}/recorded")
+    table = VersionedTable(spark, f"{work}/table", BATCH_TABLE)
+    table.create_if_absent()
+    options = {"transport": "replay", "root": f"{work}/recorded", "slice_days": "8"}
+    quality = batch.fetch_and_load(spark, table, last_end, runtime.DEFAULT_LOAD_TIME, work, options).first()
+    loaded = table.read()
+    assert quality.total_records == loaded.count() > 0
+    assert {r.batch_date for r in loaded.select("batch_date").distinct().collect()} == {last_end}
+    assert loaded.groupBy("id").count().filter("count > 1").count() == 0
