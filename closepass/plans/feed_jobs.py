@@ -7,7 +7,7 @@ decoded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,38 +65,42 @@ def nested_lookup(spark: SparkSession, tables_dir: str, path: str = DEFAULT_KEY_
     return recs.select("page_id", "date", F.col("record_index").cast("int").alias("record_index"), number.alias("value"))
 
 
-def infer_record_schema(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Top-level record fields, their inferred JSON types and how many records carry them.
+def json_type_name(variant_schema: Column) -> Column:
+    """A merged variant schema as the field's JSON value type.
 
-    Field presence comes from ``json_object_keys`` on every record.  Types
-    come from Spark's own distributed JSON inference over all records, read
-    from record texts written once to the work folder.
+    Integers are ``bigint``; numbers with a fraction or exponent ``double``;
+    objects ``struct``; arrays ``array``; anything mixed or only nulls
+    ``string``.
+    """
+    t = F.upper(variant_schema)
+    return (
+        F.when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("bigint"))
+        .when(t.rlike(r"^DECIMAL\([0-9]+,0\)$"), F.lit("bigint"))
+        .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit("double"))
+        .when(t == "BOOLEAN", F.lit("boolean"))
+        .when(t == "STRING", F.lit("string"))
+        .when(t.startswith("OBJECT"), F.lit("struct"))
+        .when(t.startswith("ARRAY"), F.lit("array"))
+        .otherwise(F.lit("string"))
+    )
+
+
+def infer_record_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Top-level record fields, their JSON value types and how many records carry them.
+
+    Each record is read as a map of field name to semi-structured value, so
+    no schema is declared; one grouped aggregation merges the value schemas
+    of every field (``schema_of_variant_agg``) and counts its records, with
+    a partial aggregation in every task.
     """
     recs = feed.raw_records(_pages(spark, tables_dir)).select("record_json")
-    presence = recs.select(F.explode(F.json_object_keys("record_json")).alias("column_name")).groupBy(
-        "column_name"
-    ).agg(F.count(F.lit(1)).alias("records_with_field"))
-
-    work_dir = work_dir or runtime.new_run_dir(spark, "infer")
-    recs.write.mode("overwrite").text(work_dir)
-    inferred = spark.read.option("samplingRatio", "1.0").option("primitivesAsString", "false").json(work_dir)
-    names = {
-        T.StringType: "string",
-        T.LongType: "bigint",
-        T.IntegerType: "bigint",
-        T.DoubleType: "double",
-        T.BooleanType: "boolean",
-        T.StructType: "struct",
-        T.ArrayType: "array",
-    }
-    types = [
-        (f.name, names.get(type(f.dataType), "string"))
-        for f in inferred.schema.fields
-        if f.name != "_corrupt_record"
-    ]
-    type_map = F.create_map(*[x for name, t in types for x in (F.lit(name), F.lit(t))]) if types else None
-    data_type = F.coalesce(type_map[F.col("column_name")], F.lit("string")) if type_map is not None else F.lit("string")
-    return presence.select("column_name", data_type.alias("data_type"), "records_with_field")
+    fields = recs.select(
+        F.explode(F.from_json("record_json", "map<string, variant>")).alias("column_name", "value")
+    )
+    merged = fields.groupBy("column_name").agg(
+        F.expr("schema_of_variant_agg(value)").alias("_schema"), F.count(F.lit(1)).alias("records_with_field")
+    )
+    return merged.select("column_name", json_type_name(F.col("_schema")).alias("data_type"), "records_with_field")
 
 
 def record_responses(spark: SparkSession, tables_dir: str, root: str) -> tuple[str, str]:
