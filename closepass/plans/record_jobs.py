@@ -399,9 +399,9 @@ FROM neo_records WHERE id IS NOT NULL AND id <> '' GROUP BY id
 def top_k_distinct(rows: DataFrame, order: list[Column], k: int) -> DataFrame:
     """The first ``k`` distinct rows under a total order, without a full shuffle.
 
-    A prefix of the ordered rows (a per-task top-N merged on the driver's
-    plan, no shuffle of all rows) holds the answer once it holds ``k``
-    distinct rows; the prefix is doubled until it does.
+    An ordered prefix of N rows is a per-task top-N followed by one small
+    merge, so no stage shuffles all rows.  Once the prefix holds ``k``
+    distinct rows it holds the answer; until then N grows fourfold.
     """
     n = max(2 * k, k + 16)
     total = None
