@@ -15,7 +15,6 @@ responses in a folder, one per end date, cut down to the slice's dates).
 from __future__ import annotations
 
 import datetime as dt
-import glob
 import json
 import os
 import time
@@ -67,17 +66,30 @@ class HttpTransport:
 
 
 class ReplayTransport:
-    """Serves a slice from a recorded response whose range ends on the slice's end date."""
+    """Serves a slice from a recorded response whose range ends on the slice's end date.
+
+    Recordings are read through Arrow's file systems, so the folder may be
+    local, on HDFS or in an object store.
+    """
 
     def __init__(self, root: str):
         self.root = root
 
-    def fetch(self, start: str, end: str) -> tuple[int, str]:
-        parts = sorted(glob.glob(os.path.join(self.root, f"request_end={end}", "part-*")))
+    def _read_recording(self, end: str) -> str | None:
+        from pyarrow import fs as pafs
+
+        filesystem, base = pafs.FileSystem.from_uri(self.root if "://" in self.root else f"file://{os.path.abspath(self.root)}")
+        infos = filesystem.get_file_info(pafs.FileSelector(f"{base}/request_end={end}", allow_not_found=True))
+        parts = sorted(i.path for i in infos if os.path.basename(i.path).startswith("part-"))
         if not parts:
+            return None
+        with filesystem.open_input_stream(parts[0]) as f:
+            return f.read().decode("utf-8").strip()
+
+    def fetch(self, start: str, end: str) -> tuple[int, str]:
+        body = self._read_recording(end)
+        if body is None:
             return 404, json.dumps({"code": 404, "error_message": f"no recording for {end}"})
-        with open(parts[0], encoding="utf-8") as f:
-            body = f.read().strip()
         try:
             doc = json.loads(body)
         except ValueError:
