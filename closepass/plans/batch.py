@@ -18,6 +18,7 @@ from closepass.functions.columns import timestamp_literal
 from closepass.operators import clean, constraints, extract, keyed, reports
 from closepass.operators import feed as feed_ops
 from closepass.schemas import BATCH_TABLE, BATCH_TABLE_COLUMNS, PROCESSED_COLUMNS
+from closepass.plans.sql_parts import decimal_text, number_text
 from closepass.sources import files, staged
 from closepass.sources.store import VersionedTable
 
@@ -26,7 +27,6 @@ def records_for_run(spark: SparkSession, tables_dir: str, run_date: str) -> Data
     """Landed raw records of one run; the filter is pushed into the Parquet scan."""
     return runtime.read_table(spark, tables_dir, "neo_records").filter(F.col("batch_date") == run_date)
 
-
 # -- process_batch -------------------------------------------------------------
 
 
@@ -50,7 +50,6 @@ def process_batch(
     path = files.publish_csv(rows, out_root, run_date)
     return files.read_published_csv(spark, path)
 
-
 # -- cleaning and validation ---------------------------------------------------
 
 
@@ -87,7 +86,6 @@ def loaded_table(spark: SparkSession, tables_dir: str, root: str) -> VersionedTa
         )
     return table
 
-
 # -- weekly_load ---------------------------------------------------------------
 
 
@@ -186,7 +184,6 @@ def fetch_and_load(
     records = records_from_responses(pages, run_date, load_time)
     return weekly_run(spark, records, table, run_date, load_time, work_dir, on_conflict)
 
-
 # -- load_staged_batch / merge_by_key -----------------------------------------
 
 
@@ -266,7 +263,6 @@ def merge_by_key(
     table.commit(merged)
     return table.read()
 
-
 # -- full history --------------------------------------------------------------
 
 HISTORY_PREFERENCE = (("batch_date", "max"),) + keyed.BATCH_ROW_PREFERENCE
@@ -298,22 +294,9 @@ def full_history_backfill(
     table.commit(best.select(*BATCH_TABLE_COLUMNS))
     return table.read()
 
-
 # -- reference SQL (DuckDB dialect) --------------------------------------------
 # Numbers in approach text: whole text, optional sign and exponent, else null.
 
-
-def _num(x: str) -> str:
-    return (
-        f"CASE WHEN regexp_full_match({x}, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
-        f"THEN CAST(trim({x}, ' \t\n\r') AS DOUBLE) END"
-    )
-
-
-def _dec(x: str, p: int, s: int) -> str:
-    return f"TRY_CAST(CAST({x} AS VARCHAR) AS DECIMAL({p},{s}))"
-
-
 _A = "close_approach_data[1]"
 
 PROCESSED_ROWS_SQL = f"""
@@ -321,8 +304,8 @@ SELECT id, neo_reference_id, name, absolute_magnitude_h, is_potentially_hazardou
        estimated_diameter.kilometers.estimated_diameter_max AS estimated_diameter_km_max,
        estimated_diameter.kilometers.estimated_diameter_min AS estimated_diameter_km_min,
        {_A}.close_approach_date_full AS close_approach_date_full,
-       {_num(_A + '.relative_velocity.kilometers_per_second')} AS velocity_kps,
-       {_num(_A + '.miss_distance.kilometers')} AS miss_distance_km,
+       {number_text(_A + '.relative_velocity.kilometers_per_second')} AS velocity_kps,
+       {number_text(_A + '.miss_distance.kilometers')} AS miss_distance_km,
        {_A}.orbiting_body AS orbiting_body, date, is_sentry_object, batch_date
 FROM neo_records
 """
@@ -346,6 +329,7 @@ FROM ({PROCESSED_ROWS_SQL})
 WHERE id IS NOT NULL AND id <> '' AND neo_reference_id IS NOT NULL AND neo_reference_id <> ''
 """
 
+
 def _valid_typed_sql(source_sql: str, nan_magnitude_to_null: bool = True) -> str:
     """Cleaned rows with measures rounded to the table's decimals and rule breakers removed."""
     magnitude = (
@@ -355,23 +339,22 @@ def _valid_typed_sql(source_sql: str, nan_magnitude_to_null: bool = True) -> str
     )
     return f"""
 SELECT id, neo_reference_id, name,
-       {_dec('absolute_magnitude_h', 10, 6)} AS absolute_magnitude_h,
+       {decimal_text('absolute_magnitude_h', 10, 6)} AS absolute_magnitude_h,
        is_potentially_hazardous_asteroid,
-       {_dec('estimated_diameter_km_max', 15, 6)} AS estimated_diameter_km_max,
-       {_dec('estimated_diameter_km_min', 15, 6)} AS estimated_diameter_km_min,
+       {decimal_text('estimated_diameter_km_max', 15, 6)} AS estimated_diameter_km_max,
+       {decimal_text('estimated_diameter_km_min', 15, 6)} AS estimated_diameter_km_min,
        close_approach_date_full,
-       {_dec('velocity_kps', 15, 6)} AS velocity_kps,
-       {_dec('miss_distance_km', 15, 6)} AS miss_distance_km,
+       {decimal_text('velocity_kps', 15, 6)} AS velocity_kps,
+       {decimal_text('miss_distance_km', 15, 6)} AS miss_distance_km,
        orbiting_body, date, is_sentry_object, batch_date
 FROM (SELECT * REPLACE ({magnitude} AS absolute_magnitude_h) FROM ({source_sql}))
 WHERE length(id) <= 20 AND length(neo_reference_id) <= 20 AND coalesce(length(name), 0) <= 255
   AND coalesce(length(close_approach_date_full), 0) <= 50 AND coalesce(length(orbiting_body), 0) <= 50
-  AND (absolute_magnitude_h IS NULL OR {_dec('absolute_magnitude_h', 10, 6)} IS NOT NULL)
-  AND {_dec('estimated_diameter_km_max', 15, 6)} IS NOT NULL AND {_dec('estimated_diameter_km_min', 15, 6)} IS NOT NULL
-  AND {_dec('velocity_kps', 15, 6)} IS NOT NULL AND {_dec('miss_distance_km', 15, 6)} IS NOT NULL
+  AND (absolute_magnitude_h IS NULL OR {decimal_text('absolute_magnitude_h', 10, 6)} IS NOT NULL)
+  AND {decimal_text('estimated_diameter_km_max', 15, 6)} IS NOT NULL AND {decimal_text('estimated_diameter_km_min', 15, 6)} IS NOT NULL
+  AND {decimal_text('velocity_kps', 15, 6)} IS NOT NULL AND {decimal_text('miss_distance_km', 15, 6)} IS NOT NULL
 """
 
-
 CLEAN_ROWS_WITH_BATCH_SQL = CLEAN_BATCH_ROWS_SQL.replace(
     "orbiting_body, date, coalesce(is_sentry_object, true) AS is_sentry_object",
     "orbiting_body, date, coalesce(is_sentry_object, true) AS is_sentry_object, batch_date",
@@ -426,23 +409,14 @@ SELECT id, neo_reference_id, name, absolute_magnitude_h, coalesce(hz, true) AS i
 FROM t WHERE id IS NOT NULL AND neo_reference_id IS NOT NULL
 """
 
-
-def _staged_num(col: str) -> str:
-    return (
-        f"CASE WHEN regexp_full_match(NULLIF({col}, ''), '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
-        f"THEN CAST(trim({col}, ' \t\n\r') AS DOUBLE) END"
-    )
-
-
 LOAD_STAGED_BATCH_SQL = LOAD_STAGED_BATCH_SQL.format(
-    num_magnitude=_staged_num("absolute_magnitude_h"),
-    num_kmmax=_staged_num("estimated_diameter_km_max"),
-    num_kmmin=_staged_num("estimated_diameter_km_min"),
-    num_kps=_staged_num("velocity_kps"),
-    num_km=_staged_num("miss_distance_km"),
+    num_magnitude=number_text("absolute_magnitude_h"),
+    num_kmmax=number_text("estimated_diameter_km_max"),
+    num_kmmin=number_text("estimated_diameter_km_min"),
+    num_kps=number_text("velocity_kps"),
+    num_km=number_text("miss_distance_km"),
 )
 
-
 MERGE_BY_KEY_SQL = f"""
 WITH v AS ({_valid_typed_sql(LOAD_STAGED_BATCH_SQL, nan_magnitude_to_null=False)}),
 b AS (SELECT * FROM (

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from closepass import runtime
 from closepass.operators import extract
+from closepass.plans.sql_parts import number_text
 
 HAZARD = "is_potentially_hazardous_asteroid"
 
@@ -85,9 +86,6 @@ FROM neo_records WHERE close_approach_data[1].orbiting_body IS NOT NULL GROUP BY
 
 _KPS = "close_approach_data[1].relative_velocity.kilometers_per_second"
 APPROACH_SPEED_HISTOGRAM_SQL = f"""
-SELECT batch_date,
-       CAST(floor((CASE WHEN regexp_full_match({_KPS}, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*')
-                        THEN CAST(trim({_KPS}, ' \t\n\r') AS DOUBLE) END) / 5.0) * 5.0 AS DOUBLE) AS bin_start,
-       CAST(count(*) AS BIGINT) AS rows
+SELECT batch_date, CAST(floor(({number_text(_KPS)}) / 5.0) * 5.0 AS DOUBLE) AS bin_start, CAST(count(*) AS BIGINT) AS rows
 FROM neo_records GROUP BY 1, 2
 """

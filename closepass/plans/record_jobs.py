@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from closepass import runtime
 from closepass.functions import columns as fn
 from closepass.operators import clean, constraints, extract, keyed, reports
+from closepass.plans.sql_parts import FIRST_APPROACH, number_text
 from closepass.plans.batch import (
     _REST,
     CLEAN_ROWS_WITH_BATCH_SQL,
@@ -29,28 +30,12 @@ HAZARD = "is_potentially_hazardous_asteroid"
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runtime.read_table(spark, tables_dir, "neo_records")
 
-
-# SQL pieces shared by the reference statements below (DuckDB dialect).
-NUM_SQL = (
-    "CASE WHEN regexp_full_match({x}, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
-    "THEN CAST(trim({x}, ' \t\n\r') AS DOUBLE) END"
-)
-
-
-def num_sql(x: str) -> str:
-    return NUM_SQL.format(x=x)
-
-
-FIRST = "close_approach_data[1]"
-
-
 # -- extraction ---------------------------------------------------------------
 
 
 def extract_diameters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.extract_diameters(_records(spark, tables_dir))
 
-
 EXTRACT_DIAMETERS_SQL = """
 SELECT id, date, batch_date,
        estimated_diameter.kilometers.estimated_diameter_min AS km_min,
@@ -64,16 +49,15 @@ FROM neo_records
 def first_approach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.first_approach(_records(spark, tables_dir))
 
-
 FIRST_APPROACH_SQL = f"""
 SELECT id, date, batch_date,
-       {FIRST}.close_approach_date AS close_approach_date,
-       {FIRST}.close_approach_date_full AS close_approach_date_full,
-       {FIRST}.orbiting_body AS orbiting_body,
-       {num_sql(FIRST + '.relative_velocity.kilometers_per_second')} AS velocity_kps,
-       {num_sql(FIRST + '.relative_velocity.kilometers_per_hour')} AS velocity_kmh,
-       {num_sql(FIRST + '.miss_distance.kilometers')} AS miss_distance_km,
-       {num_sql(FIRST + '.miss_distance.astronomical')} AS miss_distance_au
+       {FIRST_APPROACH}.close_approach_date AS close_approach_date,
+       {FIRST_APPROACH}.close_approach_date_full AS close_approach_date_full,
+       {FIRST_APPROACH}.orbiting_body AS orbiting_body,
+       {number_text(FIRST_APPROACH + '.relative_velocity.kilometers_per_second')} AS velocity_kps,
+       {number_text(FIRST_APPROACH + '.relative_velocity.kilometers_per_hour')} AS velocity_kmh,
+       {number_text(FIRST_APPROACH + '.miss_distance.kilometers')} AS miss_distance_km,
+       {number_text(FIRST_APPROACH + '.miss_distance.astronomical')} AS miss_distance_au
 FROM neo_records
 """
 
@@ -86,7 +70,6 @@ def array_element(spark: SparkSession, tables_dir: str, i: int = 1) -> DataFrame
         a["orbiting_body"].alias("element_body"),
     )
 
-
 ARRAY_ELEMENT_SQL = """
 SELECT id, date, batch_date, close_approach_data[2].close_approach_date AS element_date,
        close_approach_data[2].orbiting_body AS element_body
@@ -99,7 +82,6 @@ def case_indicator(spark: SparkSession, tables_dir: str) -> DataFrame:
         "id", "date", "batch_date", fn.case_indicator(F.col(HAZARD)).alias("hazardous_indicator")
     )
 
-
 CASE_INDICATOR_SQL = """
 SELECT id, date, batch_date, CAST(CASE WHEN is_potentially_hazardous_asteroid THEN 1 ELSE 0 END AS INTEGER) AS hazardous_indicator
 FROM neo_records
@@ -111,7 +93,6 @@ def parse_feed_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     dates = _records(spark, tables_dir).select("date").distinct()
     return dates.select("date", fn.parse_date(F.col("date")).alias("observation_date"))
 
-
 PARSE_FEED_DATE_SQL = """
 SELECT date, CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(date AS DATE) END AS observation_date
 FROM (SELECT DISTINCT date FROM neo_records)
@@ -129,12 +110,11 @@ def cast_decimal(spark: SparkSession, tables_dir: str) -> DataFrame:
         (fn.fits_decimal_or_missing(v, 15, 6) & fn.fits_decimal_or_missing(d, 15, 6)).alias("fits"),
     )
 
-
 CAST_DECIMAL_SQL = f"""
 WITH p AS (
   SELECT id, date, batch_date,
-         {num_sql(FIRST + '.relative_velocity.kilometers_per_second')} AS v,
-         {num_sql(FIRST + '.miss_distance.kilometers')} AS d
+         {number_text(FIRST_APPROACH + '.relative_velocity.kilometers_per_second')} AS v,
+         {number_text(FIRST_APPROACH + '.miss_distance.kilometers')} AS d
   FROM neo_records)
 SELECT id, date, batch_date,
        CASE WHEN NOT isnan(v) THEN TRY_CAST(CAST(v AS VARCHAR) AS DECIMAL(15,6)) END AS velocity_kps_dec,
@@ -167,7 +147,6 @@ def json_roundtrip_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = recs.select(F.from_json(F.to_json(F.struct(*fields)), LANDED_RECORD).alias("r")).select("r.*")
     return decoded.select("estimated_diameter", "close_approach_data")
 
-
 JSON_ROUNDTRIP_SQL = f"""
 SELECT id, neo_reference_id, name, absolute_magnitude_h,
        {HAZARD}, is_sentry_object, sentry_data, date, batch_date
@@ -205,8 +184,6 @@ SELECT r.run_date,
 FROM runs r JOIN outside o ON o.run_date = r.run_date
 """
 
-
-
 # -- cleaning profiles ---------------------------------------------------------
 
 
@@ -217,25 +194,23 @@ def clean_wide_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _zero(x: str) -> str:
     return f"CASE WHEN ({x}) IS NULL OR isnan({x}) THEN 0.0 ELSE ({x}) END"
 
-
 CLEAN_WIDE_ROWS_SQL = f"""
 SELECT id, neo_reference_id, name, {_zero('absolute_magnitude_h')} AS absolute_magnitude_h,
        coalesce(is_potentially_hazardous_asteroid, false) AS is_potentially_hazardous_asteroid,
        {_zero('estimated_diameter.kilometers.estimated_diameter_max')} AS estimated_diameter_km_max,
        {_zero('estimated_diameter.kilometers.estimated_diameter_min')} AS estimated_diameter_km_min,
-       {FIRST}.close_approach_date_full AS close_approach_date_full,
-       {FIRST}.close_approach_date AS close_approach_date,
-       {_zero(num_sql(FIRST + '.relative_velocity.kilometers_per_second'))} AS velocity_kps,
-       {_zero(num_sql(FIRST + '.relative_velocity.kilometers_per_hour'))} AS velocity_kmh,
-       {_zero(num_sql(FIRST + '.miss_distance.kilometers'))} AS miss_distance_km,
-       {_zero(num_sql(FIRST + '.miss_distance.astronomical'))} AS miss_distance_au,
-       coalesce({FIRST}.orbiting_body, 'Unknown') AS orbiting_body,
+       {FIRST_APPROACH}.close_approach_date_full AS close_approach_date_full,
+       {FIRST_APPROACH}.close_approach_date AS close_approach_date,
+       {_zero(number_text(FIRST_APPROACH + '.relative_velocity.kilometers_per_second'))} AS velocity_kps,
+       {_zero(number_text(FIRST_APPROACH + '.relative_velocity.kilometers_per_hour'))} AS velocity_kmh,
+       {_zero(number_text(FIRST_APPROACH + '.miss_distance.kilometers'))} AS miss_distance_km,
+       {_zero(number_text(FIRST_APPROACH + '.miss_distance.astronomical'))} AS miss_distance_au,
+       coalesce({FIRST_APPROACH}.orbiting_body, 'Unknown') AS orbiting_body,
        CASE WHEN regexp_full_match(date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(date AS DATE) END AS observation_date,
        coalesce(is_sentry_object, false) AS is_sentry_object
 FROM neo_records
 """
 
-
 # -- profiling -----------------------------------------------------------------
 
 NULL_PROFILE_COLUMNS = ["id", "neo_reference_id", "name", "estimated_diameter", "close_approach_data"]
@@ -244,7 +219,6 @@ NULL_PROFILE_COLUMNS = ["id", "neo_reference_id", "name", "estimated_diameter",
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.null_profile(_records(spark, tables_dir), NULL_PROFILE_COLUMNS)
 
-
 NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count FROM neo_records"
     for c in NULL_PROFILE_COLUMNS
@@ -258,14 +232,12 @@ def rows_with_null(spark: SparkSession, tables_dir: str, column: str = "id") ->
         "id", "neo_reference_id", "name", "date", "batch_date", "landed_at"
     )
 
-
 ROWS_WITH_NULL_SQL = "SELECT id, neo_reference_id, name, date, batch_date, landed_at FROM neo_records WHERE id IS NULL"
 
 
 def unique_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.unique_objects(_records(spark, tables_dir))
 
-
 UNIQUE_OBJECTS_SQL = "SELECT CAST(count(DISTINCT id) AS BIGINT) AS unique_objects FROM neo_records"
 
 
@@ -279,7 +251,6 @@ def dataset_overview(spark: SparkSession, tables_dir: str, run_date: str = runti
         F.lit(end).alias("end_date"),
     )
 
-
 DATASET_OVERVIEW_SQL = f"""
 SELECT CAST(count(*) AS BIGINT) AS record_count, CAST(12 AS INTEGER) AS column_count,
        strftime(DATE '{runtime.DEFAULT_RUN_DATE}' - INTERVAL 7 DAY, '%Y-%m-%d') AS start_date,
@@ -323,9 +294,8 @@ def approaches_by_body(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col(HAZARD)).cast("bigint").alias("hazardous")
     )
 
-
 APPROACHES_BY_BODY_SQL = f"""
-SELECT {FIRST}.orbiting_body AS orbiting_body, CAST(count(*) AS BIGINT) AS rows,
+SELECT {FIRST_APPROACH}.orbiting_body AS orbiting_body, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(*) FILTER (WHERE is_potentially_hazardous_asteroid) AS BIGINT) AS hazardous
 FROM neo_records GROUP BY 1
 """
@@ -355,7 +325,6 @@ def daily_hazard_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("hazardous").over(w).cast("bigint").alias("hazardous_7d"),
     )
 
-
 DAILY_HAZARD_TREND_SQL = """
 WITH o AS (
   SELECT date, id, bool_or(coalesce(is_potentially_hazardous_asteroid, false)) AS h
@@ -386,11 +355,10 @@ def object_approach_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max(F.coalesce(F.col(HAZARD), F.lit(False))).alias("ever_hazardous"),
     )
 
-
 OBJECT_APPROACH_HISTORY_SQL = f"""
 SELECT id, CAST(count(DISTINCT date) AS BIGINT) AS appearances, CAST(count(DISTINCT batch_date) AS BIGINT) AS batches,
        min(date) AS first_date, max(date) AS last_date,
-       min({num_sql(FIRST + '.miss_distance.kilometers')}) AS min_miss_distance_km,
+       min({number_text(FIRST_APPROACH + '.miss_distance.kilometers')}) AS min_miss_distance_km,
        bool_or(coalesce(is_potentially_hazardous_asteroid, false)) AS ever_hazardous
 FROM neo_records WHERE id IS NOT NULL AND id <> '' GROUP BY id
 """
@@ -442,12 +410,11 @@ def closest_approaches(spark: SparkSession, tables_dir: str, k: int = 20) -> Dat
         "rank", "id", "name", "date", "miss_distance_km", "velocity_kps", "estimated_diameter_km_max", HAZARD
     )
 
-
 CLOSEST_APPROACHES_SQL = f"""
 WITH r AS (
   SELECT DISTINCT id, name, date,
-         {num_sql(FIRST + '.miss_distance.kilometers')} AS miss_distance_km,
-         {num_sql(FIRST + '.relative_velocity.kilometers_per_second')} AS velocity_kps,
+         {number_text(FIRST_APPROACH + '.miss_distance.kilometers')} AS miss_distance_km,
+         {number_text(FIRST_APPROACH + '.relative_velocity.kilometers_per_second')} AS velocity_kps,
          estimated_diameter.kilometers.estimated_diameter_max AS estimated_diameter_km_max,
          is_potentially_hazardous_asteroid
   FROM neo_records)
@@ -472,7 +439,6 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max(delay_h).alias("max_delay_hours"),
     )
 
-
 LATE_ARRIVALS_SQL = """
 WITH r AS (SELECT batch_date,
   (epoch_us(landed_at) - (CAST(batch_date AS DATE) - DATE '1970-01-01') * 86400000000) / 3600000000.0 AS h
@@ -533,7 +499,6 @@ def reconcile_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("loaded_batch").isNull()).cast("bigint").alias("missing"),
     )
 
-
 RECONCILE_BATCHES_SQL = """
 WITH i AS (SELECT DISTINCT batch_date, id FROM neo_records WHERE id IS NOT NULL AND id <> '' AND length(id) <= 20),
 j AS (SELECT i.batch_date, l.batch_date AS lb FROM i LEFT JOIN neo_loaded l ON i.id = l.id)
@@ -544,7 +509,6 @@ SELECT batch_date, CAST(count(*) AS BIGINT) AS landed_ids,
 FROM j GROUP BY batch_date
 """
 
-
 # -- approximate profiling -------------------------------------------------------
 
 
@@ -560,7 +524,6 @@ def approx_unique_objects(spark: SparkSession, tables_dir: str, lg_config_k: int
         F.hll_sketch_estimate(F.hll_sketch_agg(ids, lg_config_k)).cast("double").alias("approx_unique_objects")
     )
 
-
 QUANTILES = (0.5, 0.9, 0.99)
 
 
@@ -588,7 +551,6 @@ def frequent_objects(spark: SparkSession, tables_dir: str, share: float = 0.0075
     counts = recs.groupBy("id").agg(F.count(F.lit(1)).alias("rows"))
     return counts.filter(F.col("rows") >= F.lit(share * n))
 
-
 # -- keys and column rules -------------------------------------------------------
 
 
@@ -601,7 +563,6 @@ def key_violations(spark: SparkSession, tables_dir: str, run_date: str = runtime
     stored = runtime.read_table(spark, tables_dir, "neo_loaded")
     return constraints.key_violations(batch, stored)
 
-
 KEY_VIOLATIONS_SQL = f"""
 WITH b AS (SELECT id, count(*) AS n FROM neo_records
            WHERE batch_date = '{runtime.DEFAULT_RUN_DATE}' AND id IS NOT NULL AND id <> ''
@@ -638,7 +599,6 @@ def _rules_sql(source: str) -> str:
         f"SELECT id, '{c}' AS column_name, '{r}' AS rule FROM ({source}) WHERE {cond}" for c, r, cond in rules
     )
 
-
 COLUMN_VIOLATIONS_SQL = _rules_sql(
     f"SELECT * FROM ({PROCESSED_ROWS_SQL}) WHERE batch_date = '{runtime.DEFAULT_RUN_DATE}'"
 )
@@ -680,7 +640,6 @@ def changed_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return j.select("id", F.inline(diffs)).filter(F.col("column_name").isNotNull())
 
-
 # -- small date helpers as jobs ---------------------------------------------------
 
 
@@ -693,7 +652,6 @@ def lookback_range(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.datediff(fn.parse_date(F.col("run_date")), fn.parse_date(start)) + 1).cast("int").alias("n_dates"),
     )
 
-
 LOOKBACK_RANGE_SQL = """
 SELECT run_id, run_date, strftime(CAST(run_date AS DATE) - INTERVAL 7 DAY, '%Y-%m-%d') AS start_date,
        strftime(CAST(run_date AS DATE), '%Y-%m-%d') AS end_date, CAST(8 AS INTEGER) AS n_dates
@@ -712,7 +670,6 @@ def format_datetime(spark: SparkSession, tables_dir: str) -> DataFrame:
         fn.format_datetime(t, fn.FULL_FORMAT, zone).alias("full"),
     )
 
-
 FORMAT_DATETIME_SQL = """
 SELECT file_id, strftime(arrived_at, '%Y-%m-%d') AS day, strftime(arrived_at, '%Y%m%d_%H%M%S') AS stamp,
        strftime(arrived_at, '%Y-%m-%d %H:%M:%S') AS full
@@ -734,7 +691,6 @@ def pending_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
         fn.lookback_start(F.col("run_date"), runtime.LOOKBACK_DAYS).alias("start_date"),
     ).orderBy("run_date")
 
-
 PENDING_RUNS_SQL = """
 SELECT run_date, CAST(count(*) AS BIGINT) AS attempts, arg_max(state, (started_at, attempt)) AS last_state,
        strftime(CAST(run_date AS DATE) - INTERVAL 7 DAY, '%Y-%m-%d') AS start_date
@@ -747,13 +703,10 @@ ORDER BY run_date
 def sum_check(spark: SparkSession, tables_dir: str, expected: int = 0) -> DataFrame:
     return reports.sum_check(runtime.read_table(spark, tables_dir, "landing_files"), "size_bytes", expected)
 
-
 SUM_CHECK_SQL = """
 SELECT CAST(coalesce(sum(size_bytes), 0) AS BIGINT) AS total, coalesce(sum(size_bytes), 0) = 0 AS matches FROM landing_files
 """
 
-
-
 _COMPARED = [
     "name", "absolute_magnitude_h", "is_potentially_hazardous_asteroid", "estimated_diameter_km_max",
     "estimated_diameter_km_min", "velocity_kps", "miss_distance_km", "orbiting_body", "date",

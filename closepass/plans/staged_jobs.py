@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from closepass import runtime
 from closepass.functions import columns as fn
 from closepass.operators import clean
+from closepass.plans.sql_parts import number_text
 from closepass.sources import staged
 
 
@@ -28,11 +29,8 @@ def cast_double(spark: SparkSession, tables_dir: str) -> DataFrame:
         fn.cast_double(F.col("velocity_kps")).alias("value"),
     )
 
-
-CAST_DOUBLE_SQL = """
-SELECT source_file, line_no, velocity_kps AS text,
-       CASE WHEN regexp_full_match(velocity_kps, '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*')
-            THEN CAST(trim(velocity_kps, ' \t\n\r') AS DOUBLE) END AS value
+CAST_DOUBLE_SQL = f"""
+SELECT source_file, line_no, velocity_kps AS text, {number_text('velocity_kps')} AS value
 FROM staged_rows
 """
 
@@ -46,7 +44,6 @@ def cast_boolean(spark: SparkSession, tables_dir: str, null_as: bool = True) ->
         F.coalesce(fn.parse_flag_text(F.col("is_sentry_object")), F.lit(null_as)).alias("sentry"),
     )
 
-
 CAST_BOOLEAN_SQL = """
 SELECT source_file, line_no,
        CASE is_potentially_hazardous_asteroid WHEN 'True' THEN true WHEN 'False' THEN false ELSE true END AS hazardous,
@@ -64,7 +61,6 @@ def stamp_batch(
     rows = _staged(spark, tables_dir).filter(F.col("batch_date") == batch_date).select("source_file", "line_no", "id")
     return clean.stamp_batch(rows, batch_date, load_time)
 
-
 STAMP_BATCH_SQL = f"""
 SELECT source_file, line_no, id, TIMESTAMP '{runtime.as_timestamp_literal(runtime.DEFAULT_LOAD_TIME)}' AS created_at,
        batch_date
@@ -92,7 +88,6 @@ def _keyed_sql(text: str, key: str) -> str:
     run = f"regexp_extract({rest}, '^([0-9.]+)', 1)"
     return f"CASE WHEN strpos({text}, '{key}=') > 0 AND {run} <> '' THEN TRY_CAST({run} AS DOUBLE) END"
 
-
 EXTRACT_KEYED_NUMBER_SQL = (
     "SELECT id, date, approach_index, "
     + ", ".join(f"{_keyed_sql(src, k)} AS {k}" for k, src in KEYS.items())
@@ -109,7 +104,6 @@ def legacy_approach_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
         fn.extract_keyed_number(F.col("miss_distance"), "kilometers").alias("miss_distance_km"),
     )
 
-
 LEGACY_APPROACH_MEASURES_SQL = f"""
 SELECT id, date, close_approach_date_full, orbiting_body,
        {_keyed_sql('relative_velocity', 'kilometers_per_second')} AS velocity_kps,
@@ -118,25 +112,17 @@ FROM approach_text WHERE approach_index = 0
 """
 
 
-def _num_text(c: str) -> str:
-    return (
-        f"CASE WHEN regexp_full_match(NULLIF({c}, ''), '\\s*[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?\\s*') "
-        f"THEN CAST(trim({c}, ' \t\n\r') AS DOUBLE) END"
-    )
-
-
 def _flag_text(c: str) -> str:
     return f"CASE {c} WHEN 'True' THEN true WHEN 'False' THEN false END"
 
-
 STAGED_CSV_SCAN_SQL = f"""
 SELECT batch_date, source_file, line_no, NULLIF(id, '') AS id, NULLIF(neo_reference_id, '') AS neo_reference_id,
-       NULLIF(name, '') AS name, {_num_text('absolute_magnitude_h')} AS absolute_magnitude_h,
+       NULLIF(name, '') AS name, {number_text('absolute_magnitude_h')} AS absolute_magnitude_h,
        {_flag_text('is_potentially_hazardous_asteroid')} AS is_potentially_hazardous_asteroid,
-       {_num_text('estimated_diameter_km_max')} AS estimated_diameter_km_max,
-       {_num_text('estimated_diameter_km_min')} AS estimated_diameter_km_min,
+       {number_text('estimated_diameter_km_max')} AS estimated_diameter_km_max,
+       {number_text('estimated_diameter_km_min')} AS estimated_diameter_km_min,
        NULLIF(close_approach_date_full, '') AS close_approach_date_full,
-       {_num_text('velocity_kps')} AS velocity_kps, {_num_text('miss_distance_km')} AS miss_distance_km,
+       {number_text('velocity_kps')} AS velocity_kps, {number_text('miss_distance_km')} AS miss_distance_km,
        NULLIF(orbiting_body, '') AS orbiting_body, NULLIF(date, '') AS date,
        {_flag_text('is_sentry_object')} AS is_sentry_object
 FROM staged_rows

@@ -23,7 +23,7 @@ def test_approx_unique_objects_within_two_percent(spark, tables):
 def test_approx_speed_quantiles_rank_error(spark, tables):
     values = sorted(
         v for (v,) in duck(tables).execute(
-            f"SELECT {rj.num_sql(rj.FIRST + '.relative_velocity.kilometers_per_second')} FROM neo_records"
+            f"SELECT {rj.number_text(rj.FIRST_APPROACH + '.relative_velocity.kilometers_per_second')} FROM neo_records"
         ).fetchall() if v is not None
     )
     n = len(values)
