@@ -1,4 +1,5 @@
-"""Further checks on the feed's data: size classes, speed distribution and body spellings.
+"""Further checks on the feed's data: size classes, speed distribution, body spellings,
+estimate drift and run volumes.
 
 Each is one grouped aggregation with map-side combine, reading only the
 columns it needs.
@@ -6,7 +7,7 @@ columns it needs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closepass import runtime
@@ -89,3 +90,99 @@ APPROACH_SPEED_HISTOGRAM_SQL = f"""
 SELECT batch_date, CAST(floor(({number_text(_KPS)}) / 5.0) * 5.0 AS DOUBLE) AS bin_start, CAST(count(*) AS BIGINT) AS rows
 FROM neo_records GROUP BY 1, 2
 """
+
+
+def size_estimate_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Objects whose maximum diameter estimate or hazard flag changes across the landed records.
+
+    Per id: how many runs listed it, how many distinct non-null estimates and
+    flags it carried, and the first and last of each in run, feed-date and
+    landing order.  One grouped aggregation; first and last are ``min`` and
+    ``max`` of an ordering struct, so a hot id is combined inside each task.
+    """
+    recs = runtime.read_table(spark, tables_dir, "neo_records").filter(
+        F.col("id").isNotNull() & (F.col("id") != "")
+    )
+    km = extract.diameter("kilometers", "max")
+    order = F.struct("batch_date", "date", "landed_at", km.alias("km"), F.col(HAZARD).alias("hz"))
+    per_id = recs.groupBy("id").agg(
+        F.count_distinct("batch_date").alias("runs"),
+        F.count_distinct(km).alias("km_max_values"),
+        F.count_distinct(F.col(HAZARD)).alias("hazard_values"),
+        F.min(order).alias("_first"),
+        F.max(order).alias("_last"),
+    )
+    return per_id.filter((F.col("km_max_values") > 1) | (F.col("hazard_values") > 1)).select(
+        "id", "runs", "km_max_values", "hazard_values",
+        F.col("_first.km").alias("first_km_max"), F.col("_last.km").alias("last_km_max"),
+        F.col("_first.hz").alias("first_hazard"), F.col("_last.hz").alias("last_hazard"),
+    )
+
+
+SIZE_ESTIMATE_DRIFT_SQL = """
+WITH r AS (
+  SELECT id, batch_date, date, landed_at, estimated_diameter.kilometers.estimated_diameter_max AS km,
+         is_potentially_hazardous_asteroid AS hz
+  FROM neo_records WHERE id IS NOT NULL AND id <> ''),
+o AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY batch_date, date, landed_at, km NULLS FIRST, hz NULLS FIRST) AS up,
+            row_number() OVER (PARTITION BY id ORDER BY batch_date DESC, date DESC, landed_at DESC,
+                                                      km DESC NULLS LAST, hz DESC NULLS LAST) AS down
+  FROM r),
+g AS (SELECT id, count(DISTINCT batch_date) AS runs, count(DISTINCT km) AS km_max_values,
+             count(DISTINCT hz) AS hazard_values FROM r GROUP BY id)
+SELECT g.id, CAST(runs AS BIGINT) AS runs, CAST(km_max_values AS BIGINT) AS km_max_values,
+       CAST(hazard_values AS BIGINT) AS hazard_values,
+       f.km AS first_km_max, l.km AS last_km_max, f.hz AS first_hazard, l.hz AS last_hazard
+FROM g JOIN o f ON f.id = g.id AND f.up = 1 JOIN o l ON l.id = g.id AND l.down = 1
+WHERE km_max_values > 1 OR hazard_values > 1
+"""
+
+# How many earlier runs the volume of a run is compared with, and the share of
+# their median below which it is reported.
+TRAILING_RUNS = 8
+LOW_SHARE = 0.5
+
+
+def _median_of(values):
+    """Median of a short array of numbers (the mean of the middle two when even); null when empty."""
+    xs = F.array_sort(values)
+    n = F.size(xs)
+    lo = F.element_at(xs, ((n + 1) / 2).cast("int"))
+    hi = F.element_at(xs, (n / 2 + 1).cast("int"))
+    return F.when(n == 0, F.lit(None)).when(n % 2 == 1, lo.cast("double")).otherwise((lo + hi) / 2.0)
+
+
+def run_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs whose landed records or distinct objects fall below half the median of the eight runs before.
+
+    The records are first reduced to one row per run; the trailing median is
+    a window over those few rows.
+    """
+    recs = runtime.read_table(spark, tables_dir, "neo_records")
+    per_run = recs.groupBy("batch_date").agg(
+        F.count(F.lit(1)).alias("records"), F.count_distinct("id").alias("objects")
+    )
+    prior = Window.orderBy("batch_date").rowsBetween(-TRAILING_RUNS, -1)
+    scored = per_run.select(
+        "batch_date", "records", "objects",
+        _median_of(F.collect_list("records").over(prior)).alias("median_records_before"),
+        _median_of(F.collect_list("objects").over(prior)).alias("median_objects_before"),
+    )
+    low_records = F.col("records") < F.lit(LOW_SHARE) * F.col("median_records_before")
+    low_objects = F.col("objects") < F.lit(LOW_SHARE) * F.col("median_objects_before")
+    return scored.withColumns(
+        {"low_records": F.coalesce(low_records, F.lit(False)), "low_objects": F.coalesce(low_objects, F.lit(False))}
+    ).filter(F.col("low_records") | F.col("low_objects"))
+
+
+RUN_VOLUME_ANOMALIES_SQL = """
+WITH p AS (SELECT batch_date, count(*) AS records, count(DISTINCT id) AS objects FROM neo_records GROUP BY batch_date),
+s AS (SELECT batch_date, records, objects,
+             median(records) OVER (ORDER BY batch_date ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING) AS mr,
+             median(objects) OVER (ORDER BY batch_date ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING) AS mo
+      FROM p)
+SELECT batch_date, CAST(records AS BIGINT), CAST(objects AS BIGINT), CAST(mr AS DOUBLE), CAST(mo AS DOUBLE),
+       coalesce(records < 0.5 * mr, false) AS low_records, coalesce(objects < 0.5 * mo, false) AS low_objects
+FROM s WHERE coalesce(records < 0.5 * mr, false) OR coalesce(objects < 0.5 * mo, false)
+"""

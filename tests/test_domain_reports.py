@@ -11,6 +11,8 @@ CASES = [
     (dr.hazard_by_size_class, dr.HAZARD_BY_SIZE_CLASS_SQL),
     (dr.approach_speed_histogram, dr.APPROACH_SPEED_HISTOGRAM_SQL),
     (dr.orbiting_body_variants, dr.ORBITING_BODY_VARIANTS_SQL),
+    (dr.size_estimate_drift, dr.SIZE_ESTIMATE_DRIFT_SQL),
+    (dr.run_volume_anomalies, dr.RUN_VOLUME_ANOMALIES_SQL),
 ]
 
 
