@@ -80,10 +80,7 @@ def best_per_id(typed: DataFrame) -> DataFrame:
 def loaded_table(spark: SparkSession, tables_dir: str, root: str) -> VersionedTable:
     """A versioned table whose first version is the given loaded table (no copy)."""
     table = VersionedTable(spark, root, BATCH_TABLE)
-    if not table.exists():
-        runtime.write_text_atomically(
-            spark, f"{root}/_CURRENT", runtime.table_path(tables_dir, "neo_loaded")
-        )
+    table.adopt(runtime.table_path(tables_dir, "neo_loaded"))
     return table
 
 # -- weekly_load ---------------------------------------------------------------

@@ -78,7 +78,11 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file by writing a sibling and renaming it into place."""
+    """Write a small text file by writing a sibling and renaming it into place.
+
+    Used for new names only, where the rename either creates the whole file
+    or fails; an existing file of that name is an error.
+    """
     fs, hpath, jvm = _fs(spark, path)
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
     out = fs.create(tmp, True)
@@ -86,9 +90,8 @@ def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(hpath):
-        fs.delete(hpath, False)
-    if not fs.rename(tmp, hpath):
+    if fs.exists(hpath) or not fs.rename(tmp, hpath):
+        fs.delete(tmp, False)
         raise RuntimeError(f"could not publish {path}")
 
 
@@ -116,16 +119,6 @@ def delete_own_path(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
-def rename_path(spark: SparkSession, src: str, dst: str) -> None:
-    fs, hsrc, jvm = _fs(spark, src)
-    hdst = jvm.org.apache.hadoop.fs.Path(dst)
-    parent = hdst.getParent()
-    if parent is not None and not fs.exists(parent):
-        fs.mkdirs(parent)
-    if not fs.rename(hsrc, hdst):
-        raise RuntimeError(f"could not move {src} to {dst}")
-
-
 def as_timestamp_literal(value: dt.datetime | str) -> str:
     """A load clock as UTC text that Spark reads as a timestamp."""
     if isinstance(value, str):

@@ -1,10 +1,12 @@
 """A keyed Parquet table that is replaced whole, version by version.
 
 Each write goes to a new version folder; only after Spark has finished
-writing it does the ``_CURRENT`` pointer move, by writing a small file and
-renaming it into place.  Readers follow the pointer, so they never see a
-half-written table, and a failed write leaves the previous version in
-force.  A lock file created with ``createNewFile`` admits one writer at a
+writing it is a commit record for that version added under ``_commits``
+(written aside and renamed to a name that did not exist, so it appears
+whole or not at all).  Readers follow the newest commit record, so they
+never see a half-written table, and a failed write leaves the previous
+version in force.  Nothing is overwritten or deleted to move the table
+forward.  A lock file created with ``createNewFile`` admits one writer at a
 time.  Rejected rows are kept per run date beside the versions.
 """
 
@@ -18,7 +20,7 @@ from pyspark.sql import types as T
 
 from closepass import runtime
 
-POINTER = "_CURRENT"
+COMMITS = "_commits"
 LOCK = "_LOCK"
 VERSION = re.compile(r"^v(\d{8})$")
 
@@ -32,7 +34,10 @@ class VersionedTable:
     # -- reading ---------------------------------------------------------
     def current_version(self) -> str | None:
         """The version folder in force, or a full path for a table adopted in place."""
-        text = runtime.read_text(self.spark, f"{self.root}/{POINTER}")
+        records = [n for n in runtime.list_names(self.spark, f"{self.root}/{COMMITS}") if VERSION.match(n)]
+        if not records:
+            return None
+        text = runtime.read_text(self.spark, f"{self.root}/{COMMITS}/{records[-1]}")
         return text.strip() if text else None
 
     def exists(self) -> bool:
@@ -49,9 +54,20 @@ class VersionedTable:
 
     # -- writing ---------------------------------------------------------
     def _next_version(self) -> str:
-        nums = [int(m.group(1)) for n in runtime.list_names(self.spark, self.root) if (m := VERSION.match(n))]
+        names = runtime.list_names(self.spark, self.root) + runtime.list_names(self.spark, f"{self.root}/{COMMITS}")
+        nums = [int(m.group(1)) for n in names if (m := VERSION.match(n))]
         return f"v{(max(nums) + 1 if nums else 1):08d}"
 
+    def _record(self, version: str, target: str) -> None:
+        runtime.write_text_atomically(self.spark, f"{self.root}/{COMMITS}/{version}", target)
+
+    def adopt(self, path: str) -> None:
+        """Take an existing Parquet table as the first version, in place (no copy)."""
+        if self.exists():
+            return
+        with self.writer_lock():
+            self._record(self._next_version(), path)
+
     @contextlib.contextmanager
     def writer_lock(self):
         fs, hpath, _ = runtime._fs(self.spark, f"{self.root}/{LOCK}")
@@ -79,7 +95,7 @@ class VersionedTable:
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(target)
-            runtime.write_text_atomically(self.spark, f"{self.root}/{POINTER}", version)
+            self._record(version, version)
             return version
 
     def write_rejects(self, rejects: DataFrame, run_label: str) -> str:
