@@ -186,3 +186,52 @@ SELECT batch_date, CAST(records AS BIGINT), CAST(objects AS BIGINT), CAST(mr AS
        coalesce(records < 0.5 * mr, false) AS low_records, coalesce(objects < 0.5 * mo, false) AS low_objects
 FROM s WHERE coalesce(records < 0.5 * mr, false) OR coalesce(objects < 0.5 * mo, false)
 """
+
+
+# Kilometres in one astronomical unit (IAU 2012 definition) and seconds in an hour.
+KM_PER_AU = 149_597_870.7
+SECONDS_PER_HOUR = 3600.0
+# Relative disagreement above which two readings of one measure are reported.
+UNIT_TOLERANCE = 0.001
+
+
+def approach_unit_mismatches(spark: SparkSession, tables_dir: str, tolerance: float = UNIT_TOLERANCE) -> DataFrame:
+    """First approaches whose two readings of the same measure disagree.
+
+    Speed is given in km/s and km/h, distance in km and astronomical units;
+    a relative difference above ``tolerance`` points at a unit mix-up or a
+    parsing problem.  Rows with either reading missing are not judged.
+    """
+    recs = runtime.read_table(spark, tables_dir, "neo_records")
+    a = extract.approach_columns(0)
+    kps, kmh, km, au = a["velocity_kps"], a["velocity_kmh"], a["miss_distance_km"], a["miss_distance_au"]
+
+    def rel_diff(x, y):
+        return F.abs(x - y) / F.greatest(F.abs(x), F.abs(y))
+
+    speed_gap = rel_diff(kps * F.lit(SECONDS_PER_HOUR), kmh)
+    distance_gap = rel_diff(au * F.lit(KM_PER_AU), km)
+    rows = recs.select(
+        "id", "date", "batch_date",
+        speed_gap.alias("speed_gap"), distance_gap.alias("distance_gap"),
+    )
+    return rows.filter((F.col("speed_gap") > tolerance) | (F.col("distance_gap") > tolerance))
+
+
+def _gap_sql(x: str, y: str) -> str:
+    return f"abs(({x}) - ({y})) / greatest(abs({x}), abs({y}))"
+
+
+_A = "close_approach_data[1]"
+APPROACH_UNIT_MISMATCHES_SQL = f"""
+WITH r AS (
+  SELECT id, date, batch_date,
+         {number_text(_A + '.relative_velocity.kilometers_per_second')} AS kps,
+         {number_text(_A + '.relative_velocity.kilometers_per_hour')} AS kmh,
+         {number_text(_A + '.miss_distance.kilometers')} AS km,
+         {number_text(_A + '.miss_distance.astronomical')} AS au
+  FROM neo_records),
+g AS (SELECT id, date, batch_date, {_gap_sql('kps * 3600.0', 'kmh')} AS speed_gap,
+             {_gap_sql('au * 149597870.7', 'km')} AS distance_gap FROM r)
+SELECT * FROM g WHERE speed_gap > 0.001 OR distance_gap > 0.001
+"""

@@ -13,6 +13,7 @@ CASES = [
     (dr.orbiting_body_variants, dr.ORBITING_BODY_VARIANTS_SQL),
     (dr.size_estimate_drift, dr.SIZE_ESTIMATE_DRIFT_SQL),
     (dr.run_volume_anomalies, dr.RUN_VOLUME_ANOMALIES_SQL),
+    (dr.approach_unit_mismatches, dr.APPROACH_UNIT_MISMATCHES_SQL),
 ]
 
 
