@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closepass import runtime
+from closepass.functions.columns import parse_date
 from closepass.operators import extract
 from closepass.plans.sql_parts import number_text
 
@@ -235,3 +236,39 @@ g AS (SELECT id, date, batch_date, {_gap_sql('kps * 3600.0', 'kmh')} AS speed_ga
              {_gap_sql('au * 149597870.7', 'km')} AS distance_gap FROM r)
 SELECT * FROM g WHERE speed_gap > 0.001 OR distance_gap > 0.001
 """
+
+
+def object_revisit_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per object listed on two or more feed dates: the gaps in days between successive dates.
+
+    Records are first reduced to distinct (id, date) pairs with a map-side
+    combine, so the window that orders each object's dates holds at most one
+    row per calendar day, however many records a hot object has.
+    """
+    recs = runtime.read_table(spark, tables_dir, "neo_records").filter(
+        F.col("id").isNotNull() & (F.col("id") != "")
+    )
+    days = recs.select("id", parse_date(F.col("date")).alias("day")).filter(F.col("day").isNotNull()).distinct()
+    w = Window.partitionBy("id").orderBy("day")
+    gaps = days.withColumn("gap", F.datediff("day", F.lag("day").over(w)))
+    return (
+        gaps.groupBy("id")
+        .agg(
+            F.count(F.lit(1)).alias("dates"),
+            F.min("gap").alias("min_gap_days"),
+            F.max("gap").alias("max_gap_days"),
+            F.avg("gap").alias("mean_gap_days"),
+        )
+        .filter(F.col("dates") >= 2)
+    )
+
+
+OBJECT_REVISIT_INTERVALS_SQL = """
+WITH d AS (SELECT DISTINCT id, TRY_CAST(date AS DATE) AS day FROM neo_records
+           WHERE id IS NOT NULL AND id <> '' AND regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+             AND TRY_CAST(date AS DATE) IS NOT NULL),
+g AS (SELECT id, day - lag(day) OVER (PARTITION BY id ORDER BY day) AS gap FROM d)
+SELECT id, CAST(count(*) AS BIGINT) AS dates, CAST(min(gap) AS INTEGER) AS min_gap_days,
+       CAST(max(gap) AS INTEGER) AS max_gap_days, avg(gap) AS mean_gap_days
+FROM g GROUP BY id HAVING count(*) >= 2
+"""

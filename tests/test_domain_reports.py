@@ -14,6 +14,7 @@ CASES = [
     (dr.size_estimate_drift, dr.SIZE_ESTIMATE_DRIFT_SQL),
     (dr.run_volume_anomalies, dr.RUN_VOLUME_ANOMALIES_SQL),
     (dr.approach_unit_mismatches, dr.APPROACH_UNIT_MISMATCHES_SQL),
+    (dr.object_revisit_intervals, dr.OBJECT_REVISIT_INTERVALS_SQL),
 ]
 
 
