@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from closepass import runtime
@@ -97,16 +97,26 @@ def weekly_run(
 ) -> DataFrame:
     """Land, process, publish, clean, validate and upsert one run; returns its quality row.
 
+    The run's summary (quality row plus the landed row count and the number
+    of broken column rules, both observed on the writes rather than counted
+    in extra passes) is kept under ``quality/``.
+
     Reruns are idempotent: landing and publishing overwrite the run's own
     folders, and upserting the same batch again changes nothing.
     """
     landed_path = files.land_raw(records.drop("landed_at"), f"{work_dir}/landing", run_date)
     landed = files.read_raw_json(spark, landed_path)
-    published = files.publish_csv(process_records(landed), f"{work_dir}/processed", run_date)
+    landed_count = Observation("landed")
+    published = files.publish_csv(
+        process_records(landed).observe(landed_count, F.count(F.lit(1)).alias("rows")),
+        f"{work_dir}/processed",
+        run_date,
+    )
     processed = files.read_published_csv(spark, published)
 
     typed, rejected = prepare_batch(processed, run_date)
-    table.write_rejects(rejected, run_date)
+    rejected_count = Observation("rejected")
+    table.write_rejects(rejected.observe(rejected_count, F.count(F.lit(1)).alias("rows")), run_date)
     batch = best_per_id(typed)
     stored = table.read()
     if on_conflict == "error":
@@ -115,7 +125,12 @@ def weekly_run(
             raise ValueError(f"batch {run_date} breaks the primary key on id")
     table.commit(keyed.upsert(stored, batch, load_time, on_conflict))
     quality = reports.batch_quality(table.read(), run_date)
-    quality.write.mode("overwrite").parquet(f"{work_dir}/quality/batch_date={run_date}")
+    quality.withColumns(
+        {
+            "landed_rows": F.lit(landed_count.get["rows"]).cast("bigint"),
+            "rule_breaks": F.lit(rejected_count.get["rows"]).cast("bigint"),
+        }
+    ).write.mode("overwrite").parquet(f"{work_dir}/quality/batch_date={run_date}")
     return quality
 
 
