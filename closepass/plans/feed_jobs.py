@@ -159,3 +159,74 @@ def feed_fetch(
     landed = f"{work_dir}/landed"
     fetched.write.mode("overwrite").parquet(landed)
     return spark.read.parquet(landed)
+
+
+# -- reference SQL (DuckDB dialect, its own JSON reader) -----------------------------------
+
+_STATUS_SQL = (
+    "CASE WHEN body IS NULL OR NOT json_valid(body) THEN 'not_json' "
+    "WHEN json_type(body, '$.near_earth_objects') = 'OBJECT' THEN 'ok' ELSE 'missing_feed_key' END"
+)
+
+VALIDATE_ENVELOPE_SQL = f"SELECT page_id, http_status, {_STATUS_SQL} AS status FROM feed_pages"
+
+LATEST_RESPONSES_SQL = f"""
+WITH p AS (SELECT *, {_STATUS_SQL} = 'ok' AS ok FROM feed_pages)
+SELECT request_start, request_end,
+       arg_max(page_id, (fetched_at, page_id)) FILTER (WHERE ok) AS page_id,
+       max(fetched_at) FILTER (WHERE ok) AS fetched_at,
+       CAST(count(*) AS BIGINT) AS n_fetches, CAST(count(*) FILTER (WHERE ok) AS BIGINT) AS n_ok
+FROM p GROUP BY request_start, request_end HAVING count(*) FILTER (WHERE ok) > 0
+"""
+
+_DAYS_SQL = f"""
+SELECT p.page_id, d.key AS date, d.value AS records
+FROM feed_pages p, json_each(p.body, '$.near_earth_objects') d
+WHERE {_STATUS_SQL.replace('body', 'p.body')} = 'ok'
+"""
+
+EMPTY_FEED_CHECK_SQL = f"""
+WITH ok AS (SELECT page_id FROM feed_pages WHERE {_STATUS_SQL} = 'ok'),
+d AS ({_DAYS_SQL})
+SELECT ok.page_id, CAST(count(d.date) AS INTEGER) AS n_dates,
+       CAST(coalesce(sum(json_array_length(d.records)), 0) AS BIGINT) AS n_objects,
+       coalesce(sum(json_array_length(d.records)), 0) = 0 AS is_empty
+FROM ok LEFT JOIN d ON d.page_id = ok.page_id GROUP BY ok.page_id
+"""
+
+_RECORDS_SQL = f"""
+SELECT d.page_id, d.date, CAST(r.key AS INTEGER) AS record_index, r.value AS record
+FROM ({_DAYS_SQL}) d, json_each(d.records) r
+"""
+
+FLATTEN_FEED_SQL = f"""
+SELECT page_id, date, record_index,
+       json_extract_string(record, '$.id') AS id,
+       json_extract_string(record, '$.neo_reference_id') AS neo_reference_id,
+       json_extract_string(record, '$.name') AS name
+FROM ({_RECORDS_SQL})
+"""
+
+NESTED_LOOKUP_SQL = f"""
+SELECT page_id, date, record_index,
+       CASE WHEN json_type(record, '$.{DEFAULT_KEY_PATH}') IN ('DOUBLE', 'BIGINT', 'UBIGINT', 'HUGEINT')
+            THEN CAST(json_extract(record, '$.{DEFAULT_KEY_PATH}') AS DOUBLE) END AS value
+FROM ({_RECORDS_SQL})
+"""
+
+INFER_RECORD_SCHEMA_SQL = f"""
+WITH f AS (SELECT k.key AS column_name, k.type AS t
+           FROM ({_RECORDS_SQL}) r, json_each(r.record) k WHERE json_type(r.record) = 'OBJECT'),
+g AS (SELECT column_name, count(*) AS n, list(DISTINCT t) FILTER (WHERE t <> 'NULL') AS ts FROM f GROUP BY column_name)
+SELECT column_name,
+       CASE WHEN ts IS NULL OR len(ts) = 0 THEN 'string'
+            WHEN list_sort(ts) = ['BIGINT'] OR list_sort(ts) = ['UBIGINT'] OR list_sort(ts) = ['BIGINT', 'UBIGINT'] THEN 'bigint'
+            WHEN list_has_all(['BIGINT', 'UBIGINT', 'DOUBLE'], ts) THEN 'double'
+            WHEN ts = ['VARCHAR'] THEN 'string'
+            WHEN ts = ['BOOLEAN'] THEN 'boolean'
+            WHEN ts = ['OBJECT'] THEN 'struct'
+            WHEN ts = ['ARRAY'] THEN 'array'
+            ELSE 'string' END AS data_type,
+       CAST(n AS BIGINT) AS records_with_field
+FROM g
+"""

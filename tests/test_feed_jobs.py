@@ -1,12 +1,13 @@
 """Feed-response jobs against a brute-force reading of every body with Python's json module."""
 
 import json
+import os
 import re
 
 import pytest
 
 from closepass.plans import feed_jobs as fj
-from conftest import duck, rows_of
+from conftest import assert_same_rows, duck, rows_of
 
 
 def _status(body):
@@ -187,3 +188,20 @@ def test_strict_mode_names_the_status(spark, tables):
 
 def test_number_ids_become_digits():
     assert re.fullmatch(r"\d+", _text(2719047))
+
+
+CASES = [
+    (fj.validate_envelope, fj.VALIDATE_ENVELOPE_SQL),
+    (fj.latest_responses, fj.LATEST_RESPONSES_SQL),
+    (fj.empty_feed_check, fj.EMPTY_FEED_CHECK_SQL),
+    (fj.flatten_feed, fj.FLATTEN_FEED_SQL),
+    (fj.nested_lookup, fj.NESTED_LOOKUP_SQL),
+    (fj.infer_record_schema, fj.INFER_RECORD_SCHEMA_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_feed_jobs_match_sql(spark, job, sql, scale):
+    tables = f"{os.environ['TEST_DATA_DIR']}/{scale}"
+    assert_same_rows(job(spark, tables), sql, tables)
