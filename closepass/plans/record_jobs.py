@@ -551,6 +551,12 @@ def frequent_objects(spark: SparkSession, tables_dir: str, share: float = 0.0075
     counts = recs.groupBy("id").agg(F.count(F.lit(1)).alias("rows"))
     return counts.filter(F.col("rows") >= F.lit(share * n))
 
+
+FREQUENT_OBJECTS_SQL = """
+WITH c AS (SELECT id, count(*) AS rows FROM neo_records WHERE id IS NOT NULL GROUP BY id)
+SELECT id, CAST(rows AS BIGINT) AS rows FROM c WHERE rows >= 0.0075 * (SELECT sum(rows) FROM c)
+"""
+
 # -- keys and column rules -------------------------------------------------------
 
 

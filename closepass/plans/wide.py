@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from closepass import runtime
 from closepass.functions.columns import lookback_range, timestamp_literal
 from closepass.operators import clean, extract, feed, keyed, reports
+from closepass.plans.sql_parts import number_text
 from closepass.schemas import WIDE_COLUMNS, WIDE_TABLE
 from closepass.sources import files
 from closepass.sources.store import VersionedTable
@@ -87,3 +88,49 @@ def wide_load(
         raise RuntimeError(f"wide table holds {stored} rows but {written} were written")
     reports.quality_report(table.read(), "observation_date").write.mode("overwrite").parquet(f"{work_dir}/quality")
     return spark.read.schema(raw.schema).json(snapshot).transform(wide_rows).select(*WIDE_COLUMNS)
+
+
+def _json_num(path: str) -> str:
+    return f"TRY_CAST(json_extract(record, '{path}') AS DOUBLE)"
+
+
+def _json_text(path: str) -> str:
+    return f"json_extract_string(record, '{path}')"
+
+
+def _zero_sql(x: str) -> str:
+    return f"coalesce(CASE WHEN isnan({x}) THEN NULL ELSE {x} END, 0.0)"
+
+
+_CA = "$.close_approach_data[0]"
+
+# The newest successful full-range response, decoded with DuckDB's JSON reader.
+WIDE_LOAD_SQL = f"""
+WITH full_range AS (
+  SELECT * FROM feed_pages
+  WHERE http_status = 200 AND CAST(request_end AS DATE) - INTERVAL 7 DAY = CAST(request_start AS DATE)),
+chosen AS (
+  SELECT * FROM full_range
+  WHERE request_end = (SELECT max(request_end) FROM full_range)
+  ORDER BY fetched_at DESC, page_id DESC LIMIT 1),
+r AS (
+  SELECT d.key AS date, x.value AS record
+  FROM chosen c, json_each(c.body, '$.near_earth_objects') d, json_each(d.value) x)
+SELECT {_json_text('$.id')} AS id, {_json_text('$.neo_reference_id')} AS neo_reference_id,
+       {_json_text('$.name')} AS name,
+       {_zero_sql(_json_num('$.absolute_magnitude_h'))} AS absolute_magnitude_h,
+       coalesce(TRY_CAST(json_extract(record, '$.is_potentially_hazardous_asteroid') AS BOOLEAN), false)
+         AS is_potentially_hazardous_asteroid,
+       {_zero_sql(_json_num('$.estimated_diameter.kilometers.estimated_diameter_max'))} AS estimated_diameter_km_max,
+       {_zero_sql(_json_num('$.estimated_diameter.kilometers.estimated_diameter_min'))} AS estimated_diameter_km_min,
+       {_json_text(_CA + '.close_approach_date_full')} AS close_approach_date_full,
+       {_json_text(_CA + '.close_approach_date')} AS close_approach_date,
+       {_zero_sql(number_text(_json_text(_CA + '.relative_velocity.kilometers_per_second')))} AS velocity_kps,
+       {_zero_sql(number_text(_json_text(_CA + '.relative_velocity.kilometers_per_hour')))} AS velocity_kmh,
+       {_zero_sql(number_text(_json_text(_CA + '.miss_distance.kilometers')))} AS miss_distance_km,
+       {_zero_sql(number_text(_json_text(_CA + '.miss_distance.astronomical')))} AS miss_distance_au,
+       coalesce({_json_text(_CA + '.orbiting_body')}, 'Unknown') AS orbiting_body,
+       TRY_CAST(date AS DATE) AS observation_date,
+       coalesce(TRY_CAST(json_extract(record, '$.is_sentry_object') AS BOOLEAN), false) AS is_sentry_object
+FROM r
+"""

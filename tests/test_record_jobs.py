@@ -44,6 +44,7 @@ MORE = [
     (rj.cast_decimal, rj.CAST_DECIMAL_SQL),
     (rj.column_violations, rj.COLUMN_VIOLATIONS_SQL),
     (rj.changed_objects, rj.CHANGED_OBJECTS_SQL),
+    (rj.frequent_objects, rj.FREQUENT_OBJECTS_SQL),
 ]
 
 

@@ -70,3 +70,11 @@ def test_reversed_range_is_an_error(spark, sf001):
 def test_missing_page_is_an_error(spark, sf001):
     with pytest.raises(ValueError, match="no successful response"):
         wide.wide_load(spark, sf001, end_date="1999-01-08")
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_wide_load_matches_sql(spark, scale):
+    from conftest import assert_same_rows
+
+    tables = f"{os.environ['TEST_DATA_DIR']}/{scale}"
+    assert_same_rows(wide.wide_load(spark, tables), wide.WIDE_LOAD_SQL, tables)
