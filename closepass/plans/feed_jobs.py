@@ -230,3 +230,37 @@ SELECT column_name,
        CAST(n AS BIGINT) AS records_with_field
 FROM g
 """
+
+
+def _ca_list(path: str, cast: str | None = None) -> str:
+    item = f"json_extract_string(x, '{path}')" if cast is None else f"TRY_CAST(json_extract(x, '{path}') AS {cast})"
+    return f"list_transform(CAST(json_extract(record, '$.close_approach_data') AS JSON[]), lambda x: {item})"
+
+
+DECODE_FEED_RECORDS_SQL = f"""
+SELECT page_id, date, record_index,
+       json_extract_string(record, '$.id') AS id,
+       json_extract_string(record, '$.neo_reference_id') AS neo_reference_id,
+       json_extract_string(record, '$.name') AS name,
+       TRY_CAST(json_extract(record, '$.absolute_magnitude_h') AS DOUBLE) AS absolute_magnitude_h,
+       TRY_CAST(json_extract(record, '$.is_potentially_hazardous_asteroid') AS BOOLEAN)
+         AS is_potentially_hazardous_asteroid,
+       TRY_CAST(json_extract(record, '$.estimated_diameter.kilometers.estimated_diameter_min') AS DOUBLE) AS km_min,
+       TRY_CAST(json_extract(record, '$.estimated_diameter.kilometers.estimated_diameter_max') AS DOUBLE) AS km_max,
+       TRY_CAST(json_extract(record, '$.estimated_diameter.meters.estimated_diameter_min') AS DOUBLE) AS m_min,
+       TRY_CAST(json_extract(record, '$.estimated_diameter.meters.estimated_diameter_max') AS DOUBLE) AS m_max,
+       {_ca_list('$.close_approach_date')} AS ca_date,
+       {_ca_list('$.close_approach_date_full')} AS ca_date_full,
+       {_ca_list('$.epoch_date_close_approach', 'BIGINT')} AS ca_epoch,
+       {_ca_list('$.relative_velocity.kilometers_per_second')} AS ca_kps,
+       {_ca_list('$.relative_velocity.kilometers_per_hour')} AS ca_kph,
+       {_ca_list('$.relative_velocity.miles_per_hour')} AS ca_mph,
+       {_ca_list('$.miss_distance.astronomical')} AS ca_au,
+       {_ca_list('$.miss_distance.lunar')} AS ca_lunar,
+       {_ca_list('$.miss_distance.kilometers')} AS ca_km,
+       {_ca_list('$.miss_distance.miles')} AS ca_miles,
+       {_ca_list('$.orbiting_body')} AS ca_body,
+       TRY_CAST(json_extract(record, '$.is_sentry_object') AS BOOLEAN) AS is_sentry_object,
+       json_extract_string(record, '$.sentry_data') AS sentry_data
+FROM ({_RECORDS_SQL})
+"""

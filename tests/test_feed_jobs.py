@@ -197,6 +197,7 @@ CASES = [
     (fj.flatten_feed, fj.FLATTEN_FEED_SQL),
     (fj.nested_lookup, fj.NESTED_LOOKUP_SQL),
     (fj.infer_record_schema, fj.INFER_RECORD_SCHEMA_SQL),
+    (fj.decode_feed_records, fj.DECODE_FEED_RECORDS_SQL),
 ]
 
 
