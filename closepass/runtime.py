@@ -34,22 +34,18 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def work_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and job output.
 
-    Taken from ``spark.checkpoint.dir``.  When it is unset and the session
-    runs in local mode, a private folder is created and registered as the
-    checkpoint folder; on a cluster an unset value is an error.
+    Taken from ``spark.checkpoint.dir`` (or a checkpoint folder already set
+    on the context).  When neither is set and the session runs in local
+    mode, a private folder is created and set as the checkpoint folder; on a
+    cluster an unset value is an error.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root.rstrip("/")
-    master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs")
-    root = tempfile.mkdtemp(prefix="closepass-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="closepass-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
