@@ -25,11 +25,26 @@ LOCK = "_LOCK"
 VERSION = re.compile(r"^v(\d{8})$")
 
 
+def default_partitions(schema: T.StructType) -> list[str]:
+    """Partition columns of the keyed-table layouts: the run date for the weekly
+    layout and the feed date for the wide one, so per-batch and per-date
+    reads prune folders instead of scanning the table."""
+    names = set(schema.fieldNames())
+    if "batch_date" in names and "created_at" in names:
+        return ["batch_date"]
+    if "observation_date" in names and "updated_at" in names:
+        return ["observation_date"]
+    return []
+
+
 class VersionedTable:
-    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+    def __init__(
+        self, spark: SparkSession, root: str, schema: T.StructType, partition_by: list[str] | None = None
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
+        self.partition_by = default_partitions(schema) if partition_by is None else partition_by
 
     # -- reading ---------------------------------------------------------
     def current_version(self) -> str | None:
@@ -86,14 +101,22 @@ class VersionedTable:
         self.commit(self.spark.createDataFrame([], self.schema))
         return True
 
-    def commit(self, rows: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``rows`` as the next version and point the table at it."""
+    def commit(self, rows: DataFrame) -> str:
+        """Write ``rows`` as the next version and point the table at it.
+
+        A partitioned table is hash-partitioned on its partition columns
+        first, so each partition folder gets one file per version rather than
+        one per task.
+        """
         with self.writer_lock():
             version = self._next_version()
             target = f"{self.root}/{version}"
-            writer = rows.select(*self.schema.fieldNames()).write.mode("errorifexists")
-            if partition_by:
-                writer = writer.partitionBy(*partition_by)
+            rows = rows.select(*self.schema.fieldNames())
+            if self.partition_by:
+                rows = rows.repartition(*self.partition_by)
+            writer = rows.write.mode("errorifexists")
+            if self.partition_by:
+                writer = writer.partitionBy(*self.partition_by)
             writer.parquet(target)
             self._record(version, version)
             return version

@@ -41,3 +41,11 @@ def test_merge_does_not_shuffle_the_stored_table(spark, sf001):
     merged.write.format("noop").mode("overwrite").save()
     final = merged._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in final and "LeftAnti" in final
+
+
+def test_batch_reads_of_a_written_table_prune_partitions(spark, sf001):
+    from closepass.operators import reports
+
+    table = batch.full_history_backfill(spark, sf001)
+    plan = plan_of(reports.batch_quality(table, runtime.DEFAULT_RUN_DATE))
+    assert "PartitionFilters: [isnotnull(batch_date" in plan and "batch_date#" in plan
