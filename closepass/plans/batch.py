@@ -306,7 +306,7 @@ def full_history_backfill(
     table.commit(best.select(*BATCH_TABLE_COLUMNS))
     return table.read()
 
-# -- reference SQL (DuckDB dialect) --------------------------------------------
+# -- the same results in SQL (DuckDB dialect) --------------------------------------------
 # Numbers in approach text: whole text, optional sign and exponent, else null.
 
 _A = "close_approach_data[1]"

@@ -161,7 +161,7 @@ def feed_fetch(
     return spark.read.parquet(landed)
 
 
-# -- reference SQL (DuckDB dialect, its own JSON reader) -----------------------------------
+# -- the same results in SQL (DuckDB dialect, its own JSON reader) -----------------------------------
 
 _STATUS_SQL = (
     "CASE WHEN body IS NULL OR NOT json_valid(body) THEN 'not_json' "

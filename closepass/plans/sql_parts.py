@@ -1,4 +1,4 @@
-"""Pieces shared by the reference SQL statements that sit beside the jobs (DuckDB dialect).
+"""Pieces shared by the SQL statements that restate jobs' results beside their code (DuckDB dialect).
 
 The statements restate what a job returns in plain SQL over the same
 tables, independently of the Spark code, and the test suite compares the two.
