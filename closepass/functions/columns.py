@@ -13,10 +13,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+
 # Decimal number text: optional sign, digits with at most one point, optional
 # exponent, surrounded by any white space.
 NUMBER_TEXT = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
+
 # The three text forms used for dates, file names and reports.
 DAY_FORMAT = "yyyy-MM-dd"
 STAMP_FORMAT = "yyyyMMdd_HHmmss"

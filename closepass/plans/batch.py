@@ -27,6 +27,7 @@ def records_for_run(spark: SparkSession, tables_dir: str, run_date: str) -> Data
     """Landed raw records of one run; the filter is pushed into the Parquet scan."""
     return runtime.read_table(spark, tables_dir, "neo_records").filter(F.col("batch_date") == run_date)
 
+
 # -- process_batch -------------------------------------------------------------
 
 
@@ -50,6 +51,7 @@ def process_batch(
     path = files.publish_csv(rows, out_root, run_date)
     return files.read_published_csv(spark, path)
 
+
 # -- cleaning and validation ---------------------------------------------------
 
 
@@ -83,6 +85,7 @@ def loaded_table(spark: SparkSession, tables_dir: str, root: str) -> VersionedTa
     table.adopt(runtime.table_path(tables_dir, "neo_loaded"))
     return table
 
+
 # -- weekly_load ---------------------------------------------------------------
 
 
@@ -196,6 +199,7 @@ def fetch_and_load(
     records = records_from_responses(pages, run_date, load_time)
     return weekly_run(spark, records, table, run_date, load_time, work_dir, on_conflict)
 
+
 # -- load_staged_batch / merge_by_key -----------------------------------------
 
 
@@ -275,6 +279,7 @@ def merge_by_key(
     table.commit(merged)
     return table.read()
 
+
 # -- full history --------------------------------------------------------------
 
 HISTORY_PREFERENCE = (("batch_date", "max"),) + keyed.BATCH_ROW_PREFERENCE
@@ -306,6 +311,7 @@ def full_history_backfill(
     table.commit(best.select(*BATCH_TABLE_COLUMNS))
     return table.read()
 
+
 # -- the same results in SQL (DuckDB dialect) --------------------------------------------
 # Numbers in approach text: whole text, optional sign and exponent, else null.
 
@@ -367,6 +373,7 @@ WHERE length(id) <= 20 AND length(neo_reference_id) <= 20 AND coalesce(length(na
   AND {decimal_text('velocity_kps', 15, 6)} IS NOT NULL AND {decimal_text('miss_distance_km', 15, 6)} IS NOT NULL
 """
 
+
 CLEAN_ROWS_WITH_BATCH_SQL = CLEAN_BATCH_ROWS_SQL.replace(
     "orbiting_body, date, coalesce(is_sentry_object, true) AS is_sentry_object",
     "orbiting_body, date, coalesce(is_sentry_object, true) AS is_sentry_object, batch_date",
@@ -400,6 +407,7 @@ SELECT {_COLS}, TIMESTAMP '{_T}' AS created_at, batch_date FROM (
   FROM ({_VALID_TYPED_SQL})) WHERE rn = 1
 """
 
+
 # Staged rows of the default batch as load_staged_batch returns them.
 LOAD_STAGED_BATCH_SQL = f"""
 WITH t AS (

@@ -17,6 +17,7 @@ from closepass.plans.sql_parts import number_text
 
 HAZARD = "is_potentially_hazardous_asteroid"
 
+
 # Diameter classes in kilometres, as lower bounds; zero marks a missing size.
 SIZE_CLASSES = [(0.0, "missing"), (1e-9, "under 10 m"), (0.01, "10-100 m"), (0.1, "100 m-1 km"), (1.0, "1 km and over")]
 
@@ -139,6 +140,7 @@ FROM g JOIN o f ON f.id = g.id AND f.up = 1 JOIN o l ON l.id = g.id AND l.down =
 WHERE km_max_values > 1 OR hazard_values > 1
 """
 
+
 # How many earlier runs the volume of a run is compared with, and the share of
 # their median below which it is reported.
 TRAILING_RUNS = 8

@@ -30,12 +30,14 @@ HAZARD = "is_potentially_hazardous_asteroid"
 def _records(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runtime.read_table(spark, tables_dir, "neo_records")
 
+
 # -- extraction ---------------------------------------------------------------
 
 
 def extract_diameters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.extract_diameters(_records(spark, tables_dir))
 
+
 EXTRACT_DIAMETERS_SQL = """
 SELECT id, date, batch_date,
        estimated_diameter.kilometers.estimated_diameter_min AS km_min,
@@ -49,6 +51,7 @@ FROM neo_records
 def first_approach(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract.first_approach(_records(spark, tables_dir))
 
+
 FIRST_APPROACH_SQL = f"""
 SELECT id, date, batch_date,
        {FIRST_APPROACH}.close_approach_date AS close_approach_date,
@@ -70,6 +73,7 @@ def array_element(spark: SparkSession, tables_dir: str, i: int = 1) -> DataFrame
         a["orbiting_body"].alias("element_body"),
     )
 
+
 ARRAY_ELEMENT_SQL = """
 SELECT id, date, batch_date, close_approach_data[2].close_approach_date AS element_date,
        close_approach_data[2].orbiting_body AS element_body
@@ -82,6 +86,7 @@ def case_indicator(spark: SparkSession, tables_dir: str) -> DataFrame:
         "id", "date", "batch_date", fn.case_indicator(F.col(HAZARD)).alias("hazardous_indicator")
     )
 
+
 CASE_INDICATOR_SQL = """
 SELECT id, date, batch_date, CAST(CASE WHEN is_potentially_hazardous_asteroid THEN 1 ELSE 0 END AS INTEGER) AS hazardous_indicator
 FROM neo_records
@@ -93,6 +98,7 @@ def parse_feed_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     dates = _records(spark, tables_dir).select("date").distinct()
     return dates.select("date", fn.parse_date(F.col("date")).alias("observation_date"))
 
+
 PARSE_FEED_DATE_SQL = """
 SELECT date, CASE WHEN regexp_full_match(date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(date AS DATE) END AS observation_date
 FROM (SELECT DISTINCT date FROM neo_records)
@@ -110,6 +116,7 @@ def cast_decimal(spark: SparkSession, tables_dir: str) -> DataFrame:
         (fn.fits_decimal_or_missing(v, 15, 6) & fn.fits_decimal_or_missing(d, 15, 6)).alias("fits"),
     )
 
+
 CAST_DECIMAL_SQL = f"""
 WITH p AS (
   SELECT id, date, batch_date,
@@ -147,6 +154,7 @@ def json_roundtrip_nested(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded = recs.select(F.from_json(F.to_json(F.struct(*fields)), LANDED_RECORD).alias("r")).select("r.*")
     return decoded.select("estimated_diameter", "close_approach_data")
 
+
 JSON_ROUNDTRIP_SQL = f"""
 SELECT id, neo_reference_id, name, absolute_magnitude_h,
        {HAZARD}, is_sentry_object, sentry_data, date, batch_date
@@ -184,6 +192,7 @@ SELECT r.run_date,
 FROM runs r JOIN outside o ON o.run_date = r.run_date
 """
 
+
 # -- cleaning profiles ---------------------------------------------------------
 
 
@@ -194,6 +203,7 @@ def clean_wide_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _zero(x: str) -> str:
     return f"CASE WHEN ({x}) IS NULL OR isnan({x}) THEN 0.0 ELSE ({x}) END"
 
+
 CLEAN_WIDE_ROWS_SQL = f"""
 SELECT id, neo_reference_id, name, {_zero('absolute_magnitude_h')} AS absolute_magnitude_h,
        coalesce(is_potentially_hazardous_asteroid, false) AS is_potentially_hazardous_asteroid,
@@ -211,6 +221,7 @@ SELECT id, neo_reference_id, name, {_zero('absolute_magnitude_h')} AS absolute_m
 FROM neo_records
 """
 
+
 # -- profiling -----------------------------------------------------------------
 
 NULL_PROFILE_COLUMNS = ["id", "neo_reference_id", "name", "estimated_diameter", "close_approach_data"]
@@ -219,6 +230,7 @@ NULL_PROFILE_COLUMNS = ["id", "neo_reference_id", "name", "estimated_diameter",
 def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.null_profile(_records(spark, tables_dir), NULL_PROFILE_COLUMNS)
 
+
 NULL_PROFILE_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {c} IS NULL) AS BIGINT) AS null_count FROM neo_records"
     for c in NULL_PROFILE_COLUMNS
@@ -232,12 +244,14 @@ def rows_with_null(spark: SparkSession, tables_dir: str, column: str = "id") ->
         "id", "neo_reference_id", "name", "date", "batch_date", "landed_at"
     )
 
+
 ROWS_WITH_NULL_SQL = "SELECT id, neo_reference_id, name, date, batch_date, landed_at FROM neo_records WHERE id IS NULL"
 
 
 def unique_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.unique_objects(_records(spark, tables_dir))
 
+
 UNIQUE_OBJECTS_SQL = "SELECT CAST(count(DISTINCT id) AS BIGINT) AS unique_objects FROM neo_records"
 
 
@@ -251,6 +265,7 @@ def dataset_overview(spark: SparkSession, tables_dir: str, run_date: str = runti
         F.lit(end).alias("end_date"),
     )
 
+
 DATASET_OVERVIEW_SQL = f"""
 SELECT CAST(count(*) AS BIGINT) AS record_count, CAST(12 AS INTEGER) AS column_count,
        strftime(DATE '{runtime.DEFAULT_RUN_DATE}' - INTERVAL 7 DAY, '%Y-%m-%d') AS start_date,
@@ -294,6 +309,7 @@ def approaches_by_body(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col(HAZARD)).cast("bigint").alias("hazardous")
     )
 
+
 APPROACHES_BY_BODY_SQL = f"""
 SELECT {FIRST_APPROACH}.orbiting_body AS orbiting_body, CAST(count(*) AS BIGINT) AS rows,
        CAST(count(*) FILTER (WHERE is_potentially_hazardous_asteroid) AS BIGINT) AS hazardous
@@ -325,6 +341,7 @@ def daily_hazard_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("hazardous").over(w).cast("bigint").alias("hazardous_7d"),
     )
 
+
 DAILY_HAZARD_TREND_SQL = """
 WITH o AS (
   SELECT date, id, bool_or(coalesce(is_potentially_hazardous_asteroid, false)) AS h
@@ -355,6 +372,7 @@ def object_approach_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max(F.coalesce(F.col(HAZARD), F.lit(False))).alias("ever_hazardous"),
     )
 
+
 OBJECT_APPROACH_HISTORY_SQL = f"""
 SELECT id, CAST(count(DISTINCT date) AS BIGINT) AS appearances, CAST(count(DISTINCT batch_date) AS BIGINT) AS batches,
        min(date) AS first_date, max(date) AS last_date,
@@ -410,6 +428,7 @@ def closest_approaches(spark: SparkSession, tables_dir: str, k: int = 20) -> Dat
         "rank", "id", "name", "date", "miss_distance_km", "velocity_kps", "estimated_diameter_km_max", HAZARD
     )
 
+
 CLOSEST_APPROACHES_SQL = f"""
 WITH r AS (
   SELECT DISTINCT id, name, date,
@@ -439,6 +458,7 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max(delay_h).alias("max_delay_hours"),
     )
 
+
 LATE_ARRIVALS_SQL = """
 WITH r AS (SELECT batch_date,
   (epoch_us(landed_at) - (CAST(batch_date AS DATE) - DATE '1970-01-01') * 86400000000) / 3600000000.0 AS h
@@ -499,6 +519,7 @@ def reconcile_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count_if(F.col("loaded_batch").isNull()).cast("bigint").alias("missing"),
     )
 
+
 RECONCILE_BATCHES_SQL = """
 WITH i AS (SELECT DISTINCT batch_date, id FROM neo_records WHERE id IS NOT NULL AND id <> '' AND length(id) <= 20),
 j AS (SELECT i.batch_date, l.batch_date AS lb FROM i LEFT JOIN neo_loaded l ON i.id = l.id)
@@ -509,6 +530,7 @@ SELECT batch_date, CAST(count(*) AS BIGINT) AS landed_ids,
 FROM j GROUP BY batch_date
 """
 
+
 # -- approximate profiling -------------------------------------------------------
 
 
@@ -524,6 +546,7 @@ def approx_unique_objects(spark: SparkSession, tables_dir: str, lg_config_k: int
         F.hll_sketch_estimate(F.hll_sketch_agg(ids, lg_config_k)).cast("double").alias("approx_unique_objects")
     )
 
+
 QUANTILES = (0.5, 0.9, 0.99)
 
 
@@ -557,6 +580,7 @@ WITH c AS (SELECT id, count(*) AS rows FROM neo_records WHERE id IS NOT NULL GRO
 SELECT id, CAST(rows AS BIGINT) AS rows FROM c WHERE rows >= 0.0075 * (SELECT sum(rows) FROM c)
 """
 
+
 # -- keys and column rules -------------------------------------------------------
 
 
@@ -569,6 +593,7 @@ def key_violations(spark: SparkSession, tables_dir: str, run_date: str = runtime
     stored = runtime.read_table(spark, tables_dir, "neo_loaded")
     return constraints.key_violations(batch, stored)
 
+
 KEY_VIOLATIONS_SQL = f"""
 WITH b AS (SELECT id, count(*) AS n FROM neo_records
            WHERE batch_date = '{runtime.DEFAULT_RUN_DATE}' AND id IS NOT NULL AND id <> ''
@@ -605,6 +630,7 @@ def _rules_sql(source: str) -> str:
         f"SELECT id, '{c}' AS column_name, '{r}' AS rule FROM ({source}) WHERE {cond}" for c, r, cond in rules
     )
 
+
 COLUMN_VIOLATIONS_SQL = _rules_sql(
     f"SELECT * FROM ({PROCESSED_ROWS_SQL}) WHERE batch_date = '{runtime.DEFAULT_RUN_DATE}'"
 )
@@ -646,6 +672,7 @@ def changed_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     return j.select("id", F.inline(diffs)).filter(F.col("column_name").isNotNull())
 
+
 # -- small date helpers as jobs ---------------------------------------------------
 
 
@@ -658,6 +685,7 @@ def lookback_range(spark: SparkSession, tables_dir: str) -> DataFrame:
         (F.datediff(fn.parse_date(F.col("run_date")), fn.parse_date(start)) + 1).cast("int").alias("n_dates"),
     )
 
+
 LOOKBACK_RANGE_SQL = """
 SELECT run_id, run_date, strftime(CAST(run_date AS DATE) - INTERVAL 7 DAY, '%Y-%m-%d') AS start_date,
        strftime(CAST(run_date AS DATE), '%Y-%m-%d') AS end_date, CAST(8 AS INTEGER) AS n_dates
@@ -676,6 +704,7 @@ def format_datetime(spark: SparkSession, tables_dir: str) -> DataFrame:
         fn.format_datetime(t, fn.FULL_FORMAT, zone).alias("full"),
     )
 
+
 FORMAT_DATETIME_SQL = """
 SELECT file_id, strftime(arrived_at, '%Y-%m-%d') AS day, strftime(arrived_at, '%Y%m%d_%H%M%S') AS stamp,
        strftime(arrived_at, '%Y-%m-%d %H:%M:%S') AS full
@@ -697,6 +726,7 @@ def pending_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
         fn.lookback_start(F.col("run_date"), runtime.LOOKBACK_DAYS).alias("start_date"),
     ).orderBy("run_date")
 
+
 PENDING_RUNS_SQL = """
 SELECT run_date, CAST(count(*) AS BIGINT) AS attempts, arg_max(state, (started_at, attempt)) AS last_state,
        strftime(CAST(run_date AS DATE) - INTERVAL 7 DAY, '%Y-%m-%d') AS start_date
@@ -709,6 +739,7 @@ ORDER BY run_date
 def sum_check(spark: SparkSession, tables_dir: str, expected: int = 0) -> DataFrame:
     return reports.sum_check(runtime.read_table(spark, tables_dir, "landing_files"), "size_bytes", expected)
 
+
 SUM_CHECK_SQL = """
 SELECT CAST(coalesce(sum(size_bytes), 0) AS BIGINT) AS total, coalesce(sum(size_bytes), 0) = 0 AS matches FROM landing_files
 """

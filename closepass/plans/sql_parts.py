@@ -6,10 +6,12 @@ tables, independently of the Spark code, and the test suite compares the two.
 
 from __future__ import annotations
 
+
 # Whole-text decimal number: optional sign, digits with at most one point,
 # optional exponent, surrounding white space allowed.
 NUMBER_PATTERN = r"\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*"
 
+
 # The first listed approach of a record (lists are 1-based in this dialect).
 FIRST_APPROACH = "close_approach_data[1]"
 

@@ -29,6 +29,7 @@ def cast_double(spark: SparkSession, tables_dir: str) -> DataFrame:
         fn.cast_double(F.col("velocity_kps")).alias("value"),
     )
 
+
 CAST_DOUBLE_SQL = f"""
 SELECT source_file, line_no, velocity_kps AS text, {number_text('velocity_kps')} AS value
 FROM staged_rows
@@ -44,6 +45,7 @@ def cast_boolean(spark: SparkSession, tables_dir: str, null_as: bool = True) ->
         F.coalesce(fn.parse_flag_text(F.col("is_sentry_object")), F.lit(null_as)).alias("sentry"),
     )
 
+
 CAST_BOOLEAN_SQL = """
 SELECT source_file, line_no,
        CASE is_potentially_hazardous_asteroid WHEN 'True' THEN true WHEN 'False' THEN false ELSE true END AS hazardous,
@@ -61,6 +63,7 @@ def stamp_batch(
     rows = _staged(spark, tables_dir).filter(F.col("batch_date") == batch_date).select("source_file", "line_no", "id")
     return clean.stamp_batch(rows, batch_date, load_time)
 
+
 STAMP_BATCH_SQL = f"""
 SELECT source_file, line_no, id, TIMESTAMP '{runtime.as_timestamp_literal(runtime.DEFAULT_LOAD_TIME)}' AS created_at,
        batch_date
@@ -88,6 +91,7 @@ def _keyed_sql(text: str, key: str) -> str:
     run = f"regexp_extract({rest}, '^([0-9.]+)', 1)"
     return f"CASE WHEN strpos({text}, '{key}=') > 0 AND {run} <> '' THEN TRY_CAST({run} AS DOUBLE) END"
 
+
 EXTRACT_KEYED_NUMBER_SQL = (
     "SELECT id, date, approach_index, "
     + ", ".join(f"{_keyed_sql(src, k)} AS {k}" for k, src in KEYS.items())
@@ -104,6 +108,7 @@ def legacy_approach_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
         fn.extract_keyed_number(F.col("miss_distance"), "kilometers").alias("miss_distance_km"),
     )
 
+
 LEGACY_APPROACH_MEASURES_SQL = f"""
 SELECT id, date, close_approach_date_full, orbiting_body,
        {_keyed_sql('relative_velocity', 'kilometers_per_second')} AS velocity_kps,
@@ -115,6 +120,7 @@ FROM approach_text WHERE approach_index = 0
 def _flag_text(c: str) -> str:
     return f"CASE {c} WHEN 'True' THEN true WHEN 'False' THEN false END"
 
+
 STAGED_CSV_SCAN_SQL = f"""
 SELECT batch_date, source_file, line_no, NULLIF(id, '') AS id, NULLIF(neo_reference_id, '') AS neo_reference_id,
        NULLIF(name, '') AS name, {number_text('absolute_magnitude_h')} AS absolute_magnitude_h,

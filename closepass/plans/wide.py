@@ -104,6 +104,7 @@ def _zero_sql(x: str) -> str:
 
 _CA = "$.close_approach_data[0]"
 
+
 # The newest successful full-range response, decoded with DuckDB's JSON reader.
 WIDE_LOAD_SQL = f"""
 WITH full_range AS (

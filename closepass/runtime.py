@@ -14,6 +14,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+
 # The last weekly run present in every scale of the loaded table.
 DEFAULT_RUN_DATE = "2024-09-23"
 # A fixed load clock, so repeated runs give the same rows.

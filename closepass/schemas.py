@@ -50,6 +50,7 @@ CLOSE_APPROACH = T.StructType(
     ]
 )
 
+
 # One object as listed in the feed (the fields the pipeline reads).
 RECORD_FIELDS = [
     T.StructField("id", S),
@@ -64,6 +65,7 @@ RECORD_FIELDS = [
 ]
 RECORD = T.StructType(RECORD_FIELDS)
 
+
 # A landed raw record: the feed record tagged with its feed date and run date.
 LANDED_RECORD = T.StructType(
     RECORD_FIELDS + [T.StructField("date", S), T.StructField("batch_date", S)]
@@ -72,11 +74,13 @@ LANDED_RECORD_WITH_TIME = T.StructType(
     LANDED_RECORD.fields + [T.StructField("landed_at", T.TimestampType())]
 )
 
+
 # A feed response: date key -> list of records.
 ENVELOPE = T.StructType(
     [T.StructField("near_earth_objects", T.MapType(S, T.ArrayType(RECORD)))]
 )
 
+
 # The 13 processed columns of a batch, in published order.
 PROCESSED_BATCH = T.StructType(
     [
@@ -97,6 +101,7 @@ PROCESSED_BATCH = T.StructType(
 )
 PROCESSED_COLUMNS = PROCESSED_BATCH.fieldNames()
 
+
 # The 16 wide columns, in published order.
 WIDE_ROWS = T.StructType(
     [
@@ -147,6 +152,7 @@ BATCH_TABLE = T.StructType(
 )
 BATCH_TABLE_COLUMNS = BATCH_TABLE.fieldNames()
 
+
 # The keyed table in the notebook (wide) layout.
 WIDE_TABLE = T.StructType(
     [
@@ -174,6 +180,7 @@ WIDE_TABLE_COLUMNS = WIDE_TABLE.fieldNames()
 
 LAYOUTS = {"batch": BATCH_TABLE, "wide": WIDE_TABLE}
 
+
 # Declared text lengths (VARCHAR(n)) of each layout.
 BATCH_TEXT_LIMITS = {
     "id": 20,
@@ -184,9 +191,11 @@ BATCH_TEXT_LIMITS = {
 }
 WIDE_TEXT_LIMITS = dict(BATCH_TEXT_LIMITS, close_approach_date=20)
 
+
 # Columns that may not be null in either layout.
 REQUIRED_COLUMNS = ("id", "neo_reference_id")
 
+
 # Staged CSV rows: every field as written, all text.
 STAGED_TEXT = T.StructType([T.StructField(c, S) for c in PROCESSED_COLUMNS])
 

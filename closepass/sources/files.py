@@ -18,6 +18,7 @@ from closepass.schemas import LANDED_RECORD, PROCESSED_BATCH
 
 SUCCESS = "_SUCCESS"
 
+
 # CSV options so text round-trips exactly: spaces are kept, quotes are
 # doubled, null is an empty unquoted field and empty text a quoted empty
 # field.  On read, an unquoted empty field maps to a NUL marker that Spark

@@ -39,6 +39,7 @@ def test_matches_sql(spark, sf001, job, sql):
 def test_matches_sql_on_odd_rows(spark, odd, job, sql):
     assert_same_rows(job(spark, odd), sql, odd, ordered=job in ORDERED)
 
+
 MORE = [
     (rj.clean_wide_rows, rj.CLEAN_WIDE_ROWS_SQL),
     (rj.cast_decimal, rj.CAST_DECIMAL_SQL),
