@@ -157,4 +157,10 @@ class FeedDataSource(DataSource):
 
 
 def register(spark) -> None:
+    """Register the source; its classes travel with the tasks, so executors need not install this package."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
     spark.dataSource.register(FeedDataSource)
