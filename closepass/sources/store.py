@@ -25,18 +25,6 @@ LOCK = "_LOCK"
 VERSION = re.compile(r"^v(\d{8})$")
 
 
-def default_partitions(schema: T.StructType) -> list[str]:
-    """Partition columns of the keyed-table layouts: the run date for the weekly
-    layout and the feed date for the wide one, so per-batch and per-date
-    reads prune folders instead of scanning the table."""
-    names = set(schema.fieldNames())
-    if "batch_date" in names and "created_at" in names:
-        return ["batch_date"]
-    if "observation_date" in names and "updated_at" in names:
-        return ["observation_date"]
-    return []
-
-
 class VersionedTable:
     def __init__(
         self, spark: SparkSession, root: str, schema: T.StructType, partition_by: list[str] | None = None
@@ -44,7 +32,9 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
-        self.partition_by = default_partitions(schema) if partition_by is None else partition_by
+        # Partitioning by run date prunes per-batch reads of a large table; the
+        # keyed table holds one row per object, so it is off unless asked for.
+        self.partition_by = partition_by or []
 
     # -- reading ---------------------------------------------------------
     def current_version(self) -> str | None:

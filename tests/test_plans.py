@@ -43,9 +43,12 @@ def test_merge_does_not_shuffle_the_stored_table(spark, sf001):
     assert "BroadcastHashJoin" in final and "LeftAnti" in final
 
 
-def test_batch_reads_of_a_written_table_prune_partitions(spark, sf001):
+def test_batch_reads_of_a_partitioned_table_prune_partitions(spark, sf001):
     from closepass.operators import reports
+    from closepass.schemas import BATCH_TABLE
+    from closepass.sources.store import VersionedTable
 
-    table = batch.full_history_backfill(spark, sf001)
-    plan = plan_of(reports.batch_quality(table, runtime.DEFAULT_RUN_DATE))
+    table = VersionedTable(spark, runtime.new_run_dir(spark, "parts"), BATCH_TABLE, partition_by=["batch_date"])
+    table.commit(runtime.read_table(spark, sf001, "neo_loaded"))
+    plan = plan_of(reports.batch_quality(table.read(), runtime.DEFAULT_RUN_DATE))
     assert "PartitionFilters: [isnotnull(batch_date" in plan and "batch_date#" in plan
