@@ -10,6 +10,7 @@ task, which a ``row_number`` window would do.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -88,7 +89,7 @@ def split_stored(stored: DataFrame, batch: DataFrame, key: str = "id") -> tuple[
 def _merge_touched(
     touched: DataFrame,
     batch: DataFrame,
-    take_batch,
+    take_batch: Callable[[], Column],
     created_at: Column,
     key: str,
     columns: list[str],
