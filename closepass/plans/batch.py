@@ -448,3 +448,15 @@ SELECT {', '.join('b.' + c for c in _COLS.split(', '))},
        coalesce(s.created_at, TIMESTAMP '{_T}') AS created_at, '{runtime.DEFAULT_RUN_DATE}' AS batch_date
 FROM b LEFT JOIN neo_loaded s ON b.id = s.id
 """
+
+MERGE_BY_KEY_IGNORE_SQL = f"""
+WITH v AS ({_valid_typed_sql(LOAD_STAGED_BATCH_SQL, nan_magnitude_to_null=False)}),
+b AS (SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY id ORDER BY date DESC, miss_distance_km DESC,
+                                     velocity_kps DESC, name ASC NULLS LAST, {_REST}) AS rn FROM v) WHERE rn = 1)
+SELECT * FROM neo_loaded
+UNION ALL
+SELECT {', '.join('b.' + c for c in _COLS.split(', '))},
+       TIMESTAMP '{_T}' AS created_at, '{runtime.DEFAULT_RUN_DATE}' AS batch_date
+FROM b WHERE b.id NOT IN (SELECT id FROM neo_loaded)
+"""

@@ -100,3 +100,15 @@ def test_fetch_and_load_from_recorded_responses(spark, sf001):
     assert quality.total_records == loaded.count() > 0
     assert {r.batch_date for r in loaded.select("batch_date").distinct().collect()} == {last_end}
     assert loaded.groupBy("id").count().filter("count > 1").count() == 0
+
+
+def test_merge_by_key_ignore_policy(spark, tables):
+    assert_same_rows(batch.merge_by_key(spark, tables, on_conflict="ignore"), batch.MERGE_BY_KEY_IGNORE_SQL, tables)
+
+
+def test_merge_by_key_error_policy_leaves_table_unchanged(spark, sf001):
+    work = runtime.new_run_dir(spark, "mergeerr")
+    with pytest.raises(ValueError, match="primary key"):
+        batch.merge_by_key(spark, sf001, on_conflict="error", work_dir=work)
+    table = batch.loaded_table(spark, sf001, f"{work}/table")
+    assert table.current_version().endswith("neo_loaded.parquet")
