@@ -1,8 +1,9 @@
 """A Spark data source that fetches the feed for a date range in parallel slices.
 
 The requested range is cut into non-overlapping slices of at most
-``slice_days`` dates; each slice is one input partition, fetched on an
-executor with a bounded number of retries, so requests spread over the
+``slice_days`` dates, dealt to at most ``max_parallel`` input partitions
+(which caps concurrent requests to the service); each slice is fetched on
+an executor with a bounded number of retries, so requests spread over the
 cluster and a lost executor only refetches its own slices.  Responses are
 returned as rows (range, status, fetch time, body) and are meant to be
 landed at once, so later steps and reruns never fetch again.
@@ -41,10 +42,11 @@ def slices(start: str, end: str, slice_days: int) -> list[tuple[str, str]]:
 
 
 class SlicePartition(InputPartition):
-    def __init__(self, start: str, end: str):
-        super().__init__((start, end))
-        self.start = start
-        self.end = end
+    """The slices one task fetches, one after another."""
+
+    def __init__(self, ranges: list[tuple[str, str]]):
+        super().__init__(tuple(ranges))
+        self.ranges = list(ranges)
 
 
 class HttpTransport:
@@ -108,9 +110,13 @@ class FeedReader(DataSourceReader):
         self.slice_days = int(options.get("slice_days", "7"))
         self.max_attempts = int(options.get("max_attempts", "3"))
         self.backoff = float(options.get("backoff_seconds", "1.0"))
+        self.max_parallel = int(options.get("max_parallel", "16"))
 
     def partitions(self):
-        return [SlicePartition(a, b) for a, b in slices(self.start, self.end, self.slice_days)]
+        """Slices dealt round-robin to at most ``max_parallel`` tasks, which caps concurrent requests."""
+        cut = slices(self.start, self.end, self.slice_days)
+        n = max(1, min(self.max_parallel, len(cut)))
+        return [SlicePartition(cut[i::n]) for i in range(n)]
 
     def _transport(self):
         kind = self.options.get("transport", "http")
@@ -125,11 +131,15 @@ class FeedReader(DataSourceReader):
 
     def read(self, partition: SlicePartition):
         transport = self._transport()
+        for start, end in partition.ranges:
+            yield self._fetch_with_retry(transport, start, end)
+
+    def _fetch_with_retry(self, transport, start: str, end: str) -> tuple:
         attempt = 0
         while True:
             attempt += 1
             try:
-                status, body = transport.fetch(partition.start, partition.end)
+                status, body = transport.fetch(start, end)
             except ConnectionError:
                 if attempt >= self.max_attempts:
                     raise
@@ -138,8 +148,7 @@ class FeedReader(DataSourceReader):
             if status >= 500 and attempt < self.max_attempts:
                 time.sleep(self.backoff * attempt)
                 continue
-            yield (partition.start, partition.end, status, dt.datetime.now(dt.timezone.utc), body, attempt)
-            return
+            return (start, end, status, dt.datetime.now(dt.timezone.utc), body, attempt)
 
 
 class FeedDataSource(DataSource):

@@ -36,20 +36,20 @@ def _reader(transport, attempts=3):
 
 def test_retries_until_success():
     t = FlakyTransport(failures=2)
-    rows = list(_reader(t).read(fs.SlicePartition("2024-01-01", "2024-01-07")))
+    rows = list(_reader(t).read(fs.SlicePartition([("2024-01-01", "2024-01-07")])))
     assert len(rows) == 1 and rows[0][2] == 200 and rows[0][5] == 3
 
 
 def test_gives_up_after_bounded_attempts():
     t = FlakyTransport(failures=5)
     with pytest.raises(ConnectionError, match="feed request failed"):
-        list(_reader(t).read(fs.SlicePartition("2024-01-01", "2024-01-07")))
+        list(_reader(t).read(fs.SlicePartition([("2024-01-01", "2024-01-07")])))
     assert t.calls == 3
 
 
 def test_server_errors_are_retried_then_returned():
     t = FlakyTransport(failures=0, status=503)
-    rows = list(_reader(t, attempts=2).read(fs.SlicePartition("2024-01-01", "2024-01-07")))
+    rows = list(_reader(t, attempts=2).read(fs.SlicePartition([("2024-01-01", "2024-01-07")])))
     assert rows[0][2] == 503 and t.calls == 2
 
 
@@ -59,3 +59,11 @@ def test_http_transport_hides_the_key():
     with pytest.raises(ConnectionError) as err:
         transport.fetch("2024-01-01", "2024-01-07")
     assert "made-up-key" not in str(err.value)
+
+
+def test_slices_are_dealt_to_a_capped_number_of_tasks():
+    reader = fs.FeedReader({"start_date": "2024-01-01", "end_date": "2024-03-31", "max_parallel": "4"})
+    parts = reader.partitions()
+    assert len(parts) == 4
+    dealt = sorted(r for p in parts for r in p.ranges)
+    assert dealt == fs.slices("2024-01-01", "2024-03-31", 7)
