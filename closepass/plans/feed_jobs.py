@@ -116,8 +116,11 @@ def record_responses(spark: SparkSession, tables_dir: str, root: str) -> tuple[s
     latest = feed.latest_responses(full).select("page_id")
     chosen = full.join(latest, "page_id", "left_semi").select("request_end", F.col("body").alias("value"))
     chosen.write.mode("overwrite").partitionBy("request_end").text(root)
-    span = chosen.agg(F.min("request_end"), F.max("request_end")).first()
-    return span[0], span[1]
+    # The span comes from the folder names just written, not from a second pass.
+    ends = sorted(n.split("=", 1)[1] for n in runtime.list_names(spark, root) if n.startswith("request_end="))
+    if not ends:
+        raise ValueError("no usable full-range response to record")
+    return ends[0], ends[-1]
 
 
 def feed_fetch(
