@@ -267,3 +267,45 @@ SELECT page_id, date, record_index,
        json_extract_string(record, '$.sentry_data') AS sentry_data
 FROM ({_RECORDS_SQL})
 """
+
+
+def fetch_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scheduled runs with requested dates that no usable fetched response covers.
+
+    The covered dates are the union of the ranges of usable responses (one
+    row per calendar day after a distinct); each run's eight requested dates
+    are checked against them with an anti join, so the work stays per day,
+    not per response pair.
+    """
+    from closepass.functions.columns import parse_date
+
+    pages = _pages(spark, tables_dir)
+    covered = (
+        feed.usable_pages(pages)
+        .select(F.explode(F.sequence(parse_date(F.col("request_start")), parse_date(F.col("request_end")))).alias("day"))
+        .distinct()
+    )
+    runs = (
+        runtime.read_table(spark, tables_dir, "feed_runs")
+        .filter(F.col("trigger") == "scheduled")
+        .select("run_date")
+        .distinct()
+    )
+    end = parse_date(F.col("run_date"))
+    wanted = runs.select("run_date", F.explode(F.sequence(F.date_sub(end, runtime.LOOKBACK_DAYS), end)).alias("day"))
+    missing = wanted.join(covered, "day", "left_anti")
+    return missing.groupBy("run_date").agg(
+        F.array_sort(F.collect_list(F.date_format("day", "yyyy-MM-dd"))).alias("missing_dates"),
+        F.count(F.lit(1)).alias("n_missing"),
+    )
+
+
+FETCH_GAPS_SQL = f"""
+WITH ok AS (SELECT request_start, request_end FROM feed_pages WHERE {_STATUS_SQL} = 'ok'),
+covered AS (SELECT DISTINCT CAST(d AS DATE) AS day
+            FROM ok, unnest(generate_series(CAST(request_start AS DATE), CAST(request_end AS DATE), INTERVAL 1 DAY)) t(d)),
+runs AS (SELECT DISTINCT run_date FROM feed_runs WHERE trigger = 'scheduled'),
+wanted AS (SELECT run_date, CAST(CAST(run_date AS DATE) - CAST(k AS INTEGER) AS DATE) AS day FROM runs, range(0, 8) r(k))
+SELECT run_date, list_sort(list(strftime(day, '%Y-%m-%d'))) AS missing_dates, CAST(count(*) AS BIGINT) AS n_missing
+FROM wanted WHERE day NOT IN (SELECT day FROM covered) GROUP BY run_date
+"""

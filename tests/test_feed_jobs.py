@@ -198,6 +198,7 @@ CASES = [
     (fj.nested_lookup, fj.NESTED_LOOKUP_SQL),
     (fj.infer_record_schema, fj.INFER_RECORD_SCHEMA_SQL),
     (fj.decode_feed_records, fj.DECODE_FEED_RECORDS_SQL),
+    (fj.fetch_gaps, fj.FETCH_GAPS_SQL),
 ]
 
 
