@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from closepass.llm.tables import shuffle_partitions
 from closepass.runtime import read_table
 
+# Characters of a text that a splitter between two ranges holds.
+SPLITTER_CHARS = 32
+
 # The result of exact_copies, for an engine that can hold every group in memory.
 EXACT_COPIES_SQL = """
 SELECT doc_id,
@@ -47,12 +50,13 @@ def _sorted_runs(docs: DataFrame, carried: Column) -> DataFrame:
         .filter(F.col("all_copies") > max(share, 1))
     )
     run = F.when(F.col("frequent").isNull(), 0).otherwise(F.pmod(F.xxhash64("id"), F.lit(parts)))
-    same = Window.partitionBy("content", "run")
+    # Splitters are sampled on the driver, so they hold the beginning of a text and its digest, not all of it.
+    same = Window.partitionBy("beginning", "digest", "run", "content")
     newest = same.orderBy(F.col("id").desc_nulls_last())
     return (
         rows.join(F.broadcast(frequent), F.col("digest") == F.col("frequent"), "left")
-        .withColumn("run", run)
-        .repartitionByRange("content", "run")
+        .withColumns({"run": run, "beginning": F.substring("content", 1, SPLITTER_CHARS)})
+        .repartitionByRange("beginning", "digest", "run")
         .select(
             "carried",
             "digest",
