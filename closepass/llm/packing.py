@@ -26,7 +26,7 @@ from closepass.runtime import read_table
 SEQUENCE_TOKENS = 2048
 # Ends every document.
 END_ID = 0
-BLOCK_PIECES = 4096
+BLOCK_PIECES = 8192
 ISLANDS = 3
 EPOCHS = 2
 GENERATIONS = 12
