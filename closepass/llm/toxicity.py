@@ -13,13 +13,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from closepass.llm.labels import held_out, learning_sample
 from closepass.llm.texts import PrefixHash, blocks, flat_texts, mix, spread
+from closepass.llm.words import Words, read_words
 from closepass.runtime import read_table
 
 # Bounds of the learning sample: documents of each label, and characters of a text.
@@ -36,36 +36,6 @@ RATE = 0.05
 LEAST_TEXTS = 3
 CLEAR = 4.5
 
-_WORD_BYTE = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
-
-
-@dataclass
-class Words:
-    """The different words of a block of texts and where they occur."""
-
-    data: np.ndarray
-    start: np.ndarray  # of each different word
-    end: np.ndarray
-    word: np.ndarray  # of each occurrence, in order of the text
-    text: np.ndarray
-
-
-def read_words(texts: pa.Array) -> tuple[Words, int]:
-    """Words are runs of letters and digits, in lower case."""
-    data, offsets = flat_texts(pc.utf8_lower(texts))
-    # A blank before and after, and between texts, marks where words begin and end.
-    padded = np.full(len(data) + len(offsets) + 1, 0x20, np.uint8)
-    at = np.arange(len(data)) + np.repeat(np.arange(1, len(offsets)), np.diff(offsets))
-    padded[at] = np.where(_WORD_BYTE[data], data, 0x20)
-    inside = np.concatenate([[False], padded != 0x20, [False]])
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    start, end = edges[::2], edges[1::2]
-    text = np.searchsorted(offsets[1:] + np.arange(1, len(offsets)), start, "right")
-    hashes = PrefixHash(padded).of(start, end)
-    _, first, word = np.unique(hashes, return_index=True, return_inverse=True)
-    return Words(padded, start[first], end[first], word, text), len(offsets) - 1
-
-
 def subwords(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all n-grams of each different word, and the number of them per word."""
     prefix = PrefixHash(words.data)
