@@ -30,10 +30,11 @@ from closepass.runtime import read_table
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS, BAND_ROWS = 25, 5
-# Darts per coordinate beyond ln(coordinates): so few coordinates stay empty that a second throw is rare.
-SPARE_DARTS = 6.0
+# Darts per coordinate beyond ln(coordinates): few sets then need a second throw for empty coordinates.
+SPARE_DARTS = 2.0
+# Short texts take as many darts as long ones, so a block holds no more than these.
+BLOCK_TEXTS = 256
 
-_FIRST_RANK = 0.25
 _UNIT = 2.0**-53
 
 
@@ -46,16 +47,6 @@ def _poisson_table(mean: float) -> np.ndarray:
     return np.exp(-mean) * np.cumsum(np.concatenate([[1.0], np.cumprod(mean / steps)]))
 
 
-def _cells(limit: float) -> Iterator[tuple[int, float, float]]:
-    """Number, begin and width of the cells of the rank axis up to ``limit``; none is wider than 1."""
-    yield 0, 0.0, _FIRST_RANK
-    cell, begin = 1, _FIRST_RANK
-    while begin < limit:
-        width = min(begin, 1.0)
-        yield cell, begin, width
-        cell, begin = cell + 1, begin + width
-
-
 def dart_signatures(item: np.ndarray, weight: np.ndarray, owner: np.ndarray, count: int, size: int) -> np.ndarray:
     """Signatures of ``size`` coordinates for ``count`` weighted sets; 0 marks sets without items.
 
@@ -79,18 +70,27 @@ def _throw(item: np.ndarray, weight: np.ndarray, owner: np.ndarray, limit: np.nd
     places, ranks, darts = [], [], []
     low = 0  # weights are met in slices (low, low + 1]
     while len(tall := np.flatnonzero(weight > low)):
-        for cell, begin, width in _cells(limit[owner[tall]].max()):
-            near = tall[limit[owner[tall]] > begin]
-            seed = mix(item[near] + mix(np.array([cell << 32 | low], np.uint64)))
+        reach = limit[owner[tall]]
+        partly = (weight[tall] < low + 1).any()
+        for begin, width in ((0.0, 0.25), (0.25, 0.25), (0.5, 0.5), (1.0, 1.0)):
+            near = tall[reach > begin]
+            begins = np.full(len(near), begin)
+            if begin == 1.0:  # as many cells of width 1 as the limit asks for
+                number = np.ceil(limit[owner[near]] - 1).astype(np.int64)
+                begins, near = spread(np.ones(len(near), np.int64), number).astype(np.float64), np.repeat(near, number)
+            cell = (begins * 4).astype(np.uint64) << np.uint64(32) | np.uint64(low)
+            seed = mix(item[near] + cell * np.uint64(BASE))
             number = np.searchsorted(_poisson_table(width), _uniform(seed), "right")
             thrown = np.repeat(near, number)
-            dart = mix(np.repeat(seed, number) + spread(np.ones(len(near), np.int64), number).astype(np.uint64))
-            rank = begin + width * _uniform(mix(dart + np.uint64(1)))
+            nth = spread(np.ones(len(near), np.int64), number).astype(np.uint64)
+            dart = mix(np.repeat(seed, number) + nth * np.uint64(BASE))
+            # The upper half of the hash gives the rank, the lower half the coordinate.
+            rank = np.repeat(begins, number) + width * ((dart >> np.uint64(32)) * 2.0**-32)
             hit = rank <= limit[owner[thrown]]
-            if low or (weight[tall] < 1).any():
-                hit &= low + _uniform(mix(dart + np.uint64(2))) <= weight[thrown]
+            if partly:
+                hit &= low + _uniform(mix(dart)) <= weight[thrown]
             thrown, dart, rank = thrown[hit], dart[hit], rank[hit]
-            coordinate = (mix(dart + np.uint64(3)) % np.uint64(size)).astype(np.int64)
+            coordinate = ((dart & np.uint64(0xFFFFFFFF)) * np.uint64(size) >> np.uint64(32)).astype(np.int64)
             places.append(owner[thrown] * size + coordinate)
             ranks.append(rank)
             darts.append(dart)
@@ -146,7 +146,7 @@ def sketch_documents(docs: DataFrame, weights: str = "presence") -> DataFrame:
         for batch in batches:
             texts = batch.column(1).fill_null("")
             _, offsets = flat_texts(texts)
-            for a, b in blocks(offsets):
+            for a, b in blocks(offsets, texts=BLOCK_TEXTS):
                 item, owner, times = shingles(texts.slice(a, b - a))
                 weight = times.astype(np.float64) if weights == "count" else np.ones(len(item))
                 darts = dart_signatures(item, weight, owner, b - a, BANDS * BAND_ROWS).reshape(b - a, BANDS, BAND_ROWS)

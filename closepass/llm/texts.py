@@ -33,12 +33,12 @@ def flat_texts(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[starts[0] : starts[-1]], starts - starts[0]
 
 
-def blocks(offsets: np.ndarray, size: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
-    """Ranges of texts that hold about ``size`` bytes each, covering every text once."""
+def blocks(offsets: np.ndarray, size: int = BLOCK_BYTES, texts: int = 1 << 20) -> Iterator[tuple[int, int]]:
+    """Ranges of up to ``texts`` texts that hold about ``size`` bytes each, covering every text once."""
     first, count = 0, len(offsets) - 1
     while first < count:
         last = int(np.searchsorted(offsets, offsets[first] + size, "right")) - 1
-        last = min(max(last, first + 1), count)
+        last = min(max(last, first + 1), first + texts, count)
         yield first, last
         first = last
 
