@@ -35,6 +35,8 @@ RATE = 0.05
 # An n-gram is learnt if it is in so many texts, and if the labels differ in it by so many standard errors.
 LEAST_TEXTS = 3
 CLEAR = 4.5
+# Texts whose n-grams are counted at a time while learning.
+FIT_TEXTS = 200
 
 def subwords(words: Words) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all n-grams of each different word, and the number of them per word."""
@@ -76,9 +78,8 @@ class ToxicityModel:
         return total / np.maximum(np.bincount(words.text, minlength=count), 1)
 
 
-def _text_shares(words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Text, n-gram bucket and the n-gram's share of the text, for the buckets that tell the labels apart."""
-    count = len(labels)
+def _text_shares(words: Words, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every text's different n-gram buckets, and the share of the text that each makes up."""
     bucket, size = subwords(words)
     pair, times = np.unique(words.text * len(size) + words.word, return_counts=True)
     text, word = pair // len(size), pair % len(size)
@@ -88,13 +89,27 @@ def _text_shares(words: Words, labels: np.ndarray) -> tuple[np.ndarray, np.ndarr
     order = np.argsort(key, kind="stable")
     key, begin = np.unique(key[order], return_index=True)
     share = np.add.reduceat(np.repeat(share, size[word])[order], begin)
-    text, bucket = key // BUCKETS, key % BUCKETS
-    texts = np.array([(labels == 0).sum(), (labels == 1).sum()])
-    held = [np.bincount(bucket[labels[text] == v], minlength=BUCKETS) for v in (0, 1)]
-    common = (held[0] + held[1]) / count
-    noise = np.sqrt(np.maximum(common * (1 - common), 1 / count) * (1 / texts).sum())
-    telling = (np.abs(held[1] / texts[1] - held[0] / texts[0]) >= CLEAR * noise) & (held[0] + held[1] >= LEAST_TEXTS)
-    return text[telling[bucket]], bucket[telling[bucket]], share[telling[bucket]]
+    return (key // BUCKETS).astype(np.int32), (key % BUCKETS).astype(np.int32), share.astype(np.float32)
+
+
+def _telling_shares(texts: list[str], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As :func:`_text_shares`, for all texts and the buckets that tell the labels apart."""
+    parts, held = [], np.zeros((2, BUCKETS))
+    for first in range(0, len(texts), FIT_TEXTS):
+        words, count = read_words(pa.array(texts[first : first + FIT_TEXTS], pa.large_string()))
+        if len(words.word):
+            text, bucket, share = _text_shares(words, count)
+            parts.append((text + first, bucket, share))
+            for value in (0, 1):
+                held[value] += np.bincount(bucket[labels[text + first] == value], minlength=BUCKETS)
+    if not parts:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+    each, count = np.bincount(labels, minlength=2), len(labels)
+    common = held.sum(0) / count
+    noise = np.sqrt(np.maximum(common * (1 - common), 1 / count) * (1 / each).sum())
+    telling = (np.abs(held[1] / each[1] - held[0] / each[0]) >= CLEAR * noise) & (held.sum(0) >= LEAST_TEXTS)
+    kept = [tuple(x[telling[part[1]]] for x in part) for part in parts]
+    return tuple(np.concatenate(x) for x in zip(*kept))
 
 
 def _weighted_sums(source: np.ndarray, target: np.ndarray, weight: np.ndarray, size: int):
@@ -123,8 +138,8 @@ def fit(texts: list[str], labels: np.ndarray, share: float, seed: int = 7) -> To
     model = ToxicityModel(np.zeros(BUCKETS, np.float32), 0.0, float(np.log(share / (1 - share))))
     if len(np.unique(labels)) < 2:
         return model
-    words, count = read_words(pa.array(texts, pa.large_string()))
-    text, bucket, part = _text_shares(words, labels)
+    count = len(texts)
+    text, bucket, part = _telling_shares(texts, labels)
     known, gram = np.unique(bucket, return_inverse=True)
     part = part * 50  # telling words are few in a text, so its mean is small
     to_texts, to_grams = _weighted_sums(gram, text, part, count), _weighted_sums(text, gram, part, len(known))
@@ -146,15 +161,16 @@ def fit(texts: list[str], labels: np.ndarray, share: float, seed: int = 7) -> To
             square += 0.01 * (slope**2 - square)
             values -= RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     model.weight[known] = vectors @ (layer[:, 1] - layer[:, 0])
-    _calibrate(model, words, count, labels, share)
+    _calibrate(model, texts, labels, share)
     return model
 
 
-def _calibrate(model: ToxicityModel, words: Words, count: int, labels: np.ndarray, share: float) -> None:
+def _calibrate(model: ToxicityModel, texts: list[str], labels: np.ndarray, share: float) -> None:
     """Fit the line from mean weight to log odds with each label weighted as common as it is."""
-    raw = model.mean_weight(words, count)
+    starts = range(0, len(texts), FIT_TEXTS)
+    raw = np.concatenate([model.mean_weight(*read_words(pa.array(texts[i : i + FIT_TEXTS], pa.large_string()))) for i in starts])
     centre, width = raw.mean(), raw.std() + 1e-9
-    x = np.column_stack([(raw - centre) / width, np.ones(count)])
+    x = np.column_stack([(raw - centre) / width, np.ones(len(raw))])
     weight = np.where(labels == 1, share / (labels == 1).sum(), (1 - share) / (labels == 0).sum())
     line = np.zeros(2)
     for _ in range(50):  # Newton steps with a small ridge
