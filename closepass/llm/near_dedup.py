@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from closepass.llm.tables import checkpointed, stored
+from closepass.llm.tables import checkpointed, document_key, stored
 from closepass.llm.texts import BASE, blocks, flat_texts, mix, spread
 from closepass.llm.words import read_words
 from closepass.runtime import read_table
@@ -138,7 +138,7 @@ def sketch_documents(docs: DataFrame, weights: str = "presence") -> DataFrame:
 
     ``weights``: "presence" counts each different shingle once, so similarity
     is that of sets; "count" weighs it by how often it occurs.  Returns
-    ``doc_id``, ``content`` (a hash of the whole weighted set; null without
+    ``doc_id``, ``key`` (a hash of id and text), ``content`` (a hash of the whole weighted set; null without
     words), ``shingles`` (32-bit hashes) and ``bands``.
     """
 
@@ -159,16 +159,17 @@ def sketch_documents(docs: DataFrame, weights: str = "presence") -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(a, b - a),
+                        batch.column(2).slice(a, b - a),
                         pa.array(content.view(np.int64), mask=size == 0),
                         _lists((item & np.uint64(0xFFFFFFFF)).astype(np.uint32).view(np.int32), size),
                         _lists(band.view(np.int64).ravel(), np.full(b - a, BANDS)),
                     ],
-                    ["doc_id", "content", "shingles", "bands"],
+                    ["doc_id", "key", "content", "shingles", "bands"],
                 )
 
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        run, f"doc_id {id_type}, content long, shingles array<int>, bands array<long>"
+    return docs.select("doc_id", "text", document_key()).mapInArrow(
+        run, f"doc_id {id_type}, key long, content long, shingles array<int>, bands array<long>"
     )
 
 
@@ -210,7 +211,7 @@ def group_near_duplicates(docs: DataFrame, least: float = SIMILARITY, weights: s
 
     Similarity is the Jaccard index of the sets of five-word shingles; words
     are runs of letters and digits in lower case.  Returns a row for every
-    row: ``doc_id``, ``group_id`` (the smallest id of the group), ``group_size``
+    row: ``doc_id``, ``key`` (a hash of id and text), ``group_id`` (the smallest id of the group), ``group_size``
     and ``first``, true for the document that a filter would keep.  Documents
     without words, null texts among them, are alone.  Of rows that repeat an id
     within a group one is first.  Other columns are left out.
@@ -240,8 +241,8 @@ def group_near_duplicates(docs: DataFrame, least: float = SIMILARITY, weights: s
     if not more.isEmpty():
         roots = connected(links.unionByName(more))
 
-    joined = sketches.select("doc_id", "row", "content").join(roots, F.col("content") == F.col("node"), "left")
-    grouped = checkpointed(joined.select("doc_id", "row", F.coalesce("root", "content").alias("root")))
+    joined = sketches.select("doc_id", "key", "row", "content").join(roots, F.col("content") == F.col("node"), "left")
+    grouped = checkpointed(joined.select("doc_id", "key", "row", F.coalesce("root", "content").alias("root")))
     groups = (
         grouped.filter("root IS NOT NULL")
         .groupBy("root")
@@ -249,12 +250,22 @@ def group_near_duplicates(docs: DataFrame, least: float = SIMILARITY, weights: s
     )
     return grouped.join(groups, "root", "left").select(
         "doc_id",
+        "key",
         F.when(F.col("root").isNull(), F.col("doc_id")).otherwise(F.col("lead.doc_id")).alias("group_id"),
         F.coalesce("size", F.lit(1)).alias("group_size"),
         (F.col("root").isNull() | (F.col("row") == F.col("lead.row"))).alias("first"),
     )
 
 
+def drop_near_duplicates(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
+    """One document of each group, with all its columns.
+
+    Rows that repeat both id and text stay or go together: drop exact copies first.
+    """
+    gone = group_near_duplicates(docs, least).groupBy("key").agg(F.max("first").alias("stays")).filter("NOT stays")
+    return docs.join(gone, document_key() == gone.key, "left_anti")
+
+
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
-    return group_near_duplicates(read_table(spark, tables_dir, "documents"))
+    return group_near_duplicates(read_table(spark, tables_dir, "documents")).drop("key")

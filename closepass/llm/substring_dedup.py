@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from closepass.llm.tables import checkpointed, stored
+from closepass.llm.tables import checkpointed, document_key, stored
 from closepass.llm.texts import PrefixHash, blocks, flat_texts, mix, spread
 from closepass.runtime import read_table
 
@@ -65,11 +65,6 @@ def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int, gram: int)
     return text, begin - offsets[text], end - offsets[text], grams[own], mix(covered)
 
 
-def _key(docs: DataFrame):
-    """Names a row by id and text: rows equal in both have the same passages."""
-    return F.xxhash64("doc_id", "text")
-
-
 def repeated_spans(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
     """Where passages of ``length`` bytes occur that also start anywhere else.
 
@@ -86,7 +81,7 @@ def repeated_spans(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
                 columns = [batch.column(0).take(pa.array(text + a)), *map(pa.array, (begin, end, anchor.view(np.int64), covered.view(np.int64)))]
                 yield pa.RecordBatch.from_arrays(columns, ["key", "begin", "end", "anchor", "run"])
 
-    keyed = docs.select(_key(docs).alias("key"), "text")
+    keyed = docs.select(document_key(), "text")
     found = stored(keyed.mapInArrow(runs, "key long, begin long, end long, anchor long, run long"), "runs")
     spot = F.struct("key", "begin", "end")
     kinds = found.groupBy("anchor", "run").agg(F.count("*").alias("times"), F.min(spot).alias("spot"))
@@ -164,10 +159,22 @@ def cut_repeats(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
     docs = docs.drop("cut")
     docs_names = docs.columns
     kept = T.StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept binary")
-    rows = docs.withColumn("key", _key(docs)).join(spans, "key", "left").select(*docs_names, "key", "spans")
+    rows = docs.withColumn("key", document_key()).join(spans, "key", "left").select(*docs_names, "key", "spans")
     return rows.mapInArrow(cut, T.StructType([*docs.schema.fields, T.StructField("cut", kept)]))
 
 
+def drop_repeats(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
+    """The same documents without their repeated passages; ``n_chars`` is counted anew.
+
+    A character of which a part goes is lost as a whole, as U+FFFD.
+    """
+    changed = F.col("cut.n_removed") > 0
+    text = F.when(changed, F.make_valid_utf8(F.col("cut.kept").cast("string"))).otherwise(F.col("text"))
+    return cut_repeats(docs, length).withColumn("text", text).withColumn(
+        "n_chars", F.when(changed, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    ).select(*docs.columns)
+
+
 def cut_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What repeated passages take from each document, and a digest of what remains."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from closepass import runtime
 
@@ -29,3 +30,8 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def document_key() -> Column:
+    """``key``: names a document by its id and text, so documents that repeat an id stay apart."""
+    return F.xxhash64("doc_id", "text").alias("key")
