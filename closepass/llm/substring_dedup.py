@@ -71,7 +71,7 @@ def repeated_spans(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
     Returns ``key`` (see :func:`cut_repeats`) and ``spans``, a list of
     (begin, end) in bytes, which may overlap.
     """
-    gram = max(1, length // 4)
+    gram = max(1, length // 2)  # long enough that common phrases are no anchors
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
