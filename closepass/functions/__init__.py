@@ -1,43 +1 @@
-"""Column functions used across the operators."""
-
-from closepass.functions.columns import (
-    array_element,
-    case_indicator,
-    cast_boolean,
-    cast_decimal,
-    cast_double,
-    descending_text_key,
-    extract_keyed_number,
-    fits_decimal_or_missing,
-    format_datetime,
-    json_decode,
-    json_encode,
-    lookback_range,
-    lookback_start,
-    nested_lookup,
-    number_or_null,
-    parse_date,
-    parse_flag_text,
-    timestamp_literal,
-)
-
-__all__ = [
-    "array_element",
-    "case_indicator",
-    "cast_boolean",
-    "cast_decimal",
-    "cast_double",
-    "descending_text_key",
-    "extract_keyed_number",
-    "fits_decimal_or_missing",
-    "format_datetime",
-    "json_decode",
-    "json_encode",
-    "lookback_range",
-    "lookback_start",
-    "nested_lookup",
-    "number_or_null",
-    "parse_date",
-    "parse_flag_text",
-    "timestamp_literal",
-]
+"""Column functions."""

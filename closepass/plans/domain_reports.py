@@ -210,7 +210,7 @@ def approach_unit_mismatches(spark: SparkSession, tables_dir: str, tolerance: fl
     kps, kmh, km, au = a["velocity_kps"], a["velocity_kmh"], a["miss_distance_km"], a["miss_distance_au"]
 
     def rel_diff(x, y):
-        return F.abs(x - y) / F.greatest(F.abs(x), F.abs(y))
+        return F.try_divide(F.abs(x - y), F.greatest(F.abs(x), F.abs(y)))
 
     speed_gap = rel_diff(kps * F.lit(SECONDS_PER_HOUR), kmh)
     distance_gap = rel_diff(au * F.lit(KM_PER_AU), km)

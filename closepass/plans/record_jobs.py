@@ -8,7 +8,7 @@ task before anything is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from closepass import runtime
@@ -382,27 +382,6 @@ FROM neo_records WHERE id IS NOT NULL AND id <> '' GROUP BY id
 """
 
 
-def top_k_distinct(rows: DataFrame, order: list[Column], k: int) -> DataFrame:
-    """The first ``k`` distinct rows under a total order, without a full shuffle.
-
-    An ordered prefix of N rows is a per-task top-N followed by one small
-    merge, so no stage shuffles all rows.  Once the prefix holds ``k``
-    distinct rows it holds the answer; until then N grows fourfold.
-    """
-    n = max(2 * k, k + 16)
-    total = None
-    while True:
-        prefix = rows.orderBy(*order).limit(n)
-        if prefix.distinct().count() >= k:
-            break
-        if total is None:
-            total = rows.count()
-        if n >= total:
-            break
-        n *= 4
-    return rows.orderBy(*order).limit(n).distinct().orderBy(*order).limit(k)
-
-
 def closest_approaches(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     recs = _records(spark, tables_dir)
     p = extract.processed_columns()
@@ -422,7 +401,9 @@ def closest_approaches(spark: SparkSession, tables_dir: str, k: int = 20) -> Dat
         F.col("estimated_diameter_km_max").asc_nulls_last(),
         F.col(HAZARD).asc_nulls_last(),
     ]
-    top = top_k_distinct(rows, order, k)
+    # The k-th smallest distinct distance bounds the k closest distinct rows, however often a row is copied.
+    cut = rows.select("miss_distance_km").distinct().orderBy("miss_distance_km").limit(k).agg(F.max("miss_distance_km"))
+    top = rows.filter(F.col("miss_distance_km") <= cut.scalar()).distinct().orderBy(*order).limit(k)
     w = Window.orderBy(*order)
     return top.withColumn("rank", F.row_number().over(w).cast("int")).select(
         "rank", "id", "name", "date", "miss_distance_km", "velocity_kps", "estimated_diameter_km_max", HAZARD

@@ -74,22 +74,18 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
 
 
-def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file by writing a sibling and renaming it into place.
-
-    Used for new names only, where the rename either creates the whole file
-    or fails; an existing file of that name is an error.
-    """
-    fs, hpath, jvm = _fs(spark, path)
-    tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Write a small text file under a new name; false if the name is taken."""
+    fs, hpath, _ = _fs(spark, path)
+    fs.mkdirs(hpath.getParent())
+    if not fs.createNewFile(hpath):
+        return False
+    out = fs.create(hpath, True)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(hpath) or not fs.rename(tmp, hpath):
-        fs.delete(tmp, False)
-        raise RuntimeError(f"could not publish {path}")
+    return True
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

@@ -145,7 +145,7 @@ class FeedReader(DataSourceReader):
                     raise
                 time.sleep(self.backoff * attempt)
                 continue
-            if status >= 500 and attempt < self.max_attempts:
+            if (status == 429 or status >= 500) and attempt < self.max_attempts:
                 time.sleep(self.backoff * attempt)
                 continue
             return (start, end, status, dt.datetime.now(dt.timezone.utc), body, attempt)

@@ -35,6 +35,10 @@ CSV_WRITE_OPTIONS = dict(_CSV_COMMON, nullValue="", emptyValue='""')
 CSV_READ_OPTIONS = dict(_CSV_COMMON, nullValue="\u0000", emptyValue="", multiLine="true")
 
 
+# Keeps microseconds, which the default format cuts.
+JSON_TIME = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS][XXX]"
+
+
 def batch_folder(root: str, batch_date: str) -> str:
     return f"{root.rstrip('/')}/batch_date={batch_date}"
 
@@ -42,14 +46,14 @@ def batch_folder(root: str, batch_date: str) -> str:
 def land_raw(records: DataFrame, root: str, batch_date: str) -> str:
     """Write one run's raw records under ``root/batch_date=B`` as JSON Lines; a rerun replaces it."""
     path = batch_folder(root, batch_date)
-    records.write.mode("overwrite").json(path)
+    records.write.mode("overwrite").option("timestampFormat", JSON_TIME).json(path)
     return path
 
 
 def snapshot_raw(records: DataFrame, root: str, name: str) -> str:
     """Write a backup folder ``root/snapshot=<name>``; fails if it already exists."""
     path = f"{root.rstrip('/')}/snapshot={name}"
-    records.write.mode("errorifexists").json(path)
+    records.write.mode("errorifexists").option("timestampFormat", JSON_TIME).json(path)
     return path
 
 

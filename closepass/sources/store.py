@@ -1,19 +1,17 @@
 """A keyed Parquet table that is replaced whole, version by version.
 
-Each write goes to a new version folder; only after Spark has finished
-writing it is a commit record for that version added under ``_commits``
-(written aside and renamed to a name that did not exist, so it appears
-whole or not at all).  Readers follow the newest commit record, so they
-never see a half-written table, and a failed write leaves the previous
-version in force.  Nothing is overwritten or deleted to move the table
-forward.  A lock file created with ``createNewFile`` admits one writer at a
-time.  Rejected rows are kept per run date beside the versions.
+Each write goes to a new, uniquely named folder; only after Spark has finished
+writing it is a numbered commit record added under ``_commits``.  Readers
+follow the newest record, so they never see a half-written table, and what a
+killed writer leaves behind does no harm.  A writer may only add the record
+that follows the version it has read: of two that overlap, the second fails
+and has to start again.  Rejected rows are kept per run date beside the versions.
 """
 
 from __future__ import annotations
 
-import contextlib
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -21,7 +19,6 @@ from pyspark.sql import types as T
 from closepass import runtime
 
 COMMITS = "_commits"
-LOCK = "_LOCK"
 VERSION = re.compile(r"^v(\d{8})$")
 
 
@@ -35,20 +32,29 @@ class VersionedTable:
         # Partitioning by run date prunes per-batch reads of a large table; the
         # keyed table holds one row per object, so it is off unless asked for.
         self.partition_by = partition_by or []
+        # Number of the newest commit record when the table was last read or written.
+        self._seen: int | None = None
 
     # -- reading ---------------------------------------------------------
+    def _records(self) -> list[str]:
+        return [n for n in runtime.list_names(self.spark, f"{self.root}/{COMMITS}") if VERSION.match(n)]
+
     def current_version(self) -> str | None:
         """The version folder in force, or a full path for a table adopted in place."""
-        records = [n for n in runtime.list_names(self.spark, f"{self.root}/{COMMITS}") if VERSION.match(n)]
-        if not records:
-            return None
-        text = runtime.read_text(self.spark, f"{self.root}/{COMMITS}/{records[-1]}")
-        return text.strip() if text else None
+        for name in reversed(self._records()):
+            text = runtime.read_text(self.spark, f"{self.root}/{COMMITS}/{name}")
+            if text and text.strip():  # a record without text was never finished
+                return text.strip()
+        return None
 
     def exists(self) -> bool:
         return self.current_version() is not None
 
+    def _newest_number(self) -> int:
+        return max((int(VERSION.match(n).group(1)) for n in self._records()), default=0)
+
     def read(self) -> DataFrame:
+        self._seen = self._newest_number()
         version = self.current_version()
         if version is None:
             return self.spark.createDataFrame([], self.schema)
@@ -58,31 +64,17 @@ class VersionedTable:
         )
 
     # -- writing ---------------------------------------------------------
-    def _next_version(self) -> str:
-        names = runtime.list_names(self.spark, self.root) + runtime.list_names(self.spark, f"{self.root}/{COMMITS}")
-        nums = [int(m.group(1)) for n in names if (m := VERSION.match(n))]
-        return f"v{(max(nums) + 1 if nums else 1):08d}"
-
-    def _record(self, version: str, target: str) -> None:
-        runtime.write_text_atomically(self.spark, f"{self.root}/{COMMITS}/{version}", target)
+    def _record(self, target: str) -> None:
+        """Put ``target`` in force, unless another writer was faster."""
+        number = (self._newest_number() if self._seen is None else self._seen) + 1
+        if not runtime.create_text(self.spark, f"{self.root}/{COMMITS}/v{number:08d}", target):
+            raise RuntimeError(f"{self.root} has changed since it was read; run the load again")
+        self._seen = number
 
     def adopt(self, path: str) -> None:
         """Take an existing Parquet table as the first version, in place (no copy)."""
-        if self.exists():
-            return
-        with self.writer_lock():
-            self._record(self._next_version(), path)
-
-    @contextlib.contextmanager
-    def writer_lock(self):
-        fs, hpath, _ = runtime._fs(self.spark, f"{self.root}/{LOCK}")
-        fs.mkdirs(hpath.getParent())
-        if not fs.createNewFile(hpath):
-            raise RuntimeError(f"another writer holds {self.root}/{LOCK}")
-        try:
-            yield
-        finally:
-            fs.delete(hpath, False)
+        if not self.exists() and runtime.path_exists(self.spark, path):
+            self._record(path)
 
     def create_if_absent(self) -> bool:
         """Create an empty first version; an existing table is left unchanged."""
@@ -98,18 +90,16 @@ class VersionedTable:
         first, so each partition folder gets one file per version rather than
         one per task.
         """
-        with self.writer_lock():
-            version = self._next_version()
-            target = f"{self.root}/{version}"
-            rows = rows.select(*self.schema.fieldNames())
-            if self.partition_by:
-                rows = rows.repartition(*self.partition_by)
-            writer = rows.write.mode("errorifexists")
-            if self.partition_by:
-                writer = writer.partitionBy(*self.partition_by)
-            writer.parquet(target)
-            self._record(version, version)
-            return version
+        version = f"data-{uuid.uuid4().hex}"
+        rows = rows.select(*self.schema.fieldNames())
+        if self.partition_by:
+            rows = rows.repartition(*self.partition_by)
+        writer = rows.write.mode("errorifexists")
+        if self.partition_by:
+            writer = writer.partitionBy(*self.partition_by)
+        writer.parquet(f"{self.root}/{version}")
+        self._record(version)
+        return version
 
     def write_rejects(self, rejects: DataFrame, run_label: str) -> str:
         """Keep the rows a run rejected, with the rule each broke; a rerun replaces them."""
