@@ -7,10 +7,11 @@ of the signature the dart of lowest rank that hits the document's own weights
 stays, and two documents agree there as often as they are similar.
 
 Documents that agree on a whole band of coordinates are compared with the
-leader of their bucket, on all their shingles.  Documents of a bucket that
-still belong to other groups than its leader are then compared with every
-member outside their own group, so no similar pair of a bucket is missed and
-yet a large group of copies is never expanded into pairs.
+leader of their bucket, on all their shingles.  Those that still belong to
+other groups than that leader may be similar to its other followers.  Such a
+pair must differ from the leader in the same shingles, so only followers that
+share one of a few telling differences are compared: no similar pair is missed
+and yet a large group of copies is never expanded into pairs.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from closepass.llm.tables import checkpointed, document_key, stored
@@ -187,6 +188,57 @@ def _similar(pairs: DataFrame, sets: DataFrame, least: float) -> DataFrame:
     )
 
 
+def _pairs_of_followers(led: DataFrame, roots: DataFrame, sets: DataFrame, least: float) -> DataFrame:
+    """Pairs (a, b) of different groups that follow one leader and may be similar; no similar pair is left out.
+
+    Let X and Y be the shingles in which two followers x and y differ from
+    their leader.  The two are similar only if X and Y have m shingles in
+    common, m = (|X| + |Y| - c (|x| + |y|)) / 2 with c = (1 - least) / (1 + least).
+    Then, in any one order, the first |X| - m + 1 of X and the first
+    |Y| - m + 1 of Y have one in common.  Shingles that the leader lacks come
+    first, as few followers share them.  How much of a list can matter to any
+    partner follows from x not being similar to the leader itself; the join
+    then holds each pair to its own m.
+    """
+
+    def rooted(rows: DataFrame, node: str, root: str) -> DataFrame:
+        known = roots.select(F.col("node").alias(node), F.col("root").alias(root))
+        return rows.join(known, node, "left").withColumn(root, F.coalesce(root, node))
+
+    placed = rooted(rooted(led.toDF("leader", "content"), "content", "root"), "leader", "leader_root")
+    placed = checkpointed(placed.withColumn("apart", F.col("root") != F.col("leader_root")).drop("leader_root"))
+    split = placed.filter("apart").select("leader").distinct()
+    own = sets.select("content", F.col("shingles").alias("own"))
+    lead = sets.select(F.col("content").alias("leader"), F.col("shingles").alias("lead"))
+    differing = F.concat(F.array_sort(F.array_except("own", "lead")), F.array_sort(F.array_except("lead", "own")))
+    told = (
+        placed.join(split, "leader", "left_semi")
+        .join(own, "content")
+        .join(lead, "leader")
+        .select("leader", "content", "root", "apart", F.size("own").alias("n"), F.size("lead").alias("n_lead"), differing.alias("differing"))
+    )
+    told = stored(told, "differences")
+    # A little is taken off or added where rounding could shorten a list.
+    c, size = (1 - least) / (1 + least), F.size("differing")
+    of_any = size - F.floor((size + c * (F.col("n_lead") - F.col("n"))) / 2 - 1e-6)
+    of_apart = F.floor((1 - least) / least * F.col("n") + 1e-6) + 1
+
+    def telling(rows: DataFrame, count: Column, side: str) -> DataFrame:
+        first = F.slice("differing", 1, F.greatest(count, F.lit(0)).cast("int"))
+        columns = [F.col(x).alias(f"{side}_{x}") for x in ("content", "root", "n")]
+        rows = rows.select("leader", *columns, size.alias("size"), F.posexplode(first).alias("place", "shingle"))
+        return rows.withColumn(f"{side}_left", F.col("size") - F.col("place")).withColumnRenamed("size", f"{side}_size").drop("place")
+
+    # The first shingle that X and Y share has at least m - 1 others behind it in both.
+    needed = (F.col("x_size") + F.col("y_size") - c * (F.col("x_n") + F.col("y_n"))) / 2
+    return (
+        telling(told.filter("apart"), of_apart, "x")
+        .join(telling(told, of_any, "y"), ["leader", "shingle"])
+        .filter((F.col("x_root") != F.col("y_root")) & (F.least("x_left", "y_left") >= needed - 1e-6))
+        .select(F.least("x_content", "y_content").alias("a"), F.greatest("x_content", "y_content").alias("b"))
+    )
+
+
 def connected(links: DataFrame) -> DataFrame:
     """The smallest node that each node of ``links`` (a, b) is connected to: ``node``, ``root``.
 
@@ -222,21 +274,17 @@ def group_near_duplicates(docs: DataFrame, least: float = SIMILARITY, weights: s
     sets = worded.groupBy("content").agg(F.first("shingles").alias("shingles"))
     banded = worded.groupBy("content").agg(F.first("bands").alias("bands"))
     spots = banded.select("content", F.explode("bands").alias("bucket"))
-    leaders = spots.groupBy("bucket").agg(F.min("content").alias("leader"), F.count("*").alias("held")).filter("held > 1")
-    buckets = checkpointed(spots.join(leaders.drop("held"), "bucket"))
-    led = buckets.filter("content <> leader").select(F.col("leader").alias("a"), F.col("content").alias("b"))
+    held = spots.groupBy("bucket").agg(F.count("*").alias("held")).filter("held > 1")
+    met = checkpointed(spots.join(held, "bucket"))
+    # Who shares buckets with the most others is closest to the middle of its group, so it leads.
+    central = met.groupBy("content").agg(F.sum("held").alias("met"))
+    leaders = met.join(central, "content").groupBy("bucket").agg(F.max(F.struct("met", "content")).alias("top"))
+    buckets = met.join(leaders, "bucket").select("content", F.col("top.content").alias("leader"))
+    led = checkpointed(buckets.filter("content <> leader").select(F.col("leader").alias("a"), F.col("content").alias("b")).distinct())
     links = checkpointed(_similar(led, sets, least))
     roots = connected(links)
 
-    # What is not in its leader's group yet meets all others of its bucket.
-    def rooted(rows: DataFrame, node: str, root: str) -> DataFrame:
-        known = roots.select(F.col("node").alias(node), F.col("root").alias(root))
-        return rows.join(known, node, "left").withColumn(root, F.coalesce(root, node))
-
-    placed = rooted(rooted(buckets, "content", "root"), "leader", "leader_root")
-    apart = placed.filter("root <> leader_root").select("bucket", F.col("content").alias("b"), F.col("root").alias("b_root"))
-    others = placed.filter("content <> leader").select("bucket", F.col("content").alias("a"), "root")
-    missed = apart.join(others, "bucket").filter("root <> b_root").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    missed = _pairs_of_followers(led, roots, sets, least)
     more = checkpointed(_similar(missed, sets, least))
     if not more.isEmpty():
         roots = connected(links.unionByName(more))

@@ -108,6 +108,29 @@ def test_near_copies_share_a_group(docs, texts):
     assert len({rows[4 + i].group_id for i in range(40)}) == 40
 
 
+def test_groups_of_edited_copies_equal_brute_force(spark):
+    """Made-up families of texts with up to six changed words, so many members are not similar to the middle one."""
+    rng = random.Random(11)
+    texts = []
+    for _ in range(3):
+        origin = [rng.choice(WORDS) + str(rng.randint(0, 999)) for _ in range(130)]
+        for _ in range(90):
+            copy = list(origin)
+            for at in rng.sample(range(130), rng.randint(1, 6)):
+                copy[at] = rng.choice(WORDS) + rng.choice("xyz")
+            texts.append(copy)
+    sets = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
+    group = list(range(len(texts)))
+    for a in range(len(texts)):
+        for b in range(a):
+            if group[a] != group[b] and len(sets[a] & sets[b]) >= near_dedup.SIMILARITY * len(sets[a] | sets[b]):
+                old, new = max(group[a], group[b]), min(group[a], group[b])
+                group = [new if g == old else g for g in group]
+    rows = spark.createDataFrame([(i, " ".join(t), None, "s", 1) for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r.group_id for r in near_dedup.group_near_duplicates(rows).collect()}
+    assert len(set(group)) > 3 and [got[i] for i in range(len(texts))] == group
+
+
 def test_pieces_fill_sequences_without_gaps(docs):
     rows = packing.pack_documents(docs).toPandas().sort_values(["sequence_id", "offset"])
     assert (rows.groupby("sequence_id").length.cumsum() - rows.length == rows.offset).all()
