@@ -21,30 +21,30 @@ OK = "ok"
 MISSING_FEED_KEY = "missing_feed_key"
 NOT_JSON = "not_json"
 
-_PROBE = T.StructType(
-    [T.StructField(FEED_KEY, T.StringType()), T.StructField("_corrupt_record", T.StringType())]
-)
-_JSON_SCALAR = r'^\s*(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|"([^"\\]|\\.)*"|true|false|null)\s*$'
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_FEED = T.StructType([T.StructField(FEED_KEY, T.MapType(T.StringType(), T.StringType()))])
+
+
+def is_one_json_value(text: Column) -> Column:
+    """Whether the whole text is one JSON value.
+
+    Spark's parser stops after the first value, so text behind it goes
+    unnoticed.  Inside a list and inside an object that text is an error in at
+    least one of the two.
+    """
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.StringType()), _STRICT)
+    held = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), T.MapType(T.StringType(), T.StringType()), _STRICT)
+    return F.coalesce((F.size(listed) == 1) & (F.size(held) == 1), F.lit(False))
 
 
 def envelope_status(body: Column) -> Column:
     """``ok``, ``missing_feed_key`` or ``not_json`` for a response body.
 
-    The body is probed once with the feed key read as raw text: a parse
-    failure fills ``_corrupt_record``; otherwise the key must hold a JSON
+    The body must be one complete JSON value, and the feed key must hold an
     object.  Top-level arrays and scalars are valid JSON without the key.
     """
-    probe = F.from_json(body, _PROBE, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"})
-    is_object = probe.isNotNull() & probe["_corrupt_record"].isNull()
-    is_array = F.from_json(body, T.ArrayType(T.StringType())).isNotNull()
-    is_scalar = body.rlike(_JSON_SCALAR)
-    value = F.ltrim(probe[FEED_KEY])
-    has_feed = is_object & value.isNotNull() & value.startswith("{")
-    return (
-        F.when(has_feed, F.lit(OK))
-        .when(is_object | is_array | is_scalar, F.lit(MISSING_FEED_KEY))
-        .otherwise(F.lit(NOT_JSON))
-    )
+    has_feed = F.from_json(body, _FEED, _STRICT)[FEED_KEY].isNotNull()
+    return F.when(~is_one_json_value(body), F.lit(NOT_JSON)).when(has_feed, F.lit(OK)).otherwise(F.lit(MISSING_FEED_KEY))
 
 
 def validate_envelopes(pages: DataFrame) -> DataFrame:

@@ -51,20 +51,24 @@ def nested_lookup(spark: SparkSession, tables_dir: str, path: str = DEFAULT_KEY_
     """Follow a key path into each record's JSON; null where a level is missing or not a number.
 
     Records are kept as JSON text so undeclared groups (such as the miles
-    diameters) stay reachable.  Each level is read as a map of raw JSON
-    texts, so keys compare exactly and a non-object level gives null.
+    diameters) stay reachable.  Each level is read as a map of semi-structured
+    values, so keys compare exactly, a non-object level gives null, and a
+    number in quotes stays text.
     """
     recs = feed.raw_records(_pages(spark, tables_dir))
-    value = F.col("record_json")
-    raw_map = T.MapType(T.StringType(), T.StringType())
-    for key in path.split("."):
-        value = F.from_json(value, raw_map)[key]
-    number = F.when(
-        value.rlike(r"^\s*-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?\s*$"), value.try_cast("double")
-    )
+    first, *rest = path.split(".")
+    value = F.from_json("record_json", "map<string, variant>")[first]
+    for key in rest:
+        value = F.try_variant_get(value, "$", "map<string, variant>")[key]
+    number = F.when(is_number(value), F.try_variant_get(value, "$", "double"))
     return recs.select("page_id", "date", F.col("record_index").cast("int").alias("record_index"), number.alias("value"))
 
 
+def is_number(value: Column) -> Column:
+    """Whether a semi-structured value is a JSON number."""
+    return F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+
+
 def json_type_name(variant_schema: Column) -> Column:
     """A merged variant schema as the field's JSON value type.
 
@@ -91,16 +95,23 @@ def infer_record_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each record is read as a map of field name to semi-structured value, so
     no schema is declared; one grouped aggregation merges the value schemas
     of every field (``schema_of_variant_agg``) and counts its records, with
-    a partial aggregation in every task.
+    a partial aggregation in every task.  A value schema takes 20.0 for an
+    integer, so numbers are also looked at as text.
     """
     recs = feed.raw_records(_pages(spark, tables_dir)).select("record_json")
     fields = recs.select(
-        F.explode(F.from_json("record_json", "map<string, variant>")).alias("column_name", "value")
+        F.explode(F.from_json("record_json", "map<string, variant>")).alias("column_name", "value"),
+        F.from_json("record_json", "map<string, string>").alias("texts"),
     )
+    fractional = is_number(F.col("value")) & F.col("texts")[F.col("column_name")].rlike("[.eE]")
     merged = fields.groupBy("column_name").agg(
-        F.expr("schema_of_variant_agg(value)").alias("_schema"), F.count(F.lit(1)).alias("records_with_field")
+        F.expr("schema_of_variant_agg(value)").alias("_schema"),
+        F.bool_or(fractional).alias("_fractional"),
+        F.count(F.lit(1)).alias("records_with_field"),
     )
-    return merged.select("column_name", json_type_name(F.col("_schema")).alias("data_type"), "records_with_field")
+    name = json_type_name(F.col("_schema"))
+    name = F.when((name == "bigint") & F.col("_fractional"), F.lit("double")).otherwise(name)
+    return merged.select("column_name", name.alias("data_type"), "records_with_field")
 
 
 def record_responses(spark: SparkSession, tables_dir: str, root: str) -> tuple[str, str]:

@@ -6,6 +6,9 @@ import re
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from closepass.operators import feed
 from closepass.plans import feed_jobs as fj
 from conftest import assert_same_rows, duck, rows_of
 
@@ -207,3 +210,35 @@ CASES = [
 def test_feed_jobs_match_sql(spark, job, sql, scale):
     tables = f"{os.environ['TEST_DATA_DIR']}/{scale}"
     assert_same_rows(job(spark, tables), sql, tables)
+
+
+def test_only_one_complete_json_value_with_a_feed_object_is_ok(spark):
+    """Bodies made up for the test."""
+    feed_of = '{"near_earth_objects":%s}'
+    bodies = {
+        feed_of % "{}": "ok",
+        feed_of % "{}" + " trailing": "not_json",
+        feed_of % "{}" + "}": "not_json",
+        "{'near_earth_objects':{}}": "not_json",
+        "1],[2": "not_json",
+        "": "not_json",
+        feed_of % '"{x"': "missing_feed_key",
+        feed_of % "[]": "missing_feed_key",
+        "[1,2]": "missing_feed_key",
+        "null": "missing_feed_key",
+    }
+    pages = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = {r.body: r.status for r in pages.select("body", feed.envelope_status(F.col("body")).alias("status")).collect()}
+    assert got == bodies
+
+
+def test_number_types_and_quoted_numbers(spark, tmp_path):
+    """A response made up for the test: whole numbers with a fraction part, and a number in quotes."""
+    body = '{"near_earth_objects":{"2024-01-01":[{"id":"1","h":20.0,"n":3,"deep":{"x":1.5,"t":"2"}},{"id":"2","h":19,"n":4}]}}'
+    pages = spark.createDataFrame([(1, 200, body)], "page_id long, http_status int, body string")
+    pages.write.parquet(str(tmp_path / "feed_pages.parquet"))
+    types = {r.column_name: r.data_type for r in fj.infer_record_schema(spark, str(tmp_path)).collect()}
+    assert types == {"id": "string", "h": "double", "n": "bigint", "deep": "struct"}
+    for path, want in {"id": [None, None], "h": [20.0, 19.0], "deep.x": [1.5, None], "deep.t": [None, None], "id.x": [None, None]}.items():
+        rows = fj.nested_lookup(spark, str(tmp_path), path).orderBy("record_index").collect()
+        assert [r.value for r in rows] == want, path
