@@ -160,12 +160,16 @@ def run_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Runs whose landed records or distinct objects fall below half the median of the eight runs before.
 
     The records are first reduced to one row per run; the trailing median is
-    a window over those few rows.
+    a window over those few rows.  A scheduled run that landed nothing counts
+    as a run of 0 records.
     """
     recs = runtime.read_table(spark, tables_dir, "neo_records")
-    per_run = recs.groupBy("batch_date").agg(
+    landed = recs.groupBy("batch_date").agg(
         F.count(F.lit(1)).alias("records"), F.count_distinct("id").alias("objects")
     )
+    runs = runtime.read_table(spark, tables_dir, "feed_runs").filter("trigger = 'scheduled' AND run_date IS NOT NULL")
+    scheduled = runs.select(F.col("run_date").alias("batch_date")).distinct()
+    per_run = scheduled.join(landed, "batch_date", "full").fillna(0, ["records", "objects"])
     prior = Window.orderBy("batch_date").rowsBetween(-TRAILING_RUNS, -1)
     scored = per_run.select(
         "batch_date", "records", "objects",
@@ -180,7 +184,10 @@ def run_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 RUN_VOLUME_ANOMALIES_SQL = """
-WITH p AS (SELECT batch_date, count(*) AS records, count(DISTINCT id) AS objects FROM neo_records GROUP BY batch_date),
+WITH l AS (SELECT batch_date, count(*) AS records, count(DISTINCT id) AS objects FROM neo_records GROUP BY batch_date),
+d AS (SELECT DISTINCT run_date AS batch_date FROM feed_runs WHERE trigger = 'scheduled' AND run_date IS NOT NULL),
+p AS (SELECT coalesce(d.batch_date, l.batch_date) AS batch_date, coalesce(records, 0) AS records, coalesce(objects, 0) AS objects
+      FROM d FULL JOIN l ON d.batch_date = l.batch_date),
 s AS (SELECT batch_date, records, objects,
              median(records) OVER (ORDER BY batch_date ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING) AS mr,
              median(objects) OVER (ORDER BY batch_date ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING) AS mo

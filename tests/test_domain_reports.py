@@ -31,6 +31,7 @@ def _altered_records(spark, sf001, change):
 
     folder = runtime.new_run_dir(spark, "altered")
     change(spark.read.parquet(f"{sf001}/neo_records.parquet")).write.parquet(f"{folder}/neo_records.parquet")
+    spark.read.parquet(f"{sf001}/feed_runs.parquet").write.parquet(f"{folder}/feed_runs.parquet")
     return folder
 
 
@@ -53,6 +54,14 @@ def test_size_estimate_drift_finds_a_changed_estimate(spark, sf001):
     assert rows[0].first_km_max != 9.0
 
 
+def test_run_volume_anomalies_flags_a_run_without_records(spark, sf001):
+    from pyspark.sql import functions as F
+
+    tables = _altered_records(spark, sf001, lambda df: df.filter(F.col("batch_date") != "2024-06-03"))
+    rows = dr.run_volume_anomalies(spark, tables).collect()
+    assert [(r.batch_date, r.records, r.objects) for r in rows] == [("2024-06-03", 0, 0)]
+
+
 def test_run_volume_anomalies_flags_a_thin_run(spark, sf001):
     from pyspark.sql import functions as F
 
