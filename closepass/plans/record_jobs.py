@@ -620,8 +620,8 @@ COLUMN_VIOLATIONS_SQL = _rules_sql(
 def changed_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Field-by-field differences between each stored object and its latest landed row.
 
-    The latest row per id is chosen by a map-side-combined ``max`` over all
-    batches, then joined once to the stored rows; each difference becomes
+    Of the stored ids, the latest row is chosen by a map-side-combined ``max``
+    over all batches, then joined once to the stored rows; each difference becomes
     one row by stacking the compared columns.
     """
     recs = _records(spark, tables_dir)
@@ -629,8 +629,8 @@ def changed_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     valid, _ = constraints.split_valid(cleaned)
     typed = keyed.to_table_types(valid)
     prefer = (("batch_date", "max"),) + keyed.BATCH_ROW_PREFERENCE
-    latest = keyed.pick_per_key(typed, "id", prefer)
     stored = runtime.read_table(spark, tables_dir, "neo_loaded")
+    latest = keyed.pick_per_key(typed.join(stored, "id", "left_semi"), "id", prefer)
     compared = [
         "name", "absolute_magnitude_h", HAZARD, "estimated_diameter_km_max",
         "estimated_diameter_km_min", "velocity_kps", "miss_distance_km", "orbiting_body", "date",
