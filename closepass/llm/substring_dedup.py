@@ -4,8 +4,9 @@ Every start of a repeated passage is a suffix that shares its first ``length``
 bytes with another suffix.  Such suffixes have the same anchor: the n-gram of
 the passage with the smallest hash, at the same distance.  So suffixes are
 grouped by anchor first, in runs of neighbouring starts, and whole runs are
-compared by their prefix hashes.  Only where runs of one anchor differ are
-single suffixes ordered by the hash of their first ``length`` bytes.
+compared by their prefix hashes.  Runs of one anchor that differ are divided:
+first into blocks of starts, then, where blocks that share most of
+their bytes still differ, into single starts.
 """
 
 from __future__ import annotations
@@ -25,6 +26,9 @@ from closepass.runtime import read_table
 PASSAGE_BYTES = 400
 # Places within a block of texts take so many bits beside the hash of an n-gram.
 PLACE_BITS = 28
+# Neighbouring starts of passages: the first, how many, the way from it to the anchor, whether they are still to be
+# decided, and the hashes of what all their passages share and of all they cover.
+STRETCH = "key long, begin int, starts int, lead int, wanted boolean, core long, whole long"
 
 
 def _sliding_smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -39,30 +43,89 @@ def _sliding_smallest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(back[:count], ahead[width - 1 : width - 1 + count])
 
 
-def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int, gram: int):
+def anchored_runs(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) -> list[np.ndarray]:
     """Runs of neighbouring starts whose passages share an anchor.
 
-    Returns the text of each run, its first and last start in that text, the
-    hash of its anchor, and a hash of all bytes that its passages cover.
+    Returns the text of each run, its first start there, its number of starts,
+    the way from the first start to the anchor, the hash of the anchor, and a
+    hash of all bytes that the passages cover.
     """
-    none = np.zeros(0, np.int64)
-    if len(data) < length:
-        return none, none, none, none.astype(np.uint64), none.astype(np.uint64)
+    starts = spread(offsets[:-1], np.maximum(np.diff(offsets) - length + 1, 0))
+    if not len(starts):
+        return [np.zeros(0, np.int64)] * 6
     prefix = PrefixHash(data)
     at = np.arange(len(data) - gram + 1)
     grams = mix(prefix.of(at, at + gram))
     ranked = grams >> np.uint64(PLACE_BITS) << np.uint64(PLACE_BITS) | at.astype(np.uint64)
     anchor = (_sliding_smallest(ranked, length - gram + 1) & np.uint64((1 << PLACE_BITS) - 1)).astype(np.int64)
-    starts = spread(offsets[:-1], np.maximum(np.diff(offsets) - length + 1, 0))
-    if not len(starts):
-        return none, none, none, none.astype(np.uint64), none.astype(np.uint64)
     own = anchor[starts]
     first = np.append(True, (own[1:] != own[:-1]) | (np.diff(starts) != 1))
     begin, end = starts[first], starts[np.append(first[1:], True)]
     own = own[first]
-    covered = prefix.of(begin, end + length) + mix(((own - begin) << 32 | end - begin).astype(np.uint64))
     text = np.searchsorted(offsets, begin, "right") - 1
-    return text, begin - offsets[text], end - offsets[text], grams[own], mix(covered)
+    return [text, begin - offsets[text], end - begin + 1, own - begin, grams[own], _whole(prefix, begin, end, own, length)]
+
+
+def _whole(prefix: PrefixHash, first: np.ndarray, last: np.ndarray, anchor: np.ndarray, length: int) -> np.ndarray:
+    """Hash of all bytes of the passages from ``first`` to ``last``, and of their places around the anchor."""
+    return mix(prefix.of(first, last + length) + mix(((anchor - first) << 32 | last - first).astype(np.uint64)))
+
+
+def _table(columns: list[np.ndarray | pa.Array]) -> pa.RecordBatch:
+    """Columns of STRETCH; hashes are kept as signed numbers."""
+    names = [x.split()[0] for x in STRETCH.split(", ")]
+    kinds = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.bool_(), pa.int64(), pa.int64()]
+    signed = [x.view(np.int64) if isinstance(x, np.ndarray) and x.dtype == np.uint64 else x for x in columns]
+    return pa.RecordBatch.from_arrays([pa.array(x).cast(t) for x, t in zip(signed, kinds)], names)
+
+
+def divided(pieces: DataFrame, length: int, size: int) -> DataFrame:
+    """Divide stretches of starts into blocks of ``size``, counted from their anchor.
+
+    ``pieces`` has the columns of STRETCH but the hashes, and ``bytes``, which
+    the passages of the stretch cover.  ``core`` of a block is the hash of the
+    bytes that all its passages share.
+    """
+
+    def divide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, offsets = flat_texts(batch.column("bytes").cast(pa.large_binary()))
+            count, lead = (batch.column(x).to_numpy().astype(np.int64) for x in ("starts", "lead"))
+            for a, b in blocks(offsets):
+                prefix = PrefixHash(data[offsets[a] : offsets[b]])
+                begin = offsets[a:b] - offsets[a]
+                end, anchor = begin + count[a:b] - 1, begin + lead[a:b]
+                nearest = (anchor - end) // size
+                each = (anchor - begin) // size - nearest + 1
+                row, block = np.repeat(np.arange(b - a), each), spread(nearest, each)
+                high = anchor[row] - block * size
+                low = high - size + 1
+                first, last = np.maximum(low, begin[row]), np.minimum(high, end[row])
+                core = mix(prefix.of(high, low + length) + mix(block.astype(np.uint64)))
+                whole = _whole(prefix, first, last, anchor[row], length)
+                key, start, wanted = (batch.column(x).take(pa.array(row + a)) for x in ("key", "begin", "wanted"))
+                start = start.to_numpy() + first - begin[row]
+                yield _table([key, start, last - first + 1, anchor[row] - first, wanted, core, whole])
+
+    return pieces.select("key", "begin", "starts", "lead", "wanted", "bytes").mapInArrow(divide, STRETCH)
+
+
+def compared(stretches: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
+    """Compare stretches of one core as wholes.
+
+    Returns the spans of wanted stretches that occur again, and the stretches
+    whose parts must be compared: one of each kind, where a core has several.
+    It is ``wanted`` if nothing has been found out about it yet.
+    """
+    cores = stretches.groupBy("core").agg(F.count("*").alias("times"), (F.min("whole") != F.max("whole")).alias("mixed"))
+    shared = stored(stretches.join(cores.filter("times > 1").select("core", "mixed"), "core"), "shared")
+    mixed = shared.filter("mixed")
+    kinds = checkpointed(
+        mixed.groupBy("core", "whole").agg(F.count("*").alias("times"), F.min(F.struct("key", "begin", "starts", "lead", "wanted")).alias("one"))
+    )
+    again = shared.filter("not mixed").unionByName(mixed.join(kinds.filter("times > 1").select("core", "whole"), ["core", "whole"]))
+    spans = again.filter("wanted").select("key", "begin", (F.col("begin") + F.col("starts") - 1 + length).alias("end"))
+    return spans, kinds.select("one.*", "times").withColumn("wanted", F.expr("wanted and times = 1")).drop("times")
 
 
 def repeated_spans(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
@@ -71,51 +134,41 @@ def repeated_spans(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
     Returns ``key`` (see :func:`cut_repeats`) and ``spans``, a list of
     (begin, end) in bytes, which may overlap.
     """
-    gram = max(1, length // 2)  # long enough that common phrases are no anchors
+    gram = max(1, length // 4)
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = flat_texts(batch.column(1))
             for a, b in blocks(offsets):
-                text, begin, end, anchor, covered = anchored_runs(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], length, gram)
-                columns = [batch.column(0).take(pa.array(text + a)), *map(pa.array, (begin, end, anchor.view(np.int64), covered.view(np.int64)))]
-                yield pa.RecordBatch.from_arrays(columns, ["key", "begin", "end", "anchor", "run"])
-
-    keyed = docs.select(document_key(), "text")
-    found = stored(keyed.mapInArrow(runs, "key long, begin long, end long, anchor long, run long"), "runs")
-    spot = F.struct("key", "begin", "end")
-    kinds = found.groupBy("anchor", "run").agg(F.count("*").alias("times"), F.min(spot).alias("spot"))
-    shared = checkpointed(
-        kinds.groupBy("anchor")
-        .agg(F.sum("times").alias("all_times"), F.count("*").alias("kinds"))
-        .filter("all_times > 1")
-    )
-    kinds = checkpointed(kinds.join(shared, "anchor").select("anchor", "run", "times", "kinds", "spot"))
-    # A run that occurs twice is repeated as a whole.
-    whole = found.join(kinds.filter("times > 1").select("anchor", "run"), ["anchor", "run"]).select(
-        "key", "begin", (F.col("end") + length).alias("end")
-    )
-    # Different runs of an anchor may still share some passages; one run of each kind stands for all.
-    mixed = kinds.filter("kinds > 1").select("spot.*", (F.col("times") == 1).alias("open"))
-    asked = mixed.groupBy("key").agg(F.collect_list(F.struct("begin", "end", "open")).alias("runs"))
+                text, *places, core, whole = anchored_runs(data[offsets[a] : offsets[b]], offsets[a : b + 1] - offsets[a], length, gram)
+                yield _table([batch.column(0).take(pa.array(text + a)), *places, np.ones(len(text), bool), core, whole])
 
-    def suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = flat_texts(batch.column("text"))
-            lists = batch.column("runs")
-            for i in range(len(batch)):
-                begin, end, wanted = (x.to_numpy(zero_copy_only=False) for x in lists[i].values.flatten())
-                size = end - begin + 1
-                start = spread(begin, size)
-                hashes = mix(PrefixHash(data[offsets[i] : offsets[i + 1]]).of(start, start + length))
-                wanted = np.repeat(wanted, size)
-                key = np.full(len(start), batch.column("key")[i].as_py())
-                yield pa.RecordBatch.from_arrays([*map(pa.array, (key, start, wanted, hashes.view(np.int64)))], ["key", "start", "open", "head"])
-
-    heads = stored(keyed.join(asked, "key").mapInArrow(suffixes, "key long, start long, open boolean, head long"), "suffixes")
-    again = heads.groupBy("head").agg(F.count("*").alias("times")).filter("times > 1").select("head")
-    part = heads.filter("open").join(again, "head").select("key", F.col("start").alias("begin"), (F.col("start") + length).alias("end"))
-    return whole.unionByName(part).groupBy("key").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
+            for i, asked in enumerate(batch.column("runs")):
+                run = pa.RecordBatch.from_struct_array(asked.values)
+                begin = run.column("begin").to_numpy() + offsets[i]
+                end = begin + run.column("starts").to_numpy() + length - 1
+                covered = pa.array([data[a:b].tobytes() for a, b in zip(begin, end)], pa.binary())
+                key = pa.array(np.full(len(begin), batch.column("key")[i].as_py()))
+                yield pa.RecordBatch.from_arrays([key, *run.columns, covered], ["key", *run.schema.names, "bytes"])
+
+    keyed = docs.select(document_key(), "text")
+    whole, mixed = compared(stored(keyed.mapInArrow(runs, STRETCH), "runs"), length)
+    asked = mixed.groupBy("key").agg(F.collect_list(F.struct("begin", "starts", "lead", "wanted")).alias("runs"))
+    found = stored(
+        keyed.join(asked, "key").mapInArrow(pieces, "key long, begin int, starts int, lead int, wanted boolean, bytes binary"), "pieces"
+    )
+    blockwise, edges = compared(stored(divided(found, length, max(1, length // 25)), "blocks"), length)
+    # The starts of a text lie in one run each, so a block belongs to the run that its anchor names.
+    anchor = (F.col("begin") + F.col("lead")).alias("anchor")
+    source = found.select("key", anchor, F.col("begin").alias("from"), "bytes")
+    cut = F.expr(f"substring(bytes, begin - from + 1, starts + {length - 1})").alias("bytes")
+    parts = edges.select("*", anchor).join(source, ["key", "anchor"]).select(*edges.columns, cut)
+    single, _ = compared(stored(divided(parts, length, 1), "starts"), length)
+    spans = whole.unionByName(blockwise).unionByName(single)
+    return spans.groupBy("key").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
 
 
 def merged(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
