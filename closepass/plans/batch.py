@@ -17,7 +17,7 @@ from closepass import runtime
 from closepass.functions.columns import timestamp_literal
 from closepass.operators import clean, constraints, extract, keyed, reports
 from closepass.operators import feed as feed_ops
-from closepass.schemas import BATCH_TABLE, BATCH_TABLE_COLUMNS, PROCESSED_COLUMNS
+from closepass.schemas import BATCH_TABLE, BATCH_TABLE_COLUMNS, LANDED_RECORD_WITH_TIME, PROCESSED_COLUMNS
 from closepass.plans.sql_parts import decimal_text, number_text
 from closepass.sources import files, staged
 from closepass.sources.store import VersionedTable
@@ -25,7 +25,8 @@ from closepass.sources.store import VersionedTable
 
 def records_for_run(spark: SparkSession, tables_dir: str, run_date: str) -> DataFrame:
     """Landed raw records of one run; the filter is pushed into the Parquet scan."""
-    return runtime.read_table(spark, tables_dir, "neo_records").filter(F.col("batch_date") == run_date)
+    landed = spark.read.schema(LANDED_RECORD_WITH_TIME).parquet(runtime.table_path(tables_dir, "neo_records"))
+    return landed.filter(F.col("batch_date") == run_date)
 
 
 # -- process_batch -------------------------------------------------------------
@@ -222,30 +223,37 @@ def load_staged_batch(
     tables_dir: str,
     batch_date: str = runtime.DEFAULT_RUN_DATE,
     load_time: dt.datetime | str = runtime.DEFAULT_LOAD_TIME,
+    table: VersionedTable | None = None,
 ) -> DataFrame:
-    """Rows of one staged batch ready to append; fails naming the batch when none are staged."""
-    return clean_staged(staged_batch(spark, tables_dir, batch_date), batch_date, load_time)
+    """Rows of one staged batch ready to append; fails naming the batch when none are staged.
+
+    With ``table`` they are appended to it, see :func:`append_staged`.
+    """
+    ready = clean_staged(staged_batch(spark, tables_dir, batch_date), batch_date, load_time)
+    if table is not None:
+        append_staged(spark, ready, table)
+    return ready
 
 
 def append_staged(
     spark: SparkSession,
     ready: DataFrame,
     table: VersionedTable,
-    staged_dir: str | None = None,
 ) -> None:
     """Append a ready batch only when no id repeats in it or exists in the table.
 
-    On a conflict the run fails and the table keeps its current version.
-    The staged folder (one this job's caller created) is removed only after
-    the new version is in place.
+    The batch is staged in a folder of this run, so it is computed once.  On a
+    conflict the run fails, and the table and the staged folder stay; the
+    folder is removed only after the new version is in place.
     """
-    typed = keyed.to_table_types(ready)
+    staged_dir = runtime.new_run_dir(spark, "staged")
+    keyed.to_table_types(ready).write.parquet(staged_dir)
+    typed = spark.read.schema(BATCH_TABLE).parquet(staged_dir)
     stored = table.read()
     if constraints.key_violations(typed, stored).limit(1).count() > 0:
         raise ValueError("batch repeats an id or collides with a stored id; table unchanged")
     table.commit(stored.unionByName(typed))
-    if staged_dir:
-        runtime.delete_own_path(spark, staged_dir)
+    runtime.delete_own_path(spark, staged_dir)
 
 
 def merge_staged(

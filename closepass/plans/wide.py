@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from closepass import runtime
 from closepass.functions.columns import lookback_range, timestamp_literal
-from closepass.operators import clean, extract, feed, keyed, reports
+from closepass.operators import clean, constraints, extract, feed, keyed, reports
 from closepass.plans.sql_parts import number_text
-from closepass.schemas import WIDE_COLUMNS, WIDE_TABLE
+from closepass.schemas import WIDE_COLUMNS, WIDE_TABLE, table_measures
 from closepass.sources import files
 from closepass.sources.store import VersionedTable
 
@@ -56,6 +56,16 @@ def wide_rows(raw: DataFrame) -> DataFrame:
     return clean.fill_wide_defaults(extract.to_wide(raw))
 
 
+def require_fitting(rows: DataFrame) -> DataFrame:
+    """The same rows; fails, naming the columns, if a measure does not fit its declared decimal."""
+    broken = constraints.column_violations(rows, required=(), text_limits={}, measures=table_measures(WIDE_TABLE))
+    counts = broken.groupBy("column_name").count().orderBy("column_name").collect()
+    if counts:
+        found = ", ".join(f"{r.column_name} in {r['count']} rows" for r in counts)
+        raise ValueError(f"measures out of their declared range: {found}")
+    return rows
+
+
 def wide_load(
     spark: SparkSession,
     tables_dir: str,
@@ -64,7 +74,10 @@ def wide_load(
     load_time: dt.datetime | str = runtime.DEFAULT_LOAD_TIME,
     work_dir: str | None = None,
 ) -> DataFrame:
-    """Run the notebook job and return the wide rows loaded into the table."""
+    """Run the notebook job and return the wide rows loaded into the table.
+
+    A measure that does not fit its declared decimal fails the run before the table is touched.
+    """
     pages = runtime.read_table(spark, tables_dir, "feed_pages")
     end_date = end_date or newest_full_range_end(pages)
     start, end = lookback_range(end_date, start_date)
@@ -77,7 +90,7 @@ def wide_load(
     raw = files.read_raw_json(spark, snapshot, raw.schema)
     reports.null_profile(raw, RAW_NULL_COLUMNS).write.mode("overwrite").parquet(f"{work_dir}/null_profile")
 
-    rows = wide_rows(raw)
+    rows = require_fitting(wide_rows(raw))
     table = VersionedTable(spark, f"{work_dir}/table", WIDE_TABLE)
     stamped = rows.withColumns({"created_at": timestamp_literal(load_time), "updated_at": timestamp_literal(load_time)})
     obs = Observation("wide_written")

@@ -53,12 +53,20 @@ class VersionedTable:
     def _newest_number(self) -> int:
         return max((int(VERSION.match(n).group(1)) for n in self._records()), default=0)
 
+    def _path(self, version: str) -> str:
+        return version if "/" in version else f"{self.root}/{version}"
+
+    def stored_schema(self) -> T.StructType:
+        """Columns of the table as it was written, which may differ from the declared ones."""
+        version = self.current_version()
+        return self.schema if version is None else self.spark.read.parquet(self._path(version)).schema
+
     def read(self) -> DataFrame:
         self._seen = self._newest_number()
         version = self.current_version()
         if version is None:
             return self.spark.createDataFrame([], self.schema)
-        path = version if "/" in version else f"{self.root}/{version}"
+        path = self._path(version)
         return self.spark.read.schema(self.schema).parquet(path).select(
             *self.schema.fieldNames()
         )

@@ -74,14 +74,20 @@ def test_append_staged_only_without_key_conflicts(spark, sf001):
     table.create_if_absent()
     ready = batch.load_staged_batch(spark, sf001)
     unique = ready.dropDuplicates(["id"]).filter(F.length("id") <= 20)
-    staged_copy = f"{work}/staged"
-    unique.write.parquet(staged_copy)
-    batch.append_staged(spark, unique, table, staged_dir=staged_copy)
+
+    def staged_folders():
+        return [n for n in runtime.list_names(spark, runtime.work_root(spark)) if n.startswith("staged-")]
+
+    before = staged_folders()
+    batch.append_staged(spark, unique, table)
     assert table.read().count() == unique.count()
-    assert not runtime.path_exists(spark, staged_copy)
+    assert staged_folders() == before
     version = table.current_version()
     with pytest.raises(ValueError, match="table unchanged"):
         batch.append_staged(spark, unique, table)
+    assert table.current_version() == version and len(staged_folders()) == len(before) + 1
+    with pytest.raises(ValueError, match="table unchanged"):
+        batch.load_staged_batch(spark, sf001, table=table)
     assert table.current_version() == version
 
 

@@ -8,6 +8,7 @@ import pytest
 from closepass import runtime
 from closepass.plans import batch, file_jobs, staged_jobs
 from closepass.operators import extract
+from closepass.sources import files
 from conftest import assert_same_rows, rows_of
 
 
@@ -59,8 +60,13 @@ def test_land_raw_batch_rerun_replaces_only_its_date(spark, sf001):
 
 
 def test_raw_json_scan_round_trip(spark, tables):
-    got = rows_of(file_jobs.raw_json_scan(spark, tables))
+    work = runtime.new_run_dir(spark, "scan")
+    got = rows_of(file_jobs.raw_json_scan(spark, tables, work_dir=work))
     assert sorted(got, key=str) == sorted(_flat_input(spark, tables, with_time=False), key=str)
+    lines = extract.flatten_record(files.read_raw_json(spark, f"{work}/lines"), extra=["date", "batch_date"])
+    assert sorted(rows_of(lines), key=str) == sorted(got, key=str)
+    array = [r.value for r in spark.read.text(f"{work}/array").collect()]
+    assert len(array) > 10 * len(got)  # one line for each field
 
 
 def test_snapshot_never_overwrites(spark, sf001):
@@ -104,6 +110,10 @@ def test_create_neo_table(spark, sf001):
     assert [(c.position, c.column_name, c.data_type) for c in wide][-3:] == [
         (16, "is_sentry_object", "boolean"), (17, "created_at", "timestamp"), (18, "updated_at", "timestamp")]
     assert file_jobs.create_neo_table(spark, sf001, "wide", table_root=root).collect() == wide
+    # An existing table keeps its columns; without one, the layout decides.
+    assert file_jobs.create_neo_table(spark, sf001, "batch", table_root=root).collect() == wide
+    assert file_jobs.create_neo_table(spark, sf001, "wide").collect() == cols
+    assert file_jobs.create_neo_table(spark, f"{root}/no-tables", "wide").collect() == wide
 
 
 def test_backup_restore_keeps_rows_and_types(spark, tables):

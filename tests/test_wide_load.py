@@ -78,3 +78,13 @@ def test_wide_load_matches_sql(spark, scale):
 
     tables = f"{os.environ['TEST_DATA_DIR']}/{scale}"
     assert_same_rows(wide.wide_load(spark, tables), wide.WIDE_LOAD_SQL, tables)
+
+
+def test_measures_that_do_not_fit_fail_the_load(spark):
+    """Made-up rows: a speed above the declared nine digits before the point."""
+    raw = spark.createDataFrame([("1", 5e12), ("2", 3.5)], "id string, velocity_kps double")
+    rest = [c for c in wide.table_measures(wide.WIDE_TABLE) if c != "velocity_kps"]
+    rows = raw.selectExpr("*", *[f"0D AS {c}" for c in rest])
+    with pytest.raises(ValueError, match="velocity_kps in 1 rows"):
+        wide.require_fitting(rows)
+    assert wide.require_fitting(rows.filter("id = '2'")).count() == 1
