@@ -26,6 +26,8 @@ from closepass.runtime import read_table
 PASSAGE_BYTES = 400
 # Places within a block of texts take so many bits beside the hash of an n-gram.
 PLACE_BITS = 28
+# So many of the most frequent hashes, a list small enough to broadcast at any size, are spread over so many parts in joins.
+FREQUENT, SPREAD = 1000, 64
 # Neighbouring starts of passages: the first, how many, the way from it to the anchor, whether they are still to be
 # decided, and the hashes of what all their passages share and of all they cover.
 STRETCH = "key long, begin int, starts int, lead int, wanted boolean, core long, whole long"
@@ -110,6 +112,22 @@ def divided(pieces: DataFrame, length: int, size: int) -> DataFrame:
     return pieces.select("key", "begin", "starts", "lead", "wanted", "bytes").mapInArrow(divide, STRETCH)
 
 
+def _joined(stretches: DataFrame, found: DataFrame, on: list[str]) -> DataFrame:
+    """Join stretches with ``found``, which has one row and a count, ``times``, for each ``on``.
+
+    A very common passage would fill one task, so the most frequent rows of
+    ``found`` are repeated in SPREAD parts and their stretches dealt over these.
+    """
+    frequent = found.orderBy(F.desc("times"), *on).limit(FREQUENT).select(*on, F.lit(True).alias("frequent"))
+    dealt = stretches.join(F.broadcast(frequent), on, "left").withColumn(
+        "part", F.expr(f"if(frequent, pmod(xxhash64(key, begin), {SPREAD}), 0L)")
+    )
+    parts = found.join(F.broadcast(frequent), on, "left").withColumn(
+        "part", F.explode(F.expr(f"if(frequent, sequence(0L, {SPREAD - 1}L), array(0L))"))
+    )
+    return dealt.drop("frequent").join(parts.drop("frequent", "times"), [*on, "part"]).drop("part")
+
+
 def compared(stretches: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     """Compare stretches of one core as wholes.
 
@@ -118,12 +136,12 @@ def compared(stretches: DataFrame, length: int) -> tuple[DataFrame, DataFrame]:
     It is ``wanted`` if nothing has been found out about it yet.
     """
     cores = stretches.groupBy("core").agg(F.count("*").alias("times"), (F.min("whole") != F.max("whole")).alias("mixed"))
-    shared = stored(stretches.join(cores.filter("times > 1").select("core", "mixed"), "core"), "shared")
+    shared = stored(_joined(stretches, checkpointed(cores.filter("times > 1")), ["core"]), "shared")
     mixed = shared.filter("mixed")
     kinds = checkpointed(
         mixed.groupBy("core", "whole").agg(F.count("*").alias("times"), F.min(F.struct("key", "begin", "starts", "lead", "wanted")).alias("one"))
     )
-    again = shared.filter("not mixed").unionByName(mixed.join(kinds.filter("times > 1").select("core", "whole"), ["core", "whole"]))
+    again = shared.filter("not mixed").unionByName(_joined(mixed, kinds.filter("times > 1").drop("one"), ["core", "whole"]))
     spans = again.filter("wanted").select("key", "begin", (F.col("begin") + F.col("starts") - 1 + length).alias("end"))
     return spans, kinds.select("one.*", "times").withColumn("wanted", F.expr("wanted and times = 1")).drop("times")
 
