@@ -134,44 +134,20 @@ def record_responses(spark: SparkSession, tables_dir: str, root: str) -> tuple[s
     return ends[0], ends[-1]
 
 
-def feed_fetch(
-    spark: SparkSession,
-    tables_dir: str,
-    start_date: str | None = None,
-    end_date: str | None = None,
-    slice_days: int = 7,
-    work_dir: str | None = None,
-) -> DataFrame:
-    """Fetch a date range in parallel, non-overlapping slices and land the responses.
-
-    Here the transport replays recorded responses (derived from the fetched
-    pages) instead of calling the remote service; the slicing, retries and
-    landing are those used against the service.  By default the range runs
-    from six days before the first recorded end date to the last one, so each
-    seven-day slice ends on a recorded end date.
+def feed_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land the newest usable response for every feed date: one row per date with its records as JSON texts.
+
+    Every fetched page counts, whatever range it was requested for.  A page
+    that lists nothing for a date is taken only if no other has records for
+    it; of equally new pages the one with the larger id is taken.  Requests to
+    the service itself go through the data source in
+    ``closepass.sources.feed_source``.
     """
-    from closepass.sources.feed_source import register
-
-    work_dir = work_dir or runtime.new_run_dir(spark, "fetch")
-    first_end, last_end = record_responses(spark, tables_dir, f"{work_dir}/recorded")
-    if start_date is None:
-        import datetime as dt
-
-        start_date = (dt.date.fromisoformat(first_end) - dt.timedelta(days=slice_days - 1)).isoformat()
-    end_date = end_date or last_end
-    register(spark)
-    fetched = (
-        spark.read.format("closepass_feed")
-        .option("start_date", start_date)
-        .option("end_date", end_date)
-        .option("slice_days", str(slice_days))
-        .option("transport", "replay")
-        .option("root", f"{work_dir}/recorded")
-        .option("backoff_seconds", "0.1")
-        .load()
-    )
-    landed = f"{work_dir}/landed"
-    fetched.write.mode("overwrite").parquet(landed)
+    fetch = ["page_id", "request_start", "request_end", "http_status", "fetched_at"]
+    days = feed.raw_day_lists(_pages(spark, tables_dir), fetch).filter(F.col("records").isNotNull())
+    newest = days.groupBy("date").agg(F.max(F.struct(F.size("records") > 0, "fetched_at", *fetch[:-1], "records")).alias("newest"))
+    landed = f"{runtime.new_run_dir(spark, 'fetch')}/landed"
+    newest.select("date", *(f"newest.{name}" for name in [*fetch, "records"])).write.parquet(landed)
     return spark.read.parquet(landed)
 
 

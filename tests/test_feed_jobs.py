@@ -242,3 +242,14 @@ def test_number_types_and_quoted_numbers(spark, tmp_path):
     for path, want in {"id": [None, None], "h": [20.0, 19.0], "deep.x": [1.5, None], "deep.t": [None, None], "id.x": [None, None]}.items():
         rows = fj.nested_lookup(spark, str(tmp_path), path).orderBy("record_index").collect()
         assert [r.value for r in rows] == want, path
+
+
+def test_feed_fetch_lands_every_date_from_its_newest_page(spark, tables):
+    newest = {}
+    for p in _pages(tables):
+        st, doc = _status(p[5])
+        for date, recs in doc["near_earth_objects"].items() if st == "ok" else ():
+            if isinstance(recs, list):
+                newest[date] = max(newest.get(date, ()), (len(recs) > 0, p[4], p[0], len(recs)))
+    got = fj.feed_fetch(spark, tables).select("date", "page_id", F.size("records")).collect()
+    assert sorted(map(tuple, got)) == sorted((date, page[2], page[3]) for date, page in newest.items())
