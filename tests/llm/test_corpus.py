@@ -100,6 +100,15 @@ def test_later_line_runs_go(docs, texts):
     assert rows[first].text == "a\nb\nc\nd" and rows[first + 1].text == "x\ny" and rows[0].text is None
 
 
+def test_later_copies_of_one_or_two_long_lines_go(spark):
+    """Made-up lines: a run counts by its bytes if it has few lines, and all of its lines go."""
+    long, half, other = "long line " * 20, "half a run " * 10, "another half " * 8
+    texts = [f"a\n{long}\nb", long, f"{half}\n{other}", f"c\n{half}\n{other}\nd", f"{half}\nshort", f"{long}\nb\ne", "b"]
+    rows = line_dedup.drop_repeated_lines(spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate(texts)], SCHEMA))
+    got = [r.text for r in rows.orderBy("doc_id").collect()]
+    assert got == [texts[0], "", texts[2], "c\nd", texts[4], "e", "b"]
+
+
 def test_near_copies_share_a_group(docs, texts):
     rows = {r.doc_id: r for r in near_dedup.group_near_duplicates(docs).collect()}
     assert len(rows) == len(texts)
