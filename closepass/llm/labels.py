@@ -14,6 +14,15 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(FOLDS)) == HELD_OUT_FOLD, F.lit(False))
 
 
+def usable_labels(labels: DataFrame, label: str) -> DataFrame:
+    """``doc_id`` and ``label`` (0 or 1) of every labelled document that may be learnt from."""
+    return (
+        labels.filter(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+        .groupBy("doc_id")
+        .agg(F.max(label).alias("label"))
+    )
+
+
 def learning_sample(
     docs: DataFrame, labels: DataFrame, label: str, columns: list[str], per_class: int, longest: int
 ) -> tuple[pd.DataFrame, float]:
@@ -23,11 +32,7 @@ def learning_sample(
     ``longest`` characters, by the hash of their id, so the same rows come
     whatever the partitioning.  ``columns`` are the document columns returned.
     """
-    usable = (
-        labels.filter(F.col(label).isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-        .groupBy("doc_id")
-        .agg(F.max(label).alias("label"))
-    )
+    usable = usable_labels(labels, label)
     counts = {r.label: r["count"] for r in usable.groupBy("label").count().collect()}
     chosen = None
     for value in (0, 1):

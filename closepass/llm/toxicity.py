@@ -2,8 +2,11 @@
 
 A word is the mean of the vectors of its character n-grams and of itself, a
 text the mean of its words, and a linear softmax layer on top gives the score.
-Vectors and layer are trained together with numpy on a bounded sample.  For
-scoring, both fold into one number per n-gram.
+How many texts of each label hold an n-gram is counted over all labelled texts;
+the counts choose the n-grams that get a vector and where it starts, so one too
+rare for the sample is known too.  Vectors and layer are then trained together
+with numpy on a bounded sample.  For scoring, both fold into one number per
+n-gram.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from closepass.llm.labels import held_out, learning_sample
+from closepass.llm.labels import held_out, learning_sample, usable_labels
 from closepass.llm.texts import PrefixHash, blocks, flat_texts, mix, spread
 from closepass.llm.words import Words, read_words
 from closepass.runtime import read_table
@@ -92,46 +95,80 @@ def _text_shares(words: Words, count: int) -> tuple[np.ndarray, np.ndarray, np.n
     return (key // BUCKETS).astype(np.int32), (key % BUCKETS).astype(np.int32), share.astype(np.float32)
 
 
-def _telling_shares(texts: list[str], labels: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """As :func:`_text_shares`, for all texts and the buckets that tell the labels apart."""
-    parts, held = [], np.zeros((2, BUCKETS))
+def count_texts(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
+    """How many of the texts of label 0 and of label 1 hold each n-gram bucket."""
+    held = np.zeros((2, BUCKETS), np.int64)
+    _, offsets = flat_texts(texts)
+    for a, b in blocks(offsets, texts=FIT_TEXTS):
+        words, count = read_words(texts.slice(a, b - a))
+        if len(words.word):
+            text, bucket, _ = _text_shares(words, count)
+            for value in (0, 1):
+                held[value] += np.bincount(bucket[labels[a + text] == value], minlength=BUCKETS)
+    return held
+
+
+def telling_ngrams(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets that tell the labels apart in all texts that may be learnt from, and the log odds of label 1 in each."""
+    usable = usable_labels(labels, "toxic")
+    each = {r.label: r["count"] for r in usable.groupBy("label").count().collect()}
+    if len(each) < 2:
+        return np.zeros(0, np.int64), np.zeros(0)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = np.zeros((2, BUCKETS), np.int64)
+        for batch in batches:
+            held += count_texts(batch.column(0).fill_null(""), batch.column(1).to_numpy(zero_copy_only=False))
+        bucket = np.flatnonzero(held.sum(0))
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in (bucket, held[0, bucket], held[1, bucket])], ["bucket", "held0", "held1"])
+
+    counts = docs.select("doc_id", "text").join(usable, "doc_id").select("text", "label").mapInArrow(run, "bucket long, held0 long, held1 long")
+    counts = counts.groupBy("bucket").agg(F.sum("held0").alias("held0"), F.sum("held1").alias("held1"))
+    total = each[0] + each[1]
+    common = (F.col("held0") + F.col("held1")) / total
+    noise = F.sqrt(F.greatest(common * (1 - common), F.lit(1 / total)) * (1 / each[0] + 1 / each[1]))
+    telling = F.abs(F.col("held1") / each[1] - F.col("held0") / each[0]) >= CLEAR * noise
+    rows = counts.filter(telling & (F.col("held0") + F.col("held1") >= LEAST_TEXTS)).toPandas().sort_values("bucket")  # BUCKETS rows at most
+    odds = np.log((rows.held1 + 0.5) / (each[1] + 1)) - np.log((rows.held0 + 0.5) / (each[0] + 1))
+    return rows.bucket.to_numpy(np.int64), odds.to_numpy(np.float64)
+
+
+def _known_shares(texts: list[str], known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As :func:`_text_shares`, for all texts and the buckets ``known``, given by their places in it."""
+    place = np.full(BUCKETS, -1, np.int32)
+    place[known] = np.arange(len(known))
+    parts = [(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.float32))]
     for first in range(0, len(texts), FIT_TEXTS):
         words, count = read_words(pa.array(texts[first : first + FIT_TEXTS], pa.large_string()))
         if len(words.word):
             text, bucket, share = _text_shares(words, count)
-            parts.append((text + first, bucket, share))
-            for value in (0, 1):
-                held[value] += np.bincount(bucket[labels[text + first] == value], minlength=BUCKETS)
-    if not parts:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
-    each, count = np.bincount(labels, minlength=2), len(labels)
-    common = held.sum(0) / count
-    noise = np.sqrt(np.maximum(common * (1 - common), 1 / count) * (1 / each).sum())
-    telling = (np.abs(held[1] / each[1] - held[0] / each[0]) >= CLEAR * noise) & (held.sum(0) >= LEAST_TEXTS)
-    kept = [tuple(x[telling[part[1]]] for x in part) for part in parts]
-    return tuple(np.concatenate(x) for x in zip(*kept))
+            kept = place[bucket] >= 0
+            parts.append((text[kept] + np.int32(first), place[bucket[kept]], share[kept]))
+    return tuple(np.concatenate(x) for x in zip(*parts))
 
 
 def _weighted_sums(source: np.ndarray, target: np.ndarray, weight: np.ndarray, size: int):
     """A function that adds up rows of a matrix: ``out[target] += weight * matrix[source]``."""
     order = np.argsort(target, kind="stable")
     present, start = np.unique(target[order], return_index=True)
-    source, weight = source[order], weight[order, None]
+    source, weight = source[order], weight[order]
 
     def apply(matrix: np.ndarray) -> np.ndarray:
         out = np.zeros((size, matrix.shape[1]))
         if len(start):
-            out[present] = np.add.reduceat(matrix[source] * weight, start)
+            for i, column in enumerate(np.ascontiguousarray(matrix.T)):  # one at a time, to save memory
+                out[present, i] = np.add.reduceat(column[source] * weight, start)
         return out
 
     return apply
 
 
-def fit(texts: list[str], labels: np.ndarray, share: float, seed: int = 7) -> ToxicityModel:
+def fit(texts: list[str], labels: np.ndarray, share: float, known: np.ndarray, known_odds: np.ndarray, seed: int = 7) -> ToxicityModel:
     """Train n-gram vectors and softmax layer together.
 
     ``share``: how common label 1 is among all documents; the sample may hold
-    another mix.  N-grams that are as common under either label keep no vector.
+    another mix.  Only the n-gram buckets ``known`` get a vector.  It starts from
+    their log odds ``known_odds`` and stays there if no text of the sample has it.
     Without both labels every text gets the score ``share``.
     """
     share = min(max(share, 1e-4), 1 - 1e-4)
@@ -139,13 +176,14 @@ def fit(texts: list[str], labels: np.ndarray, share: float, seed: int = 7) -> To
     if len(np.unique(labels)) < 2:
         return model
     count = len(texts)
-    text, bucket, part = _telling_shares(texts, labels)
-    known, gram = np.unique(bucket, return_inverse=True)
+    text, gram, part = _known_shares(texts, known)
     part = part * 50  # telling words are few in a text, so its mean is small
     to_texts, to_grams = _weighted_sums(gram, text, part, count), _weighted_sums(text, gram, part, len(known))
 
     rng = np.random.default_rng(seed)
     vectors, layer, bias = rng.normal(0, 0.01, (len(known), DIMENSIONS)), rng.normal(0, 1, (DIMENSIONS, 2)), np.zeros(2)
+    apart = layer[:, 1] - layer[:, 0]
+    vectors += known_odds[:, None] * apart / (apart @ apart)
     target = np.eye(2)[labels]
     balance = (1 / target.sum(0))[labels][:, None] / 2
     moments = [(np.zeros_like(p), np.zeros_like(p)) for p in (vectors, layer, bias)]
@@ -181,9 +219,9 @@ def _calibrate(model: ToxicityModel, texts: list[str], labels: np.ndarray, share
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Fit on up to SAMPLE_PER_CLASS labelled texts of each label, none of them held out."""
+    """Count n-grams in all labelled texts that are not held out, and fit on up to SAMPLE_PER_CLASS of each label."""
     sample, share = learning_sample(docs, labels, "toxic", ["text"], SAMPLE_PER_CLASS, SAMPLE_CHARS)
-    return fit(sample.text.tolist(), sample.label.to_numpy(np.int64), share)
+    return fit(sample.text.tolist(), sample.label.to_numpy(np.int64), share, *telling_ngrams(docs, labels))
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:

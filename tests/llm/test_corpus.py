@@ -157,6 +157,22 @@ def test_held_out_accuracy(spark, job, label, guess):
     assert (tested[guess].astype(int) == tested[label]).mean() > 0.97
 
 
+def test_words_too_rare_for_the_sample_are_learnt(spark, monkeypatch):
+    """Made-up texts and labels: 'zzyzx' stands for a toxic word in one of 50 toxic texts, 'grawlix' for a common one."""
+    monkeypatch.setattr(toxicity, "SAMPLE_PER_CLASS", 100)
+    rng = random.Random(3)
+    rows = []
+    for i in range(6000):
+        toxic = int(i % 4 == 0)
+        bad = ["zzyzx" if i % 200 == 0 else "grawlix"] * toxic
+        rows.append((i, " ".join([*rng.choices(WORDS, k=20), *bad]), toxic))
+    table = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = toxicity.learn(table.select("doc_id", "text"), table.select("doc_id", "toxic"))
+    plain = " ".join(WORDS)
+    scores = model.score(pa.array([plain, plain + " zzyzx", plain + " grawlix"]))
+    assert scores[0] < toxicity.THRESHOLD <= min(scores[1:])
+
+
 def test_empty_tables_give_no_rows(empty):
     assert bpe.encode_documents(empty).count() == 0
     assert exact_dedup.mark_copies(empty).count() == 0
