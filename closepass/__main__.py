@@ -18,17 +18,23 @@ from pyspark.sql import SparkSession
 
 from closepass.plans import (
     batch,
+    catch_up,
     domain_reports,
     feed_jobs,
     file_jobs,
+    history,
     record_jobs,
     staged_jobs,
     table_reports,
     wide,
 )
+from closepass.streaming import alerts
 from closepass.streaming import jobs as streaming_jobs
 
-MODULES = [batch, domain_reports, feed_jobs, file_jobs, record_jobs, staged_jobs, table_reports, wide, streaming_jobs]
+MODULES = [
+    batch, catch_up, domain_reports, feed_jobs, file_jobs, history, record_jobs, staged_jobs, table_reports, wide,
+    alerts, streaming_jobs,
+]
 
 
 def find_job(name: str):

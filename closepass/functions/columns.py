@@ -29,14 +29,6 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def nested_lookup(c: Column | str, *keys: str) -> Column:
-    """Follow struct fields / map keys; a missing level gives null."""
-    out = _col(c)
-    for k in keys:
-        out = out[k]
-    return out
-
-
 def array_element(c: Column | str, i: int | Column) -> Column:
     """Zero-based element of an array; out of range or negative gives null."""
     idx = F.lit(i) if isinstance(i, int) else i
@@ -146,14 +138,6 @@ def format_datetime(ts: Column | str, pattern: str, session_zone: str = "UTC") -
     return F.date_format(utc_wall_clock(ts, session_zone), pattern)
 
 
-def json_encode(c: Column | str) -> Column:
-    return F.to_json(_col(c))
-
-
-def json_decode(c: Column | str, schema: T.DataType) -> Column:
-    return F.from_json(_col(c), schema)
-
-
 def case_indicator(predicate: Column) -> Column:
     """1 when the predicate holds; 0 when it is false or null."""
     return F.when(predicate, F.lit(1)).otherwise(F.lit(0))

@@ -1,4 +1,4 @@
-"""Choosing one row per key and merging batches into a keyed table.
+"""Choosing one row per key, within a batch and across loads.
 
 One row per key is chosen with ``max`` over a struct whose leading fields
 encode the preference order.  ``max`` is a declarative aggregate, so Spark
@@ -9,15 +9,12 @@ task, which a ``row_number`` window would do.
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from closepass.functions.columns import cast_decimal, descending_text_key, timestamp_literal
-from closepass.schemas import BATCH_TABLE, BATCH_TABLE_COLUMNS
+from closepass.functions.columns import cast_decimal, descending_text_key
+from closepass.schemas import BATCH_TABLE
 
 
 def to_table_types(rows: DataFrame, layout: T.StructType = BATCH_TABLE) -> DataFrame:
@@ -63,87 +60,33 @@ BATCH_ROW_PREFERENCE = (
 )
 
 
-def pick_per_key(rows: DataFrame, key: str, prefer: tuple[tuple[str, str], ...]) -> DataFrame:
-    """One row per key: the greatest by ``prefer``; remaining ties go to the greatest row."""
-    payload = [c for c in rows.columns if c != key]
+def pick_per_key(rows: DataFrame, key: str | list[str], prefer: tuple[tuple[str, str], ...]) -> DataFrame:
+    """One row per key (a column or several): the greatest by ``prefer``; remaining ties go to the greatest row."""
+    keys = [key] if isinstance(key, str) else key
+    payload = [c for c in rows.columns if c not in keys]
     ranked = F.struct(*preference(*prefer), F.struct(*payload).alias("_row"))
     return (
-        rows.groupBy(key)
+        rows.groupBy(*keys)
         .agg(F.max(ranked).alias("_best"))
-        .select(key, *[F.col("_best._row")[c].alias(c) for c in payload])
+        .select(*keys, *[F.col("_best._row")[c].alias(c) for c in payload])
         .select(*rows.columns)
     )
 
 
-def split_stored(stored: DataFrame, batch: DataFrame, key: str = "id") -> tuple[DataFrame, DataFrame]:
-    """(stored rows whose key is in the batch, stored rows whose key is not).
+def fold_loads(rows: DataFrame, key: str, prefer: tuple[tuple[str, str], ...], load: str = "load") -> DataFrame:
+    """One row per key out of the rows of several loads, each load named in the column ``load``.
 
-    Semi and anti joins against the batch's keys: the batch side is the
-    build side, so adaptive execution broadcasts it once its measured size
-    is small and the stored table is scanned without being shuffled.
-    """
-    keys = batch.select(key)
-    return stored.join(keys, key, "left_semi"), stored.join(keys, key, "left_anti")
-
-
-def _merge_touched(
-    touched: DataFrame,
-    batch: DataFrame,
-    take_batch: Callable[[], Column],
-    created_at: Column,
-    key: str,
-    columns: list[str],
-    prefer: tuple[tuple[str, str], ...] | None = None,
-) -> DataFrame:
-    s = touched.select(*columns).withColumn("_s", F.lit(True))
-    b = batch.drop("created_at").withColumn("_b", F.lit(True))
-    if prefer is not None:
-        s = s.withColumn("_rank", F.struct(*preference(*prefer)))
-        b = b.withColumn("_rank", F.struct(*preference(*prefer)))
-    joined = s.alias("s").join(b.alias("b"), on=key, how="full_outer")
-    chosen = take_batch()
-    out = []
-    for c in columns:
-        if c == key:
-            out.append(F.col(key))
-        elif c == "created_at":
-            out.append(F.coalesce(F.col("s.created_at"), created_at).alias(c))
-        else:
-            out.append(F.when(chosen, F.col(f"b.{c}")).otherwise(F.col(f"s.{c}")).alias(c))
-    return joined.select(*out)
-
-
-def upsert(
-    stored: DataFrame,
-    batch: DataFrame,
-    load_time: dt.datetime | str,
-    on_conflict: str = "update",
-    key: str = "id",
-    columns: list[str] = BATCH_TABLE_COLUMNS,
-) -> DataFrame:
-    """Merge a batch with one row per key into the stored rows.
-
-    ``update``: batch rows replace stored rows of the same key, keeping the
-    stored ``created_at``.  ``ignore``: stored rows stay; only new keys are
-    inserted.  New keys get ``created_at`` = ``load_time``.  (``error`` is
-    checked by the caller before merging and then behaves as an insert.)
-
-    Only the stored rows whose key is in the batch meet the batch in a join;
-    the rest pass through an anti join, so the stored table is not shuffled
-    when the batch is small.
+    The greatest row by ``prefer`` holds; remaining ties go to the greatest in
+    the other columns.  ``created_at`` has no say in this and comes from the
+    key's first load.
     """
-    if on_conflict not in ("update", "ignore", "error"):
-        raise ValueError(f"unknown on_conflict policy {on_conflict!r}")
-    touched, untouched = split_stored(stored.select(*columns), batch, key)
-
-    def take_batch():
-        cond = F.col("b._b").isNotNull()
-        if on_conflict == "ignore":
-            cond = cond & F.col("s._s").isNull()
-        return cond
-
-    merged = _merge_touched(touched, batch, take_batch, timestamp_literal(load_time), key, columns)
-    return untouched.unionByName(merged)
+    own = [c for c in rows.columns if c not in (key, load, "created_at")]
+    folds = [F.max(F.struct(*preference(*prefer), F.struct(*own).alias("_row"))).alias("_best")]
+    created = []
+    if "created_at" in rows.columns:
+        folds.append(F.min(F.struct(load, "created_at")).alias("_first"))
+        created = [F.col("_first.created_at")]
+    return rows.groupBy(key).agg(*folds).select(key, *[F.col("_best._row")[c].alias(c) for c in own], *created)
 
 
 # Which row of an id is kept when records stream in: the greatest by run date,
@@ -156,25 +99,3 @@ STREAM_ROW_PREFERENCE = (
     ("name", "min_nulls_last"),
 )
 
-
-def keep_greatest(
-    stored: DataFrame,
-    batch: DataFrame,
-    load_time: Column,
-    prefer: tuple[tuple[str, str], ...] = STREAM_ROW_PREFERENCE,
-    key: str = "id",
-    columns: list[str] = BATCH_TABLE_COLUMNS,
-) -> DataFrame:
-    """Merge where the greater row by ``prefer`` wins and the stored row wins ties.
-
-    Taking the greatest is associative and commutative, so the result does
-    not depend on arrival order and replaying a batch changes nothing.  As in
-    ``upsert``, only stored rows whose key is in the batch are joined.
-    """
-    touched, untouched = split_stored(stored.select(*columns), batch, key)
-
-    def take_batch():
-        return F.col("b._b").isNotNull() & (F.col("s._s").isNull() | (F.col("b._rank") > F.col("s._rank")))
-
-    merged = _merge_touched(touched, batch, take_batch, load_time, key, columns, prefer)
-    return untouched.unionByName(merged)

@@ -20,7 +20,7 @@ from closepass.operators import feed as feed_ops
 from closepass.schemas import BATCH_TABLE, BATCH_TABLE_COLUMNS, LANDED_RECORD_WITH_TIME, PROCESSED_COLUMNS
 from closepass.plans.sql_parts import decimal_text, number_text
 from closepass.sources import files, staged
-from closepass.sources.store import VersionedTable
+from closepass.sources.loads import LoadTable, load_name
 
 
 def records_for_run(spark: SparkSession, tables_dir: str, run_date: str) -> DataFrame:
@@ -80,11 +80,27 @@ def best_per_id(typed: DataFrame) -> DataFrame:
     return keyed.pick_per_key(typed, "id", keyed.BATCH_ROW_PREFERENCE)
 
 
-def loaded_table(spark: SparkSession, tables_dir: str, root: str) -> VersionedTable:
-    """A versioned table whose first version is the given loaded table (no copy)."""
-    table = VersionedTable(spark, root, BATCH_TABLE)
-    table.adopt(runtime.table_path(tables_dir, "neo_loaded"))
-    return table
+def loaded_table(spark: SparkSession, tables_dir: str, root: str) -> LoadTable:
+    """The loaded table with further loads under ``root``; what it holds so far is read in place."""
+    return LoadTable(spark, root, BATCH_TABLE, base=runtime.table_path(tables_dir, "neo_loaded"))
+
+
+def rows_to_load(
+    typed: DataFrame, table: LoadTable, load_time: dt.datetime | str, on_conflict: str = "update"
+) -> DataFrame:
+    """What a batch adds to the table, one row per id, under a conflict policy.
+
+    ``update``: all of its ids.  ``ignore``: only ids that the table lacks.
+    ``error``: all, if no id repeats or is stored already; else the load fails.
+    """
+    if on_conflict not in ("update", "ignore", "error"):
+        raise ValueError(f"unknown on_conflict policy {on_conflict!r}")
+    if on_conflict == "error" and constraints.key_violations(typed, table.loads()).limit(1).count() > 0:
+        raise ValueError("the batch breaks the primary key on id; table unchanged")
+    batch = best_per_id(typed)
+    if on_conflict == "ignore":
+        batch = batch.join(table.loads().select("id").join(batch.select("id"), "id", "left_semi"), "id", "left_anti")
+    return batch.withColumn("created_at", timestamp_literal(load_time))
 
 
 # -- weekly_load ---------------------------------------------------------------
@@ -93,7 +109,7 @@ def loaded_table(spark: SparkSession, tables_dir: str, root: str) -> VersionedTa
 def weekly_run(
     spark: SparkSession,
     records: DataFrame,
-    table: VersionedTable,
+    table: LoadTable,
     run_date: str,
     load_time: dt.datetime | str,
     work_dir: str,
@@ -105,8 +121,8 @@ def weekly_run(
     of broken column rules, both observed on the writes rather than counted
     in extra passes) is kept under ``quality/``.
 
-    Reruns are idempotent: landing and publishing overwrite the run's own
-    folders, and upserting the same batch again changes nothing.
+    Reruns are idempotent: landing, publishing and loading overwrite the run's
+    own folders, and loading the same batch again later changes nothing.
     """
     landed_path = files.land_raw(records.drop("landed_at"), f"{work_dir}/landing", run_date)
     landed = files.read_raw_json(spark, landed_path)
@@ -120,14 +136,9 @@ def weekly_run(
 
     typed, rejected = prepare_batch(processed, run_date)
     rejected_count = Observation("rejected")
-    table.write_rejects(rejected.observe(rejected_count, F.count(F.lit(1)).alias("rows")), run_date)
-    batch = best_per_id(typed)
-    stored = table.read()
-    if on_conflict == "error":
-        violations = constraints.key_violations(typed, stored)
-        if violations.limit(1).count() > 0:
-            raise ValueError(f"batch {run_date} breaks the primary key on id")
-    table.commit(keyed.upsert(stored, batch, load_time, on_conflict))
+    load = load_name(load_time, run_date)
+    table.write_rejects(rejected.observe(rejected_count, F.count(F.lit(1)).alias("rows")), load)
+    table.write(rows_to_load(typed, table, load_time, on_conflict), load)
     quality = reports.batch_quality(table.read(), run_date)
     quality.withColumns(
         {
@@ -166,7 +177,7 @@ def records_from_responses(pages: DataFrame, run_date: str, landed_at: dt.dateti
 
 def fetch_and_load(
     spark: SparkSession,
-    table: VersionedTable,
+    table: LoadTable,
     run_date: str,
     load_time: dt.datetime | str,
     work_dir: str,
@@ -223,7 +234,7 @@ def load_staged_batch(
     tables_dir: str,
     batch_date: str = runtime.DEFAULT_RUN_DATE,
     load_time: dt.datetime | str = runtime.DEFAULT_LOAD_TIME,
-    table: VersionedTable | None = None,
+    table: LoadTable | None = None,
 ) -> DataFrame:
     """Rows of one staged batch ready to append; fails naming the batch when none are staged.
 
@@ -231,44 +242,26 @@ def load_staged_batch(
     """
     ready = clean_staged(staged_batch(spark, tables_dir, batch_date), batch_date, load_time)
     if table is not None:
-        append_staged(spark, ready, table)
+        append_staged(spark, ready, table, load_name(load_time, batch_date))
     return ready
 
 
-def append_staged(
-    spark: SparkSession,
-    ready: DataFrame,
-    table: VersionedTable,
-) -> None:
+def append_staged(spark: SparkSession, ready: DataFrame, table: LoadTable, load: str) -> None:
     """Append a ready batch only when no id repeats in it or exists in the table.
 
     The batch is staged in a folder of this run, so it is computed once.  On a
     conflict the run fails, and the table and the staged folder stay; the
-    folder is removed only after the new version is in place.
+    folder is removed only after the load is in.
     """
     staged_dir = runtime.new_run_dir(spark, "staged")
     keyed.to_table_types(ready).write.parquet(staged_dir)
     typed = spark.read.schema(BATCH_TABLE).parquet(staged_dir)
-    stored = table.read()
-    if constraints.key_violations(typed, stored).limit(1).count() > 0:
+    if constraints.key_violations(typed, table.loads()).limit(1).count() > 0:
         raise ValueError("batch repeats an id or collides with a stored id; table unchanged")
-    table.commit(stored.unionByName(typed))
+    table.write(typed, load)
     runtime.delete_own_path(spark, staged_dir)
 
 
-def merge_staged(
-    stored: DataFrame,
-    ready: DataFrame,
-    load_time: dt.datetime | str,
-    on_conflict: str,
-) -> tuple[DataFrame, DataFrame]:
-    """(merged table rows, key violations) for a ready staged batch."""
-    valid, _ = constraints.split_valid(ready.drop("created_at"))
-    typed = keyed.to_table_types(valid)
-    violations = constraints.key_violations(typed, stored)
-    return keyed.upsert(stored, best_per_id(typed), load_time, on_conflict), violations
-
-
 def merge_by_key(
     spark: SparkSession,
     tables_dir: str,
@@ -281,16 +274,24 @@ def merge_by_key(
     work_dir = work_dir or runtime.new_run_dir(spark, "merge")
     table = loaded_table(spark, tables_dir, f"{work_dir}/table")
     ready = load_staged_batch(spark, tables_dir, batch_date, load_time)
-    merged, violations = merge_staged(table.read(), ready, load_time, on_conflict)
-    if on_conflict == "error" and violations.limit(1).count() > 0:
-        raise ValueError(f"batch {batch_date} breaks the primary key on id; table unchanged")
-    table.commit(merged)
+    valid, _ = constraints.split_valid(ready.drop("created_at"))
+    table.write(
+        rows_to_load(keyed.to_table_types(valid), table, load_time, on_conflict), load_name(load_time, batch_date)
+    )
     return table.read()
 
 
 # -- full history --------------------------------------------------------------
 
-HISTORY_PREFERENCE = (("batch_date", "max"),) + keyed.BATCH_ROW_PREFERENCE
+
+def prepare_records(records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Clean, validate and type landed records of any runs, each with its own run date.
+
+    Returns (valid rows in table types, rejected rows with the rule each broke).
+    """
+    processed = extract.to_processed(records, extra=["batch_date"])
+    valid, rejected = constraints.split_valid(clean.clean_batch_rows(processed, nan_magnitude_to_null=True))
+    return keyed.to_table_types(valid), rejected
 
 
 def full_history_backfill(
@@ -304,20 +305,16 @@ def full_history_backfill(
     Applying the update policy batch after batch keeps, per id, the row of
     its latest batch (chosen within it as the weekly run chooses).  That is
     one aggregation over all batches, so no batch waits for another.
+    The table is written whole, to a new folder.
     """
     work_dir = work_dir or runtime.new_run_dir(spark, "backfill")
-    records = runtime.read_table(spark, tables_dir, "neo_records")
-    processed = extract.to_processed(records, extra=["batch_date"])
-    cleaned = clean.clean_batch_rows(processed, nan_magnitude_to_null=True)
-    valid, rejected = constraints.split_valid(cleaned)
-    typed = keyed.to_table_types(valid)
-    best = keyed.pick_per_key(typed, "id", HISTORY_PREFERENCE).withColumn(
+    typed, rejected = prepare_records(runtime.read_table(spark, tables_dir, "neo_records"))
+    best = keyed.pick_per_key(typed.drop("created_at"), "id", keyed.STREAM_ROW_PREFERENCE).withColumn(
         "created_at", timestamp_literal(load_time)
     )
-    table = VersionedTable(spark, f"{work_dir}/table", BATCH_TABLE)
-    table.write_rejects(rejected, "all")
-    table.commit(best.select(*BATCH_TABLE_COLUMNS))
-    return table.read()
+    rejected.write.parquet(f"{work_dir}/rejected")
+    best.select(*BATCH_TABLE_COLUMNS).write.parquet(f"{work_dir}/table")
+    return spark.read.schema(BATCH_TABLE).parquet(f"{work_dir}/table")
 
 
 # -- the same results in SQL (DuckDB dialect) --------------------------------------------

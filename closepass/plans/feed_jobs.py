@@ -114,26 +114,6 @@ def infer_record_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merged.select("column_name", name.alias("data_type"), "records_with_field")
 
 
-def record_responses(spark: SparkSession, tables_dir: str, root: str) -> tuple[str, str]:
-    """Write the newest usable full-range response per end date as a replay folder.
-
-    Returns the first and last end dates recorded.
-    """
-    pages = _pages(spark, tables_dir)
-    full = pages.filter(
-        (F.col("http_status") == 200)
-        & (F.date_sub(F.col("request_end").cast("date"), 7) == F.col("request_start").cast("date"))
-    )
-    latest = feed.latest_responses(full).select("page_id")
-    chosen = full.join(latest, "page_id", "left_semi").select("request_end", F.col("body").alias("value"))
-    chosen.write.mode("overwrite").partitionBy("request_end").text(root)
-    # The span comes from the folder names just written, not from a second pass.
-    ends = sorted(n.split("=", 1)[1] for n in runtime.list_names(spark, root) if n.startswith("request_end="))
-    if not ends:
-        raise ValueError("no usable full-range response to record")
-    return ends[0], ends[-1]
-
-
 def feed_fetch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Land the newest usable response for every feed date: one row per date with its records as JSON texts.
 

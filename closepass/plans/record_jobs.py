@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from closepass import runtime
 from closepass.functions import columns as fn
 from closepass.operators import clean, constraints, extract, keyed, reports
-from closepass.plans.sql_parts import FIRST_APPROACH, number_text
+from closepass.plans.sql_parts import FIRST_APPROACH, FLAT_RECORD_SQL, number_text
 from closepass.plans.batch import (
     _REST,
     CLEAN_ROWS_WITH_BATCH_SQL,
@@ -167,11 +167,9 @@ SELECT id, neo_reference_id, name, absolute_magnitude_h, {HAZARD}, is_sentry_obj
 FROM neo_records
 """
 
-DEDUPE_LANDED_RECORDS_SQL = """
-SELECT id, neo_reference_id, name, date, batch_date, landed_at, CAST(count(*) AS BIGINT) AS copies,
-       absolute_magnitude_h, is_potentially_hazardous_asteroid, estimated_diameter, close_approach_data,
-       is_sentry_object, sentry_data
-FROM neo_records GROUP BY ALL
+DEDUPE_LANDED_RECORDS_SQL = f"""
+SELECT {FLAT_RECORD_SQL}, date, batch_date, landed_at, copies
+FROM (SELECT *, CAST(count(*) AS BIGINT) AS copies FROM neo_records GROUP BY ALL)
 """
 
 FEED_COVERAGE_SQL = """
@@ -274,18 +272,20 @@ FROM neo_records WHERE batch_date = '{runtime.DEFAULT_RUN_DATE}'
 """
 
 
-def dedupe_landed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each distinct raw record once, with how many copies landed.
+def distinct_records(records: DataFrame) -> DataFrame:
+    """Each distinct record once, nested columns and all, with how often it occurred as ``copies``.
 
-    A grouped count over every column, nested ones included: partial
-    aggregation collapses copies inside each task before the shuffle.  Spark
-    groups NaN with NaN and null with null.
+    A grouped count over every column: partial aggregation collapses copies
+    inside each task before the shuffle.  Spark groups NaN with NaN and null
+    with null, and tells a null group from a group of nulls.
     """
-    recs = _records(spark, tables_dir)
-    cols = recs.columns
-    lead = ["id", "neo_reference_id", "name", "date", "batch_date", "landed_at"]
-    rest = [c for c in cols if c not in lead]
-    return recs.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies")).select(*lead, "copies", *rest)
+    return records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("copies"))
+
+
+def dedupe_landed_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct raw record once with its number of copies, nested groups shown flat."""
+    found = distinct_records(_records(spark, tables_dir))
+    return extract.flatten_record(found, extra=["date", "batch_date", "landed_at", "copies"])
 
 
 def rebalance_rows(spark: SparkSession, tables_dir: str, n: int = 8) -> DataFrame:

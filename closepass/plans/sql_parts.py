@@ -27,3 +27,25 @@ def number_text(x: str) -> str:
 def decimal_text(x: str, p: int, s: int) -> str:
     """A double as DECIMAL(p, s) from its shortest text, half-up; null if it does not fit."""
     return f"TRY_CAST(CAST({x} AS VARCHAR) AS DECIMAL({p},{s}))"
+
+
+def _each_approach(path: str) -> str:
+    return f"list_transform(close_approach_data, lambda x: x.{path})"
+
+
+# A raw record with its nested groups shown flat.
+FLAT_RECORD_SQL = f"""
+       id, neo_reference_id, name, absolute_magnitude_h, is_potentially_hazardous_asteroid,
+       estimated_diameter.kilometers.estimated_diameter_min AS km_min,
+       estimated_diameter.kilometers.estimated_diameter_max AS km_max,
+       estimated_diameter.meters.estimated_diameter_min AS m_min,
+       estimated_diameter.meters.estimated_diameter_max AS m_max,
+       {_each_approach('close_approach_date')} AS ca_date,
+       {_each_approach('close_approach_date_full')} AS ca_date_full,
+       {_each_approach('epoch_date_close_approach')} AS ca_epoch,
+       {_each_approach('relative_velocity.kilometers_per_second')} AS ca_kps,
+       {_each_approach('relative_velocity.kilometers_per_hour')} AS ca_kph,
+       {_each_approach('relative_velocity.miles_per_hour')} AS ca_mph,
+       {_each_approach('miss_distance.astronomical')} AS ca_au, {_each_approach('miss_distance.lunar')} AS ca_lunar,
+       {_each_approach('miss_distance.kilometers')} AS ca_km, {_each_approach('miss_distance.miles')} AS ca_miles,
+       {_each_approach('orbiting_body')} AS ca_body, is_sentry_object, sentry_data"""

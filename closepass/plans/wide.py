@@ -19,7 +19,6 @@ from closepass.operators import clean, constraints, extract, feed, keyed, report
 from closepass.plans.sql_parts import number_text
 from closepass.schemas import WIDE_COLUMNS, WIDE_TABLE, table_measures
 from closepass.sources import files
-from closepass.sources.store import VersionedTable
 
 RAW_NULL_COLUMNS = ["id", "neo_reference_id", "name", "estimated_diameter", "close_approach_data"]
 
@@ -91,15 +90,17 @@ def wide_load(
     reports.null_profile(raw, RAW_NULL_COLUMNS).write.mode("overwrite").parquet(f"{work_dir}/null_profile")
 
     rows = require_fitting(wide_rows(raw))
-    table = VersionedTable(spark, f"{work_dir}/table", WIDE_TABLE)
+    table = f"{work_dir}/table"
     stamped = rows.withColumns({"created_at": timestamp_literal(load_time), "updated_at": timestamp_literal(load_time)})
     obs = Observation("wide_written")
-    table.commit(keyed.to_table_types(stamped, WIDE_TABLE).observe(obs, F.count(F.lit(1)).alias("n")))
+    typed = keyed.to_table_types(stamped, WIDE_TABLE).observe(obs, F.count(F.lit(1)).alias("n"))
+    typed.write.mode("overwrite").parquet(table)
     written = obs.get["n"]
-    stored = table.read().count()
+    loaded = spark.read.schema(WIDE_TABLE).parquet(table)
+    stored = loaded.count()
     if stored != written:
         raise RuntimeError(f"wide table holds {stored} rows but {written} were written")
-    reports.quality_report(table.read(), "observation_date").write.mode("overwrite").parquet(f"{work_dir}/quality")
+    reports.quality_report(loaded, "observation_date").write.mode("overwrite").parquet(f"{work_dir}/quality")
     return spark.read.schema(raw.schema).json(snapshot).transform(wide_rows).select(*WIDE_COLUMNS)
 
 

@@ -74,37 +74,6 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> bool:
-    """Write a small text file under a new name; false if the name is taken."""
-    fs, hpath, _ = _fs(spark, path)
-    fs.mkdirs(hpath.getParent())
-    if not fs.createNewFile(hpath):
-        return False
-    out = fs.create(hpath, True)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
-    return True
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    fs, hpath, jvm = _fs(spark, path)
-    if not fs.exists(hpath):
-        return None
-    stream = fs.open(hpath)
-    try:
-        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-        return "\n".join(lines)
-    finally:
-        stream.close()
-
-
 def delete_own_path(spark: SparkSession, path: str) -> None:
     """Delete a folder this run created itself (never a caller's path)."""
     fs, hpath, _ = _fs(spark, path)

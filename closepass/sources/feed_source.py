@@ -8,16 +8,12 @@ cluster and a lost executor only refetches its own slices.  Responses are
 returned as rows (range, status, fetch time, body) and are meant to be
 landed at once, so later steps and reruns never fetch again.
 
-Two transports are provided: ``http`` (the remote service; the key is sent
-as a query parameter and never appears in errors) and ``replay`` (recorded
-responses in a folder, one per end date, cut down to the slice's dates).
+The key of the service is sent as a query parameter and never appears in errors.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import json
-import os
 import time
 import urllib.error
 import urllib.parse
@@ -67,41 +63,6 @@ class HttpTransport:
             raise ConnectionError(f"feed request failed: {type(err).__name__}") from None
 
 
-class ReplayTransport:
-    """Serves a slice from a recorded response whose range ends on the slice's end date.
-
-    Recordings are read through Arrow's file systems, so the folder may be
-    local, on HDFS or in an object store.
-    """
-
-    def __init__(self, root: str):
-        self.root = root
-
-    def _read_recording(self, end: str) -> str | None:
-        from pyarrow import fs as pafs
-
-        filesystem, base = pafs.FileSystem.from_uri(self.root if "://" in self.root else f"file://{os.path.abspath(self.root)}")
-        infos = filesystem.get_file_info(pafs.FileSelector(f"{base}/request_end={end}", allow_not_found=True))
-        parts = sorted(i.path for i in infos if os.path.basename(i.path).startswith("part-"))
-        if not parts:
-            return None
-        with filesystem.open_input_stream(parts[0]) as f:
-            return f.read().decode("utf-8").strip()
-
-    def fetch(self, start: str, end: str) -> tuple[int, str]:
-        body = self._read_recording(end)
-        if body is None:
-            return 404, json.dumps({"code": 404, "error_message": f"no recording for {end}"})
-        try:
-            doc = json.loads(body)
-        except ValueError:
-            return 200, body
-        neo = doc.get("near_earth_objects") if isinstance(doc, dict) else None
-        if isinstance(neo, dict):
-            doc["near_earth_objects"] = {d: v for d, v in neo.items() if start <= d <= end}
-        return 200, json.dumps(doc)
-
-
 class FeedReader(DataSourceReader):
     def __init__(self, options: dict):
         self.options = options
@@ -119,15 +80,10 @@ class FeedReader(DataSourceReader):
         return [SlicePartition(cut[i::n]) for i in range(n)]
 
     def _transport(self):
-        kind = self.options.get("transport", "http")
-        if kind == "replay":
-            return ReplayTransport(self.options["root"])
-        if kind == "http":
-            key = self.options.get("api_key")
-            if not key:
-                raise ValueError("the http transport needs an api_key option")
-            return HttpTransport(self.options["base_url"], key, float(self.options.get("timeout", "30")))
-        raise ValueError(f"unknown transport {kind!r}")
+        key = self.options.get("api_key")
+        if not key:
+            raise ValueError("the feed source needs an api_key option")
+        return HttpTransport(self.options["base_url"], key, float(self.options.get("timeout", "30")))
 
     def read(self, partition: SlicePartition):
         transport = self._transport()
@@ -152,7 +108,7 @@ class FeedReader(DataSourceReader):
 
 
 class FeedDataSource(DataSource):
-    """``spark.read.format("closepass_feed")`` with start/end dates and a transport."""
+    """``spark.read.format("closepass_feed")`` with start and end dates, ``base_url`` and ``api_key``."""
 
     @classmethod
     def name(cls) -> str:

@@ -1,11 +1,17 @@
 """The weekly batch jobs against their SQL statements and the load rules."""
 
 import datetime as dt
+import json
+import sys
 
 import pytest
+from pyspark import cloudpickle
 
 from closepass import runtime
 from closepass.plans import batch
+from closepass.schemas import BATCH_TABLE
+from closepass.sources import feed_source
+from closepass.sources.loads import LoadTable
 from conftest import assert_same_rows, rows_of
 
 
@@ -43,11 +49,10 @@ def test_weekly_rerun_changes_nothing(spark, sf001):
 def test_error_policy_leaves_table_unchanged(spark, sf001):
     work = runtime.new_run_dir(spark, "strict")
     table = batch.loaded_table(spark, sf001, f"{work}/table")
-    before = table.current_version()
     records = batch.records_for_run(spark, sf001, runtime.DEFAULT_RUN_DATE)
     with pytest.raises(ValueError, match="primary key"):
         batch.weekly_run(spark, records, table, runtime.DEFAULT_RUN_DATE, runtime.DEFAULT_LOAD_TIME, work, "error")
-    assert table.current_version() == before
+    assert not runtime.path_exists(spark, table.root)
 
 
 def test_load_staged_batch_fails_naming_unknown_batch(spark, sf001):
@@ -66,11 +71,8 @@ def test_load_staged_batch(spark, tables):
 def test_append_staged_only_without_key_conflicts(spark, sf001):
     from pyspark.sql import functions as F
 
-    from closepass.schemas import BATCH_TABLE
-    from closepass.sources.store import VersionedTable
-
     work = runtime.new_run_dir(spark, "append")
-    table = VersionedTable(spark, f"{work}/table", BATCH_TABLE)
+    table = LoadTable(spark, f"{work}/table", BATCH_TABLE)
     table.create_if_absent()
     ready = batch.load_staged_batch(spark, sf001)
     unique = ready.dropDuplicates(["id"]).filter(F.length("id") <= 20)
@@ -79,33 +81,38 @@ def test_append_staged_only_without_key_conflicts(spark, sf001):
         return [n for n in runtime.list_names(spark, runtime.work_root(spark)) if n.startswith("staged-")]
 
     before = staged_folders()
-    batch.append_staged(spark, unique, table)
+    batch.append_staged(spark, unique, table, "first")
     assert table.read().count() == unique.count()
     assert staged_folders() == before
-    version = table.current_version()
     with pytest.raises(ValueError, match="table unchanged"):
-        batch.append_staged(spark, unique, table)
-    assert table.current_version() == version and len(staged_folders()) == len(before) + 1
+        batch.append_staged(spark, unique, table, "second")
+    assert table.loads().count() == unique.count() and len(staged_folders()) == len(before) + 1
     with pytest.raises(ValueError, match="table unchanged"):
         batch.load_staged_batch(spark, sf001, table=table)
-    assert table.current_version() == version
+    assert table.loads().count() == unique.count()
 
 
-def test_fetch_and_load_from_recorded_responses(spark, sf001):
-    from closepass.plans import feed_jobs
-    from closepass.schemas import BATCH_TABLE
-    from closepass.sources.store import VersionedTable
+class OneObjectADay:
+    """Stands in for the feed service: a made-up object for each requested date."""
 
-    work = runtime.new_run_dir(spark, "fetchload")
-    first_end, last_end = feed_jobs.record_responses(spark, sf001, f"{work}/recorded")
-    table = VersionedTable(spark, f"{work}/table", BATCH_TABLE)
-    table.create_if_absent()
-    options = {"transport": "replay", "root": f"{work}/recorded", "slice_days": "8"}
-    quality = batch.fetch_and_load(spark, table, last_end, runtime.DEFAULT_LOAD_TIME, work, options).first()
-    loaded = table.read()
-    assert quality.total_records == loaded.count() > 0
-    assert {r.batch_date for r in loaded.select("batch_date").distinct().collect()} == {last_end}
-    assert loaded.groupBy("id").count().filter("count > 1").count() == 0
+    def __init__(self, *_):
+        pass
+
+    def fetch(self, start, end):
+        first, last = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
+        days = [str(first + dt.timedelta(days=i)) for i in range((last - first).days + 1)]
+        found = {d: [{"id": d[5:], "neo_reference_id": d, "name": "made up", "close_approach_data": []}] for d in days}
+        return 200, json.dumps({"near_earth_objects": found})
+
+
+def test_fetch_and_load(spark, tmp_path, monkeypatch):
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    monkeypatch.setattr(feed_source, "HttpTransport", OneObjectADay)
+    table = LoadTable(spark, f"{tmp_path}/table", BATCH_TABLE)
+    options = {"base_url": "made-up", "api_key": "made-up", "slice_days": "3"}
+    quality = batch.fetch_and_load(spark, table, "2024-01-08", runtime.DEFAULT_LOAD_TIME, str(tmp_path), options).first()
+    assert quality.total_records == quality.unique_dates == 8
+    assert sorted(r.id for r in table.read().collect()) == [f"01-0{d}" for d in range(1, 9)]
 
 
 def test_merge_by_key_ignore_policy(spark, tables):
@@ -116,5 +123,4 @@ def test_merge_by_key_error_policy_leaves_table_unchanged(spark, sf001):
     work = runtime.new_run_dir(spark, "mergeerr")
     with pytest.raises(ValueError, match="primary key"):
         batch.merge_by_key(spark, sf001, on_conflict="error", work_dir=work)
-    table = batch.loaded_table(spark, sf001, f"{work}/table")
-    assert table.current_version().endswith("neo_loaded.parquet")
+    assert not runtime.path_exists(spark, f"{work}/table")

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from closepass.functions import columns as fn
 from closepass.operators import clean, constraints, feed, keyed
+from closepass.plans.batch import rows_to_load
 from closepass.schemas import BATCH_TABLE, PROCESSED_BATCH
+from closepass.sources.loads import LoadTable, load_name
 
 
 def one(spark, expr, value, dtype="string"):
@@ -127,19 +129,26 @@ def _table_rows(spark, rows, created, batch):
         *BATCH_TABLE.fieldNames())
 
 
-def test_upsert_policies(spark):
-    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
-    t1 = dt.datetime(2024, 2, 1, tzinfo=dt.timezone.utc)
-    stored = _table_rows(spark, [_row("a1", name="old")], t0, "2024-01-08")
-    batch = _table_rows(spark, [_row("a1", name="new"), _row("A1", name="other")], None, "2024-01-15")
-    upd = {r.id: r for r in keyed.upsert(stored, batch, t1, "update").collect()}
-    assert upd["a1"].name == "new" and upd["a1"].created_at.replace(tzinfo=None) == dt.datetime(2024, 1, 1)
-    assert upd["a1"].batch_date == "2024-01-15" and upd["A1"].created_at.replace(tzinfo=None) == dt.datetime(2024, 2, 1)
-    ign = {r.id: r for r in keyed.upsert(stored, batch, t1, "ignore").collect()}
+def test_conflict_policies(spark, tmp_path):
+    t0, t1 = "2024-01-01 00:00:00", "2024-02-01 00:00:00"
+    stored = _table_rows(spark, [_row("a1", name="old")], dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc), "2024-01-08")
+    new = _table_rows(spark, [_row("a1", name="new"), _row("A1", name="other")], None, "2024-01-15").drop("created_at")
+
+    def merged(policy: str, times: int = 1):
+        table = LoadTable(spark, f"{tmp_path}/{policy}-{times}", BATCH_TABLE)
+        table.write(stored, load_name(t0, "2024-01-08"))
+        for _ in range(times):
+            table.write(rows_to_load(new, table, t1, policy), load_name(t1, "2024-01-15"))
+        return {r.id: r for r in table.read().collect()}
+
+    upd, ign = merged("update"), merged("ignore")
+    assert upd["a1"].name == "new" and upd["a1"].created_at == dt.datetime(2024, 1, 1)
+    assert upd["a1"].batch_date == "2024-01-15" and upd["A1"].created_at == dt.datetime(2024, 2, 1)
     assert ign["a1"].name == "old" and ign["a1"].batch_date == "2024-01-08" and "A1" in ign
-    twice = keyed.upsert(keyed.upsert(stored, batch, t1, "update"), batch, t1, "update").collect()
-    assert sorted(twice) == sorted(upd.values())
-    kv = constraints.key_violations(batch, stored).collect()
+    assert merged("update", 2) == upd and merged("ignore", 2) == ign
+    with pytest.raises(ValueError, match="primary key"):
+        merged("error")
+    kv = constraints.key_violations(new, stored).collect()
     assert [(r.id, r.reason) for r in kv] == [("a1", "exists_in_table")]
 
 

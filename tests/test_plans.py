@@ -1,7 +1,6 @@
 """Physical-plan properties: pushed filters, no Python evaluation, map-side combine, no table shuffle."""
 
 from closepass import runtime
-from closepass.operators import keyed
 from closepass.plans import batch, record_jobs, table_reports
 
 
@@ -31,24 +30,3 @@ def test_one_row_per_key_combines_before_the_shuffle(spark, sf001):
     typed, _ = batch.prepare_batch(batch.process_records(recs), runtime.DEFAULT_RUN_DATE)
     plan = plan_of(batch.best_per_id(typed))
     assert plan.index("partial_max") > plan.index("Exchange hashpartitioning")  # partial sits below the exchange
-
-
-def test_merge_does_not_shuffle_the_stored_table(spark, sf001):
-    recs = batch.records_for_run(spark, sf001, runtime.DEFAULT_RUN_DATE)
-    typed, _ = batch.prepare_batch(batch.process_records(recs), runtime.DEFAULT_RUN_DATE)
-    merged = keyed.upsert(runtime.read_table(spark, sf001, "neo_loaded"), batch.best_per_id(typed),
-                          runtime.DEFAULT_LOAD_TIME)
-    merged.write.format("noop").mode("overwrite").save()
-    final = merged._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in final and "LeftAnti" in final
-
-
-def test_batch_reads_of_a_partitioned_table_prune_partitions(spark, sf001):
-    from closepass.operators import reports
-    from closepass.schemas import BATCH_TABLE
-    from closepass.sources.store import VersionedTable
-
-    table = VersionedTable(spark, runtime.new_run_dir(spark, "parts"), BATCH_TABLE, partition_by=["batch_date"])
-    table.commit(runtime.read_table(spark, sf001, "neo_loaded"))
-    plan = plan_of(reports.batch_quality(table.read(), runtime.DEFAULT_RUN_DATE))
-    assert "PartitionFilters: [isnotnull(batch_date" in plan and "batch_date#" in plan
