@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,9 +26,9 @@ class Words:
     hash: np.ndarray  # of each different word
 
 
-def read_words(texts: pa.Array) -> tuple[Words, int]:
-    """Words are runs of letters and digits, in lower case."""
-    data, offsets = flat_texts(pc.utf8_lower(texts))
+def read_words(texts: pa.Array, lower: Callable[[pa.Array], pa.Array] = pc.utf8_lower) -> tuple[Words, int]:
+    """Words are runs of ASCII letters and digits and of all characters beyond ASCII, in lower case as ``lower`` has it."""
+    data, offsets = flat_texts(lower(texts))
     # A blank before and after, and between texts, marks where words begin and end.
     padded = np.full(len(data) + len(offsets) + 1, 0x20, np.uint8)
     at = np.arange(len(data)) + np.repeat(np.arange(1, len(offsets)), np.diff(offsets))
