@@ -2,10 +2,11 @@
 
 A word is the mean of the vectors of its character n-grams and of itself, a
 text the mean of its words, and a linear softmax layer on top gives the score.
-How many texts of each label hold an n-gram is counted over all labelled texts;
+How many texts of each label hold an n-gram is counted over many labelled texts;
 the counts choose the n-grams that get a vector and where it starts, so one too
-rare for the sample is known too.  Vectors and layer are then trained together
-with numpy on a bounded sample.  For scoring, both fold into one number per
+rare for the smaller sample is known too.  Vectors and layer are then trained
+together with numpy on that sample, of which only the n-grams that count leave
+the tasks.  Both samples are of whole texts.  For scoring, both fold into one number per
 n-gram.
 """
 
@@ -20,14 +21,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from closepass.llm.labels import held_out, learning_sample, usable_labels
+from closepass.llm.labels import held_out, usable_labels
 from closepass.llm.texts import PrefixHash, blocks, flat_texts, mix, spread
 from closepass.llm.words import Words, read_words
 from closepass.runtime import read_table
 
-# Bounds of the learning sample: documents of each label, and characters of a text.
+# About so many documents of each label are used at most: to count n-grams, and to train on.
+COUNTED_PER_CLASS = 100_000
 SAMPLE_PER_CLASS = 2000
-SAMPLE_CHARS = 6000
 THRESHOLD = 0.3
 
 NGRAMS = (3, 4, 5)
@@ -108,10 +109,19 @@ def count_texts(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     return held
 
 
-def telling_ngrams(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets that tell the labels apart in all texts that may be learnt from, and the log odds of label 1 in each."""
+def chosen_labels(labels: DataFrame, per_class: int) -> DataFrame:
+    """``doc_id`` and ``label`` of about ``per_class`` labelled documents of each label at most, by the hash of their id."""
     usable = usable_labels(labels, "toxic")
-    each = {r.label: r["count"] for r in usable.groupBy("label").count().collect()}
+    part = F.lit(0)
+    for row in usable.groupBy("label").count().collect():
+        part = F.when(F.col("label") == row.label, int(min(1, per_class / row["count"]) * (1 << 30))).otherwise(part)
+    return usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < part)
+
+
+def telling_ngrams(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets that tell the labels apart in the counted texts, and the log odds of label 1 in each."""
+    chosen = chosen_labels(labels, COUNTED_PER_CLASS)
+    each = {r.label: r["count"] for r in chosen.groupBy("label").count().collect()}
     if len(each) < 2:
         return np.zeros(0, np.int64), np.zeros(0)
 
@@ -122,7 +132,8 @@ def telling_ngrams(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.n
         bucket = np.flatnonzero(held.sum(0))
         yield pa.RecordBatch.from_arrays([pa.array(x) for x in (bucket, held[0, bucket], held[1, bucket])], ["bucket", "held0", "held1"])
 
-    counts = docs.select("doc_id", "text").join(usable, "doc_id").select("text", "label").mapInArrow(run, "bucket long, held0 long, held1 long")
+    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")  # ids and labels of 2 * COUNTED_PER_CLASS rows
+    counts = found.select("text", "label").mapInArrow(run, "bucket long, held0 long, held1 long")
     counts = counts.groupBy("bucket").agg(F.sum("held0").alias("held0"), F.sum("held1").alias("held1"))
     total = each[0] + each[1]
     common = (F.col("held0") + F.col("held1")) / total
@@ -133,20 +144,54 @@ def telling_ngrams(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.n
     return rows.bucket.to_numpy(np.int64), odds.to_numpy(np.float64)
 
 
-def _known_shares(texts: list[str], known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """As :func:`_text_shares`, for all texts and the buckets ``known``, given by their places in it."""
+@dataclass
+class Sample:
+    """Labels of the texts to train on, and the known n-grams of each with their shares of the text."""
+
+    label: np.ndarray
+    text: np.ndarray
+    gram: np.ndarray
+    share: np.ndarray
+
+
+def known_shares(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """As :func:`_text_shares`, for the buckets ``known``, given by their places in it."""
     place = np.full(BUCKETS, -1, np.int32)
     place[known] = np.arange(len(known))
     parts = [(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.float32))]
-    for first in range(0, len(texts), FIT_TEXTS):
-        words, count = read_words(pa.array(texts[first : first + FIT_TEXTS], pa.large_string()))
+    for a, b in blocks(flat_texts(texts)[1], texts=FIT_TEXTS):
+        words, count = read_words(texts.slice(a, b - a))
         if len(words.word):
             text, bucket, share = _text_shares(words, count)
             kept = place[bucket] >= 0
-            parts.append((text[kept] + np.int32(first), place[bucket[kept]], share[kept]))
+            parts.append((text[kept] + np.int32(a), place[bucket[kept]], share[kept]))
     return tuple(np.concatenate(x) for x in zip(*parts))
 
 
+def training_sample(docs: DataFrame, labels: DataFrame, known: np.ndarray) -> Sample:
+    """The sample to train on; of a text only its known n-grams reach the driver."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            text, gram, share = known_shares(batch.column(2).fill_null(""), known)
+            ends = np.searchsorted(text, np.arange(len(batch) + 1)).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (gram, share)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *lists], ["doc_id", "label", "gram", "share"])
+
+    chosen = F.broadcast(chosen_labels(labels, SAMPLE_PER_CLASS))
+    found = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", F.col("label").cast("int"), "text")
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    rows = found.mapInArrow(run, f"doc_id {id_type}, label int, gram array<int>, share array<float>").toArrow().sort_by("doc_id")
+    gram, share = (rows.column(c).combine_chunks() for c in ("gram", "share"))
+    sizes = np.diff(gram.offsets.to_numpy())
+    return Sample(
+        rows.column("label").to_numpy().astype(np.int64),
+        np.repeat(np.arange(len(sizes)), sizes),
+        gram.flatten().to_numpy(),
+        share.flatten().to_numpy(),
+    )
+
+
 def _weighted_sums(source: np.ndarray, target: np.ndarray, weight: np.ndarray, size: int):
     """A function that adds up rows of a matrix: ``out[target] += weight * matrix[source]``."""
     order = np.argsort(target, kind="stable")
@@ -163,7 +208,7 @@ def _weighted_sums(source: np.ndarray, target: np.ndarray, weight: np.ndarray, s
     return apply
 
 
-def fit(texts: list[str], labels: np.ndarray, share: float, known: np.ndarray, known_odds: np.ndarray, seed: int = 7) -> ToxicityModel:
+def fit(sample: Sample, share: float, known: np.ndarray, known_odds: np.ndarray, seed: int = 7) -> ToxicityModel:
     """Train n-gram vectors and softmax layer together.
 
     ``share``: how common label 1 is among all documents; the sample may hold
@@ -171,14 +216,15 @@ def fit(texts: list[str], labels: np.ndarray, share: float, known: np.ndarray, k
     their log odds ``known_odds`` and stays there if no text of the sample has it.
     Without both labels every text gets the score ``share``.
     """
+    labels = sample.label
     share = min(max(share, 1e-4), 1 - 1e-4)
     model = ToxicityModel(np.zeros(BUCKETS, np.float32), 0.0, float(np.log(share / (1 - share))))
     if len(np.unique(labels)) < 2:
         return model
-    count = len(texts)
-    text, gram, part = _known_shares(texts, known)
-    part = part * 50  # telling words are few in a text, so its mean is small
-    to_texts, to_grams = _weighted_sums(gram, text, part, count), _weighted_sums(text, gram, part, len(known))
+    count = len(labels)
+    part = sample.share * 50  # telling words are few in a text, so its mean is small
+    to_texts = _weighted_sums(sample.gram, sample.text, part, count)
+    to_grams = _weighted_sums(sample.text, sample.gram, part, len(known))
 
     rng = np.random.default_rng(seed)
     vectors, layer, bias = rng.normal(0, 0.01, (len(known), DIMENSIONS)), rng.normal(0, 1, (DIMENSIONS, 2)), np.zeros(2)
@@ -199,14 +245,13 @@ def fit(texts: list[str], labels: np.ndarray, share: float, known: np.ndarray, k
             square += 0.01 * (slope**2 - square)
             values -= RATE * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)
     model.weight[known] = vectors @ (layer[:, 1] - layer[:, 0])
-    _calibrate(model, texts, labels, share)
+    mean_weight = np.bincount(sample.text, sample.share * model.weight[known][sample.gram], count)
+    _calibrate(model, mean_weight, labels, share)
     return model
 
 
-def _calibrate(model: ToxicityModel, texts: list[str], labels: np.ndarray, share: float) -> None:
+def _calibrate(model: ToxicityModel, raw: np.ndarray, labels: np.ndarray, share: float) -> None:
     """Fit the line from mean weight to log odds with each label weighted as common as it is."""
-    starts = range(0, len(texts), FIT_TEXTS)
-    raw = np.concatenate([model.mean_weight(*read_words(pa.array(texts[i : i + FIT_TEXTS], pa.large_string()))) for i in starts])
     centre, width = raw.mean(), raw.std() + 1e-9
     x = np.column_stack([(raw - centre) / width, np.ones(len(raw))])
     weight = np.where(labels == 1, share / (labels == 1).sum(), (1 - share) / (labels == 0).sum())
@@ -219,9 +264,11 @@ def _calibrate(model: ToxicityModel, texts: list[str], labels: np.ndarray, share
 
 
 def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
-    """Count n-grams in all labelled texts that are not held out, and fit on up to SAMPLE_PER_CLASS of each label."""
-    sample, share = learning_sample(docs, labels, "toxic", ["text"], SAMPLE_PER_CLASS, SAMPLE_CHARS)
-    return fit(sample.text.tolist(), sample.label.to_numpy(np.int64), share, *telling_ngrams(docs, labels))
+    """Learn from labelled texts that are not held out, COUNTED_PER_CLASS and SAMPLE_PER_CLASS of each label at most."""
+    known, odds = telling_ngrams(docs, labels)
+    each = {r.label: r["count"] for r in usable_labels(labels, "toxic").groupBy("label").count().collect()}
+    share = each.get(1, 0) / max(1, sum(each.values()))
+    return fit(training_sample(docs, labels, known), share, known, odds)
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
