@@ -181,10 +181,10 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
 
     ``pieces`` has a ``length`` from 1 to ``capacity``; all its columns are
     returned, with ``sequence_id`` and ``offset``, the gapless place of the
-    piece in its sequence from 0.  Rows that repeat are packed like any other;
+    piece in its sequence from 0; columns of these names are replaced.  Rows that repeat are packed like any other;
     no rows give no rows.
     """
-    keyed = stored(pieces.withColumn("piece_key", F.monotonically_increasing_id()), "pieces")
+    keyed = stored(pieces.drop("sequence_id", "offset").withColumn("piece_key", F.monotonically_increasing_id()), "pieces")
     open_pieces = keyed.filter(F.col("length") < capacity)
     count = max(1, round(open_pieces.count() / BLOCK_PIECES))
     dealt = checkpointed(

@@ -25,7 +25,7 @@ from closepass.runtime import read_table
 
 PASSAGE_BYTES = 400
 # Places within a block of texts take so many bits beside the hash of an n-gram.
-PLACE_BITS = 28
+PLACE_BITS = 31
 # So many of the most frequent hashes, a list small enough to broadcast at any size, are spread over so many parts in joins.
 FREQUENT, SPREAD = 1000, 64
 # Neighbouring starts of passages: the first, how many, the way from it to the anchor, whether they are still to be
@@ -211,7 +211,7 @@ def cut_repeats(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             data, offsets = flat_texts(batch.column("text"))
-            lists, rows = batch.column("spans"), []
+            lists, rows = batch.column("_spans"), []
             for i in range(len(batch)):
                 text = data[offsets[i] : offsets[i + 1]]
                 begin, end = np.zeros(0, np.int64), np.zeros(0, np.int64)
@@ -225,12 +225,13 @@ def cut_repeats(docs: DataFrame, length: int = PASSAGE_BYTES) -> DataFrame:
             kinds = [pa.int64(), pa.int64(), pa.int64(), pa.binary()]
             done = pa.StructArray.from_arrays([pa.array(x, t) for x, t in zip(zip(*rows), kinds)], names) if rows else None
             if rows:
-                yield pa.RecordBatch.from_arrays([*batch.drop_columns(["spans", "key"]).columns, done], [*docs_names, "cut"])
+                yield pa.RecordBatch.from_arrays([*batch.drop_columns(["_spans"]).columns, done], [*docs_names, "cut"])
 
     docs = docs.drop("cut")
     docs_names = docs.columns
     kept = T.StructType.fromDDL("n_bytes long, n_removed long, n_spans long, kept binary")
-    rows = docs.withColumn("key", document_key()).join(spans, "key", "left").select(*docs_names, "key", "spans")
+    spans = spans.select(F.col("key").alias("_document"), F.col("spans").alias("_spans"))
+    rows = docs.withColumn("_document", document_key()).join(spans, "_document", "left").select(*docs_names, "_spans")
     return rows.mapInArrow(cut, T.StructType([*docs.schema.fields, T.StructField("cut", kept)]))
 
 

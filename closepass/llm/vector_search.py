@@ -90,8 +90,8 @@ def top_vectors(queries: DataFrame, candidates: DataFrame, k: int = NEIGHBOURS)
 
     Both have ``vec_id`` and ``embedding``; each component x counts as
     floor(1024 * x).  Rows with a null id, a null vector or a component that is
-    null or not finite take no part; all vectors have one length.  Ties go to
-    the smaller id, a query is not its own neighbour, and a query with fewer
+    null or not finite take no part, and of two lengths the shorter vector is filled
+    up with zeros.  Ties go to the smaller id, a query is not its own neighbour, and a query with fewer
     candidates gets all of them.  Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``.
 
@@ -109,11 +109,9 @@ def top_vectors(queries: DataFrame, candidates: DataFrame, k: int = NEIGHBOURS)
     def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
         if not len(asked) or not len(held):
             return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        return pd.concat(
-            best_candidates(
-                np.stack(asked.embedding), asked.vec_id.to_numpy(), np.stack(held.embedding), held.vec_id.to_numpy(), k
-            )
-        )
+        width = max(asked.embedding.map(len).max(), held.embedding.map(len).max())
+        queries, vectors = (np.stack([np.pad(v, (0, width - len(v))) for v in rows.embedding]) for rows in (asked, held))
+        return pd.concat(best_candidates(queries, asked.vec_id.to_numpy(), vectors, held.vec_id.to_numpy(), k))
 
     parts = shuffle_partitions(candidates.sparkSession)
     asked = dealt(queries, "query_block", query_blocks, "block", candidate_blocks).repartition(parts, "block", "query_block")
