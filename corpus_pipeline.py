@@ -15,6 +15,10 @@ from closepass.llm.tables import stored
 from closepass.runtime import read_table
 
 
+# Passages of over 50 words seldom take fewer bytes than this, so every repeated one has a part that is found.
+PASSAGE_BYTES = 200
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that score below the toxicity threshold."""
     model = toxicity.learn(docs, read_table(spark, sf_dir, "labels"))
@@ -32,8 +36,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that occur more than once out of the texts."""
-    return substring_dedup.drop_repeats(docs)
+    """Cut passages of PASSAGE_BYTES that occur more than once out of the texts."""
+    return substring_dedup.drop_repeats(docs, PASSAGE_BYTES)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
