@@ -24,6 +24,7 @@ from closepass.plans import (
     file_jobs,
     history,
     record_jobs,
+    repair,
     staged_jobs,
     table_reports,
     wide,
@@ -32,8 +33,8 @@ from closepass.streaming import alerts
 from closepass.streaming import jobs as streaming_jobs
 
 MODULES = [
-    batch, catch_up, domain_reports, feed_jobs, file_jobs, history, record_jobs, staged_jobs, table_reports, wide,
-    alerts, streaming_jobs,
+    batch, catch_up, domain_reports, feed_jobs, file_jobs, history, record_jobs, repair, staged_jobs,
+    table_reports, wide, alerts, streaming_jobs,
 ]
 
 

@@ -149,7 +149,7 @@ SELECT request_start, request_end,
 FROM p GROUP BY request_start, request_end HAVING count(*) FILTER (WHERE ok) > 0
 """
 
-_DAYS_SQL = f"""
+DAYS_SQL = f"""
 SELECT p.page_id, d.key AS date, d.value AS records
 FROM feed_pages p, json_each(p.body, '$.near_earth_objects') d
 WHERE {_STATUS_SQL.replace('body', 'p.body')} = 'ok'
@@ -157,7 +157,7 @@ WHERE {_STATUS_SQL.replace('body', 'p.body')} = 'ok'
 
 EMPTY_FEED_CHECK_SQL = f"""
 WITH ok AS (SELECT page_id FROM feed_pages WHERE {_STATUS_SQL} = 'ok'),
-d AS ({_DAYS_SQL})
+d AS ({DAYS_SQL})
 SELECT ok.page_id, CAST(count(d.date) AS INTEGER) AS n_dates,
        CAST(coalesce(sum(json_array_length(d.records)), 0) AS BIGINT) AS n_objects,
        coalesce(sum(json_array_length(d.records)), 0) = 0 AS is_empty
@@ -166,7 +166,7 @@ FROM ok LEFT JOIN d ON d.page_id = ok.page_id GROUP BY ok.page_id
 
 _RECORDS_SQL = f"""
 SELECT d.page_id, d.date, CAST(r.key AS INTEGER) AS record_index, r.value AS record
-FROM ({_DAYS_SQL}) d, json_each(d.records) r
+FROM ({DAYS_SQL}) d, json_each(d.records) r
 """
 
 FLATTEN_FEED_SQL = f"""

@@ -89,7 +89,8 @@ class LoadTable:
         Without ``load`` the rows name theirs in a column ``load``, and all of
         those loads go in together.  A load without rows changes nothing.
         """
-        named = rows if load is None else rows.withColumn(LOAD, F.lit(load))
+        # Several loads at once: files of a fair size for each, however much their sizes differ.
+        named = rows.hint("rebalance", F.col(LOAD)) if load is None else rows.withColumn(LOAD, F.lit(load))
         (
             named.select(*self.schema.fieldNames(), LOAD)
             .write.mode("overwrite")
