@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,31 +22,16 @@ def usable_labels(labels: DataFrame, label: str) -> DataFrame:
     )
 
 
-def learning_sample(
-    docs: DataFrame, labels: DataFrame, label: str, columns: list[str], per_class: int, longest: int
-) -> tuple[pd.DataFrame, float]:
-    """A bounded sample of labelled documents, and the share of label 1 among all that may be learnt from.
-
-    Takes up to ``per_class`` documents of each label whose text has at most
-    ``longest`` characters, by the hash of their id, so the same rows come
-    whatever the partitioning.  ``columns`` are the document columns returned.
-    """
+def chosen_labels(labels: DataFrame, label: str, per_class: int) -> DataFrame:
+    """``doc_id`` and ``label`` of about ``per_class`` usable documents of each label at most, by the hash of their id."""
     usable = usable_labels(labels, label)
-    counts = {r.label: r["count"] for r in usable.groupBy("label").count().collect()}
-    chosen = None
-    for value in (0, 1):
-        # Some more than needed, as long texts are left out below.
-        part = usable.filter(F.col("label") == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(2 * per_class)
-        chosen = part if chosen is None else chosen.unionByName(part)
-    found = (
-        docs.select("doc_id", *columns)
-        .filter(F.length("text") <= longest)
-        .join(F.broadcast(chosen.hint("broadcast")), "doc_id")  # 4 * per_class rows at most
-        .withColumn("place", F.xxhash64("doc_id"))
-    )
-    kept = None
-    for value in (0, 1):
-        part = found.filter(F.col("label") == value).orderBy("place", "doc_id").limit(per_class)
-        kept = part if kept is None else kept.unionByName(part)
-    frame = kept.toPandas().sort_values(["place", "doc_id"], ignore_index=True)
-    return frame, counts.get(1, 0) / max(1, sum(counts.values()))
+    part = F.lit(0)
+    for row in usable.groupBy("label").count().collect():
+        part = F.when(F.col("label") == row.label, int(min(1, per_class / row["count"]) * (1 << 30))).otherwise(part)
+    return usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < part)
+
+
+def label_share(labels: DataFrame, label: str) -> float:
+    """How common label 1 is among all documents that may be learnt from."""
+    each = {r.label: r["count"] for r in usable_labels(labels, label).groupBy("label").count().collect()}
+    return each.get(1, 0) / max(1, sum(each.values()))

@@ -1,40 +1,38 @@
 """Quality scores by co-training: one classifier reads the text, the other what is known about the page.
 
 Each view starts from the same labelled documents.  In every round each labels
-the unlabelled documents it is most sure of, and the other learns from them.
-Their calibrated log odds are then added up for all documents.
+all unlabelled documents that it is sure of, and the other learns from them.
+Their calibrated log odds are then added up for all documents.  Tasks turn whole
+texts into a few measures once; a round adds up what the unlabelled documents
+say about the weights, so only sums of a fixed size reach the driver.
 """
 
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from closepass.llm.labels import held_out, learning_sample
+from closepass.llm.labels import chosen_labels, held_out, label_share
+from closepass.llm.tables import shuffle_partitions, stored
 from closepass.llm.texts import PrefixHash, blocks, flat_texts, mix
 from closepass.runtime import read_table
 
-# Bounds of the learning sample: labelled documents of each label, unlabelled ones, and characters of a text.
+# About so many labelled documents of each label are learnt from at most.
 SAMPLE_PER_CLASS = 2000
-POOL = 4000
-SAMPLE_CHARS = 20000
 ROUNDS = 4
-# Documents that a view passes to the other in each round, at most, of each label.
-EXCHANGED = 200
 SURE = 0.95
 BINS = 16
 RIDGE = 1.0
 
-CONTENT = ("upper", "digits", "marks", "shouts", "blanks", "word_length", "different_words", "other_letters")
-PAGE = ("lang", "source", "n_chars", "lines", "line_length", "columns")
+CONTENT = ("upper", "digits", "marks", "shouts", "blanks", "word_length", "different_words", "other_letters", "lines", "line_length", "columns")
+PAGE = ("lang", "source", "n_chars")
 _CODES = {
     "upper": range(65, 91),
     "digits": range(48, 58),
@@ -78,12 +76,12 @@ def measures(batch: pa.RecordBatch) -> np.ndarray:
     lines = _per_text(data == 10, offsets) + 1
     declared = batch.column("n_chars").cast(pa.float64()).fill_null(-1).to_numpy(zero_copy_only=False)
     out |= {
-        "lang": _category(batch.column("lang")),
-        "source": _category(batch.column("source")),
-        "n_chars": declared,
         "lines": lines,
         "line_length": size / lines,
         "columns": _per_text(data == ord("|"), offsets) / lines,
+        "lang": _category(batch.column("lang")),
+        "source": _category(batch.column("source")),
+        "n_chars": declared,
     }
     return np.column_stack([out[name] for name in (*CONTENT, *PAGE)])
 
@@ -105,7 +103,7 @@ class View:
             self.cuts.append(np.arange(1, BINS) if name in ("lang", "source") else np.unique(np.quantile(x[:, k], steps)))
         return self
 
-    def _design(self, x: np.ndarray) -> np.ndarray:
+    def design(self, x: np.ndarray) -> np.ndarray:
         out = np.zeros((len(x), len(self.names) * BINS + 1))
         for k, cuts in enumerate(self.cuts):
             out[np.arange(len(x)), k * BINS + np.searchsorted(cuts, x[:, k], "right")] = 1
@@ -113,11 +111,11 @@ class View:
         return out
 
     def fit(self, x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> None:
-        design = self._design(x)
+        design = self.design(x)
         self.weight = _logistic(design, y, weight, np.append(np.full(design.shape[1] - 1, RIDGE), 1e-3))
 
     def raw(self, x: np.ndarray) -> np.ndarray:
-        return self._design(x) @ self.weight
+        return self.design(x) @ self.weight
 
     def odds(self, x: np.ndarray) -> np.ndarray:
         """Calibrated log odds of label 1 against its share."""
@@ -147,11 +145,32 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
 
 
-def co_train(x: np.ndarray, y: np.ndarray, pool: np.ndarray, share: float) -> QualityModel:
-    """Train both views on labelled documents ``x`` with labels ``y`` and on the unlabelled ``pool``.
+# For each view, what the documents of label 0 and of label 1 add: their number, the slope and the curvature of the loss.
+Sums = list[list[tuple[float, np.ndarray, np.ndarray]]]
+
 
-    A quarter of the labelled documents only serves to calibrate.  Without
-    both labels every document gets the score ``share``.
+def _loss(design: np.ndarray, label: int, line: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    p = 1 / (1 + np.exp(-np.clip(design @ line, -30, 30)))
+    return float(len(p)), design.T @ (p - label), (design * (p * (1 - p) + 1e-6)[:, None]).T @ design
+
+
+def taught(x: np.ndarray, views: list[View]) -> Sums:
+    """What each view learns from the unlabelled documents ``x`` that the other one is sure of."""
+    parts = x[:, : len(CONTENT)], x[:, len(CONTENT) :]
+    designs = [view.design(part) for view, part in zip(views, parts)]
+    chance = [1 / (1 + np.exp(-np.clip(d @ view.weight, -30, 30))) for d, view in zip(designs, views)]
+    sure = [(chance[1 - k] <= 1 - SURE, chance[1 - k] >= SURE) for k in (0, 1)]
+    return [[_loss(designs[k][sure[k][label]], label, views[k].weight) for label in (0, 1)] for k in (0, 1)]
+
+
+def co_train(x: np.ndarray, y: np.ndarray, share: float, teach: Callable[[list[View]], Sums]) -> QualityModel:
+    """Train both views on labelled documents ``x`` with labels ``y`` and on what ``teach`` adds up over unlabelled ones.
+
+    Each round is one Newton step, in which all pseudo-labelled documents of a
+    label count as much as all labelled ones at most, and none more than one of
+    those.  A quarter of the labelled documents
+    only serves to calibrate.  Without both labels every document gets the score
+    ``share``.
     """
     share = min(max(share, 1e-4), 1 - 1e-4)
     model = QualityModel(View(CONTENT), View(PAGE), float(np.log(share / (1 - share))))
@@ -160,21 +179,20 @@ def co_train(x: np.ndarray, y: np.ndarray, pool: np.ndarray, share: float) -> Qu
     cut = len(CONTENT)
     apart = np.arange(len(y)) % 4 == 0
     views = [(model.content.prepare(x[:, :cut]), slice(None, cut)), (model.page.prepare(x[:, cut:]), slice(cut, None))]
-    taught: list[dict[int, int]] = [{}, {}]  # pseudo-labels that each view has received, by place in the pool
-    for _ in range(ROUNDS + 1):
-        for (view, part), given in zip(views, taught):
-            rows = np.concatenate([x[~apart], pool[list(given)]])
-            labels = np.concatenate([y[~apart], np.array(list(given.values()), int)])
-            balance = len(labels) / 2 / np.maximum(np.bincount(labels, minlength=2), 1)
-            view.fit(rows[:, part], labels, balance[labels])
-        for k, (view, part) in enumerate(views):
-            if not len(pool):
-                break
-            sure = 1 / (1 + np.exp(-view.raw(pool[:, part])))
-            other = taught[1 - k]
-            for label, chance in ((0, 1 - sure), (1, sure)):
-                best = [i for i in np.argsort(-chance, kind="stable").tolist() if chance[i] >= SURE and i not in other]
-                other |= dict.fromkeys(best[:EXCHANGED], label)
+    known, labels = x[~apart], y[~apart]
+    for view, part in views:
+        balance = len(labels) / 2 / np.maximum(np.bincount(labels, minlength=2), 1)
+        view.fit(known[:, part], labels, balance[labels])
+    for _ in range(ROUNDS):
+        for (view, part), given in zip(views, teach([view for view, _ in views])):
+            design = view.design(known[:, part])
+            ridge = np.append(np.full(design.shape[1] - 1, RIDGE), 1e-3)
+            slope, bend = ridge * view.weight, np.diag(ridge)
+            for label in (0, 1):
+                own, half = _loss(design[labels == label], label, view.weight), len(labels) / 2
+                for (count, s, b), least in ((own, 1), (given[label], half)):
+                    slope, bend = slope + s * half / max(count, least), bend + b * half / max(count, least)
+            view.weight = view.weight - np.linalg.solve(bend, slope)
     test = y[apart]
     even = len(test) / 2 / np.maximum(np.bincount(test, minlength=2), 1)
     raw = np.column_stack([view.raw(x[apart][:, part]) for view, part in views] + [np.ones(len(test))])
@@ -184,45 +202,78 @@ def co_train(x: np.ndarray, y: np.ndarray, pool: np.ndarray, share: float) -> Qu
     return model
 
 
-def learn(docs: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fit on bounded samples: SAMPLE_PER_CLASS labelled documents of each label and POOL without a label."""
-    columns = ["text", "lang", "source", "n_chars"]
-    sample, share = learning_sample(docs, labels, "quality", columns, SAMPLE_PER_CLASS, SAMPLE_CHARS)
-    unlabelled = docs.select("doc_id").join(labels.select("doc_id"), "doc_id", "left_anti")
-    chosen = unlabelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(POOL)
-    pool = docs.select("doc_id", *columns).filter(F.length("text") <= SAMPLE_CHARS).join(F.broadcast(chosen), "doc_id")
-    pool = pool.orderBy(F.xxhash64("doc_id"), "doc_id").limit(POOL).toPandas()
-    schema = pa.schema({"text": pa.string(), "lang": pa.string(), "source": pa.string(), "n_chars": pa.int64()})
+def measure_documents(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``measures`` of every document's whole text and page; a null text counts as empty."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, offsets = flat_texts(batch.column("text"))
+            for a, b in blocks(offsets):
+                part = batch.slice(a, b - a)
+                values = pa.FixedSizeListArray.from_arrays(pa.array(measures(part).ravel()), len(CONTENT) + len(PAGE))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), values.cast(pa.list_(pa.float64()))], ["doc_id", "measures"])
 
-    def read(frame: pd.DataFrame) -> np.ndarray:
-        return measures(pa.RecordBatch.from_pandas(frame[columns].astype({"n_chars": "Int64"}), schema, preserve_index=False))
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("measures", T.ArrayType(T.DoubleType()))])
+    return docs.select("doc_id", "text", "lang", "source", "n_chars").mapInArrow(run, schema)
 
-    return co_train(read(sample), sample.label.to_numpy(int), read(pool), share)
 
+def _matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), len(CONTENT) + len(PAGE))
 
-def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """``doc_id`` and ``quality``, from 0 to 1, of every document.
 
-    Whole texts are read; null texts count as empty, and null metadata has a
-    bin of its own.  One row comes back for every row; other columns are left out.
-    """
+def _added_up(pool: DataFrame, views: list[View]) -> Sums:
+    """:func:`taught` over all documents of ``pool``, added up in two steps, as every task returns all sums."""
+    sizes = [len(view.weight) for view in views for _ in (0, 1)]
+    shared = pool.sparkSession.sparkContext.broadcast(views)
+
+    def learn_from(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(sum(1 + n + n * n for n in sizes))
+        for batch in batches:
+            sums = taught(_matrix(batch.column(0)), shared.value)
+            total += np.concatenate([np.concatenate([[c], s, b.ravel()]) for of_view in sums for c, s, b in of_view])
+        yield pa.RecordBatch.from_arrays([pa.array([total])], ["sums"])
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = [np.asarray(row.as_py()) for batch in batches for row in batch.column(0)]
+        if rows:
+            yield pa.RecordBatch.from_arrays([pa.array([np.sum(rows, 0)])], ["sums"])
+
+    groups = max(1, int(shuffle_partitions(pool.sparkSession) ** 0.5))
+    rows = pool.select("measures").mapInArrow(learn_from, "sums array<double>").repartition(groups).mapInArrow(add, "sums array<double>")
+    total = np.sum([np.asarray(r.sums) for r in rows.collect()] or [np.zeros(sum(1 + n + n * n for n in sizes))], 0)
+    out, at = [], 0
+    for n in sizes:
+        out.append((total[at], total[at + 1 : at + 1 + n], total[at + 1 + n : at + 1 + n + n * n].reshape(n, n)))
+        at += 1 + n + n * n
+    return [out[:2], out[2:]]
+
+
+def learn(measured: DataFrame, labels: DataFrame) -> QualityModel:
+    """Learn from up to about SAMPLE_PER_CLASS documents of each label, and from all documents without a label."""
+    chosen = F.broadcast(chosen_labels(labels, "quality", SAMPLE_PER_CLASS))
+    sample = measured.join(chosen, "doc_id").withColumn("place", F.xxhash64("doc_id")).toArrow()
+    sample = sample.sort_by([("place", "ascending"), ("doc_id", "ascending")]).combine_chunks()
+    pool = stored(measured.join(labels.select("doc_id"), "doc_id", "left_anti"), "unlabelled")
+    x = _matrix(sample.column("measures").combine_chunks())
+    return co_train(x, sample.column("label").to_numpy().astype(int), label_share(labels, "quality"), lambda views: _added_up(pool, views))
+
+
+def score_measured(measured: DataFrame, model: QualityModel) -> DataFrame:
+    """``doc_id`` and ``quality``, from 0 to 1, of every measured document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, offsets = flat_texts(batch.column("text"))
-            for a, b in blocks(offsets):
-                part = batch.slice(a, b - a)
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(model.score(measures(part)))], ["doc_id", "quality"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(_matrix(batch.column(1))))], ["doc_id", "quality"])
 
-    schema = T.StructType([docs.schema["doc_id"], T.StructField("quality", T.DoubleType())])
-    return docs.select("doc_id", "text", "lang", "source", "n_chars").mapInArrow(run, schema)
+    schema = T.StructType([measured.schema["doc_id"], T.StructField("quality", T.DoubleType())])
+    return measured.select("doc_id", "measures").mapInArrow(run, schema)
 
 
 def good_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, and whether it is worth keeping (0.5 or more)."""
-    docs = read_table(spark, tables_dir, "documents")
-    model = learn(docs, read_table(spark, tables_dir, "labels"))
-    return score_documents(docs, model).select(
+    measured = stored(measure_documents(read_table(spark, tables_dir, "documents")), "measures")
+    model = learn(measured, read_table(spark, tables_dir, "labels"))
+    return score_measured(measured, model).select(
         "doc_id",
         held_out(F.col("doc_id")).alias("held_out"),
         F.col("quality").alias("score"),

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from closepass.llm.labels import held_out, usable_labels
+from closepass.llm.labels import chosen_labels, held_out, label_share
 from closepass.llm.texts import PrefixHash, blocks, flat_texts, mix, spread
 from closepass.llm.words import Words, read_words
 from closepass.runtime import read_table
@@ -109,18 +109,9 @@ def count_texts(texts: pa.Array, labels: np.ndarray) -> np.ndarray:
     return held
 
 
-def chosen_labels(labels: DataFrame, per_class: int) -> DataFrame:
-    """``doc_id`` and ``label`` of about ``per_class`` labelled documents of each label at most, by the hash of their id."""
-    usable = usable_labels(labels, "toxic")
-    part = F.lit(0)
-    for row in usable.groupBy("label").count().collect():
-        part = F.when(F.col("label") == row.label, int(min(1, per_class / row["count"]) * (1 << 30))).otherwise(part)
-    return usable.filter(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < part)
-
-
 def telling_ngrams(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """Buckets that tell the labels apart in the counted texts, and the log odds of label 1 in each."""
-    chosen = chosen_labels(labels, COUNTED_PER_CLASS)
+    chosen = chosen_labels(labels, "toxic", COUNTED_PER_CLASS)
     each = {r.label: r["count"] for r in chosen.groupBy("label").count().collect()}
     if len(each) < 2:
         return np.zeros(0, np.int64), np.zeros(0)
@@ -178,7 +169,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, known: np.ndarray) -> Sa
             lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (gram, share)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *lists], ["doc_id", "label", "gram", "share"])
 
-    chosen = F.broadcast(chosen_labels(labels, SAMPLE_PER_CLASS))
+    chosen = F.broadcast(chosen_labels(labels, "toxic", SAMPLE_PER_CLASS))
     found = docs.select("doc_id", "text").join(chosen, "doc_id").select("doc_id", F.col("label").cast("int"), "text")
     id_type = docs.schema["doc_id"].dataType.simpleString()
     rows = found.mapInArrow(run, f"doc_id {id_type}, label int, gram array<int>, share array<float>").toArrow().sort_by("doc_id")
@@ -266,9 +257,7 @@ def _calibrate(model: ToxicityModel, raw: np.ndarray, labels: np.ndarray, share:
 def learn(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from labelled texts that are not held out, COUNTED_PER_CLASS and SAMPLE_PER_CLASS of each label at most."""
     known, odds = telling_ngrams(docs, labels)
-    each = {r.label: r["count"] for r in usable_labels(labels, "toxic").groupBy("label").count().collect()}
-    share = each.get(1, 0) / max(1, sum(each.values()))
-    return fit(training_sample(docs, labels, known), share, known, odds)
+    return fit(training_sample(docs, labels, known), label_share(labels, "toxic"), known, odds)
 
 
 def score_documents(docs: DataFrame, model: ToxicityModel) -> DataFrame:
