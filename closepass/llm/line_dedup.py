@@ -61,14 +61,17 @@ def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, run_bytes: int =
     place = F.struct(F.col("doc_id").isNull(), "doc_id", "key", "line")
     intervals = runs.groupBy("known", "rank").agg(F.min(place).alias("earliest"))
     later = runs.join(checkpointed(intervals), ["known", "rank"]).filter(place != F.col("earliest"))
-    covered = F.explode(F.sequence("line", F.col("line") + F.col("known") - 1)).alias("line")
+    # A copy that overlaps the earliest one loses only what reaches beyond it.
+    beyond = F.when(F.col("earliest.key") == F.col("key"), F.col("earliest.line") + F.col("known")).otherwise(0)
+    covered = F.explode(F.sequence(F.greatest("line", beyond), F.col("line") + F.col("known") - 1)).alias("line")
     return later.select("key", covered).groupBy("key").agg(F.collect_set("line").alias("lines"))
 
 
 def drop_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, run_bytes: int = RUN_BYTES) -> DataFrame:
     """Delete runs of at least ``run_lines`` lines or ``run_bytes`` bytes that an earlier place already has.
 
-    Places are ordered by ``doc_id`` (nulls last), then by line.  Lines are
+    Places are ordered by ``doc_id`` (nulls last), then by line.  The earliest
+    copy of a run stays whole, also where a later one overlaps it.  Lines are
     split at newlines and equal when all their characters are.  Returns a row
     for every row: ``doc_id``, ``n_lines``, ``n_removed`` and ``text`` without
     the deleted lines.  Null texts stay null with no lines; rows that repeat id

@@ -109,6 +109,33 @@ def test_later_copies_of_one_or_two_long_lines_go(spark):
     assert got == [texts[0], "", texts[2], "c\nd", texts[4], "e", "b"]
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_repeated_lines_equal_brute_force(spark, seed):
+    """Made-up texts of few different lines, so runs repeat everywhere and overlap themselves."""
+    rng = random.Random(seed)
+    texts = [[rng.choice(["a", "b", "c", "long " * 9, "x" * 70]) for _ in range(rng.randint(1, 9))] for _ in range(12)]
+    texts += [["x", *"aaaaaa", "y"], [str(i) for i in range(9)], [*"123", "new", *"123"]]
+    places = {}
+    for i, lines in enumerate(texts):
+        for n in (1, 2, 3):
+            for at in range(len(lines) - n + 1):
+                run = tuple(lines[at : at + n])
+                if n == 3 or sum(map(len, run)) >= 100:
+                    places.setdefault(run, []).append((i, at))
+    gone = set()
+    for run, found in places.items():
+        kept = {(found[0][0], found[0][1] + k) for k in range(len(run))}
+        gone |= {(i, at + k) for i, at in found[1:] for k in range(len(run))} - kept
+    want = ["\n".join(line for k, line in enumerate(lines) if (i, k) not in gone) for i, lines in enumerate(texts)]
+    rows = spark.createDataFrame([(i, "\n".join(t), "en", "s", 1) for i, t in enumerate(texts)], SCHEMA)
+    assert [r.text for r in line_dedup.drop_repeated_lines(rows, run_bytes=100).orderBy("doc_id").collect()] == want
+
+
+def test_a_run_that_overlaps_itself_keeps_its_earliest_copy(spark):
+    rows = spark.createDataFrame([(0, "x\na\na\na\na\na\na\ny", "en", "s", 1)], SCHEMA)
+    assert line_dedup.drop_repeated_lines(rows).first().text == "x\na\na\na\ny"
+
+
 def test_near_copies_share_a_group(docs, texts):
     rows = {r.doc_id: r for r in near_dedup.group_near_duplicates(docs).collect()}
     assert len(rows) == len(texts)
