@@ -89,9 +89,9 @@ def fold_loads(rows: DataFrame, key: str, prefer: tuple[tuple[str, str], ...], l
     return rows.groupBy(key).agg(*folds).select(key, *[F.col("_best._row")[c].alias(c) for c in own], *created)
 
 
-# Which row of an id is kept when records stream in: the greatest by run date,
+# Which row of an id is kept among those of several runs: the greatest by run date,
 # feed date, distance and speed, then the smallest name.
-STREAM_ROW_PREFERENCE = (
+LATEST_ROW_PREFERENCE = (
     ("batch_date", "max"),
     ("date", "max"),
     ("miss_distance_km", "max"),

@@ -309,7 +309,7 @@ def full_history_backfill(
     """
     work_dir = work_dir or runtime.new_run_dir(spark, "backfill")
     typed, rejected = prepare_records(runtime.read_table(spark, tables_dir, "neo_records"))
-    best = keyed.pick_per_key(typed.drop("created_at"), "id", keyed.STREAM_ROW_PREFERENCE).withColumn(
+    best = keyed.pick_per_key(typed.drop("created_at"), "id", keyed.LATEST_ROW_PREFERENCE).withColumn(
         "created_at", timestamp_literal(load_time)
     )
     rejected.write.parquet(f"{work_dir}/rejected")

@@ -80,7 +80,7 @@ def withdraw_load(
     withdrawn = stored.filter(of_run).select("id", "created_at")
     records = runtime.read_table(spark, tables_dir, "neo_records").filter(F.col("batch_date") < run_date)
     typed, _ = prepare_records(records.join(withdrawn.select("id"), "id", "left_semi"))
-    before = keyed.pick_per_key(typed.drop("created_at"), "id", keyed.STREAM_ROW_PREFERENCE).join(withdrawn, "id")
+    before = keyed.pick_per_key(typed.drop("created_at"), "id", keyed.LATEST_ROW_PREFERENCE).join(withdrawn, "id")
     stored.filter(~of_run).unionByName(before).write.mode("errorifexists").parquet(f"{work_dir}/table")
     return spark.read.schema(BATCH_TABLE).parquet(f"{work_dir}/table")
 

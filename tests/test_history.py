@@ -50,7 +50,7 @@ def test_versions_up_to_a_run_equal_the_table_of_that_run(spark, sf001):
     run = "2024-01-08"
     records = spark.read.parquet(f"{sf001}/neo_records.parquet")
     typed, _ = prepare_records(records.filter(F.col("batch_date") <= run))
-    table = keyed.pick_per_key(typed.drop("created_at"), "id", keyed.STREAM_ROW_PREFERENCE)
+    table = keyed.pick_per_key(typed.drop("created_at"), "id", keyed.LATEST_ROW_PREFERENCE)
     held = history.object_versions(spark, sf001).filter(
         (F.col("valid_from") <= run) & (F.col("valid_to").isNull() | (F.col("valid_to") > run))
     )

@@ -7,7 +7,6 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from closepass.operators import clean, extract, feed, keyed
-from closepass.plans import batch
 from conftest import rows_of
 
 
@@ -16,12 +15,12 @@ def test_partitioning_does_not_change_the_batch(spark, sf001, parts):
     recs = spark.read.parquet(f"{sf001}/neo_records.parquet")
     base = keyed.pick_per_key(
         keyed.to_table_types(clean.clean_batch_rows(extract.to_processed(recs, extra=["batch_date"]), True)),
-        "id", batch.HISTORY_PREFERENCE,
+        "id", keyed.LATEST_ROW_PREFERENCE,
     )
     spread = keyed.pick_per_key(
         keyed.to_table_types(clean.clean_batch_rows(
             extract.to_processed(recs.repartition(parts), extra=["batch_date"]), True)),
-        "id", batch.HISTORY_PREFERENCE,
+        "id", keyed.LATEST_ROW_PREFERENCE,
     )
     assert sorted(rows_of(base), key=str) == sorted(rows_of(spread), key=str)
 
