@@ -8,11 +8,15 @@ the best k are dropped before the next block.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from closepass import runtime
+from closepass.llm.hard_negatives import dense
 from closepass.llm.tables import checkpointed, shuffle_partitions
 from closepass.runtime import read_table
 
@@ -20,8 +24,9 @@ NEIGHBOURS = 10
 SCALE = 1024
 QUERY_STEP = 100
 DIMENSION_BLOCK = 16
-CANDIDATE_BLOCK = 8192
-QUERY_BLOCK = 1024
+# Candidates searched at a time, candidates of a task, and queries sent to the tasks at a time.
+CANDIDATE_BLOCK, TASK_CANDIDATES, QUERY_BLOCK = 8192, 1 << 17, 16384
+LOWEST = -np.iinfo(np.int64).max
 
 # The result of nearest_vectors, for an engine that can compare every pair.
 NEAREST_VECTORS_SQL = """
@@ -49,40 +54,54 @@ def _rest_lengths(columns: np.ndarray, edges: list[int]) -> list[np.ndarray]:
     return [np.sqrt(squares[e]) * (1 + 1e-9) if e < len(columns) else np.zeros(columns.shape[1]) for e in edges]
 
 
-def best_candidates(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids: np.ndarray, k: int):
-    """The ``k`` best candidates of each query: rows of query id, candidate id and score.
-
-    Both matrices hold integers, a row per vector.  Ties go to the smaller id;
-    a candidate with the query's own id is left out.
-    """
-    largest = float(np.abs(vectors).max(initial=0)) * float(np.abs(queries).max(initial=0)) * vectors.shape[1]
-    kind = np.float64 if largest < 2**53 else np.int64  # float sums of integers are exact up to there
-    spread = np.argsort(-np.abs(vectors.astype(np.float64)).sum(0), kind="stable")  # telling dimensions first
-    columns = np.ascontiguousarray(vectors.T[spread]).astype(kind)
-    asked = queries[:, spread].astype(kind)
-    edges = [*range(0, len(columns), DIMENSION_BLOCK), len(columns)]
-    rest, asked_rest = _rest_lengths(columns, edges), _rest_lengths(asked.T, edges)
-    found = []
-    for q, own in enumerate(query_ids.tolist()):
-        alive = np.flatnonzero(ids != own)
-        held, lengths = columns[:, alive], [r[alive] for r in rest]
-        score = np.zeros(len(alive), kind)
-        for b, (first, last) in enumerate(zip(edges, edges[1:])):
-            score = score + asked[q, first:last] @ held[first:last]
-            if last == len(columns) or len(score) <= k:
-                continue
-            open_mass = lengths[b + 1] * asked_rest[b + 1][q]
-            least = np.partition(score - open_mass, -k)[-k]
-            able = np.flatnonzero(score + open_mass >= least)
-            if len(able) < 0.7 * len(score):
-                score, alive, held = score[able], alive[able], held[:, able]
-                lengths = [r[able] for r in lengths]
-        if len(score) > k:
-            able = score >= np.partition(score, -k)[-k]
-            score, alive = score[able], alive[able]
-        top = np.lexsort((ids[alive], -score))[:k]
-        found.append(pd.DataFrame({"query_id": own, "vec_id": ids[alive[top]], "score": score[top].astype(np.int64)}))
-    return found
+class Nearest:
+    """The ``k`` best rows seen so far for each of some queries; all vectors hold integers, a row per vector."""
+
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int):
+        self.ids, self.vectors, self.k = ids, vectors, k
+        self.score, self.row = np.full((len(ids), k), LOWEST), np.full((len(ids), k), np.iinfo(np.int64).max)
+
+    def see(self, ids: np.ndarray, vectors: np.ndarray) -> None:
+        """Search more candidates; what a query has found already is the bound that they must reach."""
+        largest = float(np.abs(vectors).max(initial=0)) * float(np.abs(self.vectors).max(initial=0)) * vectors.shape[1]
+        kind = np.float64 if largest < 2**53 else np.int64  # float sums of integers are exact up to there
+        spread = np.argsort(-np.abs(vectors.astype(np.float64)).sum(0), kind="stable")  # telling dimensions first
+        columns = np.ascontiguousarray(vectors.T[spread]).astype(kind)
+        asked = self.vectors[:, spread].astype(kind)
+        edges = [*range(0, len(columns), DIMENSION_BLOCK), len(columns)]
+        rest, asked_rest = _rest_lengths(columns, edges), _rest_lengths(asked.T, edges)
+        for q, own in enumerate(self.ids.tolist()):
+            alive, held, lengths = np.arange(len(ids)), columns, rest
+            score = np.zeros(len(alive), kind)
+            for b, (first, last) in enumerate(zip(edges, edges[1:])):
+                score = score + asked[q, first:last] @ held[first:last]
+                if last == len(columns):
+                    break
+                open_mass = lengths[b + 1] * asked_rest[b + 1][q]
+                least = self.score[q, -1]
+                if len(score) > self.k:  # one more than k, as the query itself may be among them
+                    least = max(least, np.partition(score - open_mass, -self.k - 1)[-self.k - 1])
+                able = np.flatnonzero(score + open_mass >= least)
+                if len(able) < 0.7 * len(score):
+                    score, alive, held = score[able], alive[able], held[:, able]
+                    lengths = [r[able] for r in lengths]
+            able = (score >= self.score[q, -1]) & (ids[alive] != own)
+            self._keep(q, ids[alive[able]], score[able].astype(np.int64))
+
+    def _keep(self, q: int, ids: np.ndarray, score: np.ndarray) -> None:
+        if len(score) > self.k:
+            able = score >= np.partition(score, -self.k)[-self.k]
+            ids, score = ids[able], score[able]
+        if len(score):
+            score, ids = np.append(self.score[q], score), np.append(self.row[q], ids)
+            best = np.lexsort((ids, -score))[: self.k]
+            self.score[q], self.row[q] = score[best], ids[best]
+
+    def found(self) -> pa.RecordBatch:
+        q, k = np.nonzero(self.score > LOWEST)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(x.astype(np.int64)) for x in (self.ids[q], self.row[q, k], self.score[q, k])], ["query_id", "vec_id", "score"]
+        )
 
 
 def top_vectors(queries: DataFrame, candidates: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
@@ -95,32 +114,35 @@ def top_vectors(queries: DataFrame, candidates: DataFrame, k: int = NEIGHBOURS)
     candidates gets all of them.  Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``.
 
-    Candidates and queries are dealt into blocks of bounded size, and every
-    block of queries meets every block of candidates in a task of its own.
+    Candidates stay where they are, and blocks of queries are sent to them in
+    turns.  Each task returns the best it has for every query of the block.
     """
-    queries, candidates = checkpointed(_whole_numbers(queries)), checkpointed(_whole_numbers(candidates))
-    candidate_blocks = max(1, -(-candidates.count() // CANDIDATE_BLOCK))
-    query_blocks = max(1, -(-queries.count() // QUERY_BLOCK))
-
-    def dealt(rows: DataFrame, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        every = F.explode(F.sequence(F.lit(0), F.lit(others - 1)))
-        return rows.withColumn(own, F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int")).withColumn(other, every)
-
-    def search(asked: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
-        if not len(asked) or not len(held):
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []}, dtype="int64")
-        width = max(asked.embedding.map(len).max(), held.embedding.map(len).max())
-        queries, vectors = (np.stack([np.pad(v, (0, width - len(v))) for v in rows.embedding]) for rows in (asked, held))
-        return pd.concat(best_candidates(queries, asked.vec_id.to_numpy(), vectors, held.vec_id.to_numpy(), k))
-
-    parts = shuffle_partitions(candidates.sparkSession)
-    asked = dealt(queries, "query_block", query_blocks, "block", candidate_blocks).repartition(parts, "block", "query_block")
-    held = dealt(candidates, "block", candidate_blocks, "query_block", query_blocks).repartition(parts, "block", "query_block")
-    near = (
-        asked.groupBy("block", "query_block")
-        .cogroup(held.groupBy("block", "query_block"))
-        .applyInPandas(search, "query_id long, vec_id long, score long")
-    )
+    spark = candidates.sparkSession
+    parts = max(shuffle_partitions(spark), candidates.count() // TASK_CANDIDATES)
+    queries, candidates = checkpointed(_whole_numbers(queries)), checkpointed(_whole_numbers(candidates).repartition(parts))
+    width = max(rows.agg(F.max(F.size("embedding"))).first()[0] or 0 for rows in (queries, candidates))
+    path = runtime.new_run_dir(spark, "nearest")
+    blocks = max(1, -(-queries.count() // QUERY_BLOCK))
+    for i in range(blocks):
+        # A little over QUERY_BLOCK vectors at most come to the driver.
+        block = queries.filter(F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == i).toArrow().combine_chunks()
+        vectors = dense(block.column("embedding").combine_chunks(), width)
+        _best_of_all(candidates, block.column("vec_id").to_numpy(), vectors, k).write.mode("append").parquet(path)
+    return spark.read.schema("query_id long, rank int, vec_id long, score long").parquet(path)
+
+
+def _best_of_all(candidates: DataFrame, ids: np.ndarray, vectors: np.ndarray, k: int) -> DataFrame:
+    shared = candidates.sparkSession.sparkContext.broadcast((ids, vectors))
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        nearest = Nearest(*shared.value, k)
+        for batch in batches:
+            for a in range(0, len(batch), CANDIDATE_BLOCK):
+                held = batch.slice(a, CANDIDATE_BLOCK)
+                nearest.see(held.column(0).to_numpy(), dense(held.column(1), shared.value[1].shape[1]))
+        yield nearest.found()
+
+    near = candidates.select("vec_id", "embedding").mapInArrow(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     ranked = near.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k)
     return ranked.select("query_id", "rank", "vec_id", "score")

@@ -72,6 +72,22 @@ def test_nearest_vectors_equal_sql(spark, odd):
     assert got == sql(odd, vector_search.NEAREST_VECTORS_SQL)
 
 
+@pytest.mark.parametrize("size", [3, 1000, 2**28])
+def test_nearest_vectors_in_many_blocks_equal_brute_force(spark, monkeypatch, size):
+    """Made-up vectors with many ties, or with scores beyond exact floats; queries and candidates come in several blocks."""
+    monkeypatch.setattr(vector_search, "QUERY_BLOCK", 10)
+    monkeypatch.setattr(vector_search, "SCALE", 1)
+    rng = np.random.default_rng(size)
+    vectors = rng.integers(-size, size, (400, 40)) // (1 + np.arange(40))
+    rows = spark.createDataFrame([(i, v.astype(float).tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = vector_search.top_vectors(rows.filter("vec_id % 10 = 0"), rows.repartition(5), 7)
+    want = []
+    for q in range(0, 400, 10):
+        scores = sorted((-sum(a * b for a, b in zip(vectors[q].tolist(), v)), i) for i, v in enumerate(vectors.tolist()) if i != q)
+        want += [(q, rank, i, -score) for rank, (score, i) in enumerate(scores[:7], 1)]
+    assert sorted(map(tuple, found.collect())) == want
+
+
 def test_shards_are_even_and_gapless(spark, odd):
     rows = sharding.balanced_shards(spark.read.parquet(f"{odd}/documents.parquet"), 4).toPandas()
     each = rows.groupby("shard")
@@ -208,3 +224,5 @@ def test_empty_tables_give_no_rows(empty):
     assert line_dedup.drop_repeated_lines(empty).count() == 0
     assert near_dedup.group_near_duplicates(empty).count() == 0
     assert packing.pack_documents(empty).count() == 0
+    vectors = empty.sparkSession.createDataFrame([], "vec_id long, embedding array<float>")
+    assert vector_search.top_vectors(vectors, vectors).count() == 0
