@@ -99,11 +99,11 @@ def infer_record_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
     integer, so numbers are also looked at as text.
     """
     recs = feed.raw_records(_pages(spark, tables_dir)).select("record_json")
-    fields = recs.select(
-        F.explode(F.from_json("record_json", "map<string, variant>")).alias("column_name", "value"),
-        F.from_json("record_json", "map<string, string>").alias("texts"),
-    )
-    fractional = is_number(F.col("value")) & F.col("texts")[F.col("column_name")].rlike("[.eE]")
+    values, texts = (F.from_json("record_json", f"map<string, {kind}>") for kind in ("variant", "string"))
+    # Only a flag of the text goes on with each field, not the record's texts.
+    both = F.map_zip_with(values, texts, lambda _, value, text: F.struct(value.alias("value"), text.rlike("[.eE]").alias("pointed")))
+    fields = recs.select(F.explode(both).alias("column_name", "field")).select("column_name", "field.*")
+    fractional = is_number(F.col("value")) & F.col("pointed")
     merged = fields.groupBy("column_name").agg(
         F.expr("schema_of_variant_agg(value)").alias("_schema"),
         F.bool_or(fractional).alias("_fractional"),
